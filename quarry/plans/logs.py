@@ -50,3 +50,113 @@ def hourly_level_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
               .select(hour_of("received_at").alias("hour"), text_before(F.col("value")).alias("level"))
               .where(F.col("level").isin(LEVELS)))
     return pivot_count(levels, "hour", "level", LEVELS)
+
+
+# ---------------------------------------------------------------- streams
+
+STREAM_LOG_LEVELS_SQL = "SELECT received_at, trim(split_part(value, ',', 1)) AS level FROM log_lines"
+
+
+def _stream_paths(spark: SparkSession, label: str, output: str | None, checkpoint: str | None):
+    from quarry.session import fresh_path
+
+    output = output or fresh_path(spark, label)
+    return output, checkpoint or fresh_path(spark, f"{label}-checkpoint")
+
+
+def _log_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None):
+    from quarry.sources.tables import stream_table
+
+    return stream_table(spark, data_dir, "log_lines", max_files_per_trigger=max_files_per_trigger)
+
+
+def stream_log_levels(spark: SparkSession, data_dir: str, output: str | None = None,
+                      checkpoint: str | None = None, trigger: dict | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the log lines as a stream and key each by level (stateless), appending to ``output``.
+
+    Runs until the stream has caught up with the files present, then stops;
+    rerunning with the same checkpoint continues where it left off.
+    """
+    from quarry.streaming.logs import stream_levels
+    from quarry.streaming.sinks import run_until_caught_up, start_append
+
+    output, checkpoint = _stream_paths(spark, "stream_log_levels", output, checkpoint)
+    keyed = stream_levels(_log_stream(spark, data_dir, max_files_per_trigger))
+    run_until_caught_up(start_append(keyed, output, checkpoint, trigger))
+    return spark.read.schema(keyed.schema).parquet(output)
+
+
+def _windowed_job(spark, data_dir, build, keys, label, output, checkpoint, trigger, max_files_per_trigger):
+    from pyspark.sql import types as T
+
+    from quarry.streaming.sinks import latest_by_key, run_until_caught_up, start_update_log
+
+    output, checkpoint = _stream_paths(spark, label, output, checkpoint)
+    counts = build(_log_stream(spark, data_dir, max_files_per_trigger))
+    run_until_caught_up(start_update_log(counts, output, checkpoint, trigger))
+    schema = T.StructType([*counts.schema.fields, T.StructField("batch_id", T.LongType())])
+    return latest_by_key(spark, output, keys, schema).select(*counts.columns)
+
+
+def _sliding_sql(length: int, slide: int) -> str:
+    return (
+        "WITH l AS (SELECT received_at, trim(split_part(value, ',', 1)) AS level, "
+        f"CAST(floor(epoch_us(received_at) / {slide * 1_000_000}) AS BIGINT) * {slide * 1_000_000} AS b FROM log_lines), "
+        f"w AS (SELECT level, make_timestamptz(b - k * {slide * 1_000_000}) AS window_start FROM l, "
+        f"range(0, {length // slide}) r(k)) "
+        f"SELECT window_start, window_start + INTERVAL {length} SECOND AS window_end, level, count(*) AS count "
+        "FROM w GROUP BY 1, 2, 3")
+
+
+STREAM_LEVEL_SLIDING_COUNT_SQL = _sliding_sql(60, 10)
+STREAM_LEVEL_TUMBLING_COUNT_SQL = _sliding_sql(10, 10)
+STREAM_MESSAGE_VOLUME_SQL = """
+SELECT make_timestamptz(CAST(floor(epoch_us(received_at) / 10000000) AS BIGINT) * 10000000) AS window_start,
+       make_timestamptz(CAST(floor(epoch_us(received_at) / 10000000) AS BIGINT) * 10000000 + 10000000) AS window_end,
+       count(*) AS count
+FROM log_lines GROUP BY 1, 2
+"""
+
+
+def stream_level_sliding_count(spark: SparkSession, data_dir: str, output: str | None = None,
+                               checkpoint: str | None = None, trigger: dict | None = None,
+                               watermark: str = "30 minutes",
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines per level over the last minute, sliding every 10 seconds, from the log stream.
+
+    Micro-batches fire every 10 seconds by default; the window runs on the
+    arrival time with a watermark keeping rows up to ``watermark`` late. Each
+    batch's updated counts go to an update log under ``output`` and the
+    checkpoint carries the window state across restarts. Returns the current
+    counts once the stream has caught up.
+    """
+    from quarry.streaming.logs import sliding_level_counts
+
+    return _windowed_job(spark, data_dir, lambda s: sliding_level_counts(s, watermark=watermark),
+                         ["window_start", "level"], "stream_level_sliding_count", output, checkpoint,
+                         trigger, max_files_per_trigger)
+
+
+def stream_level_tumbling_count(spark: SparkSession, data_dir: str, output: str | None = None,
+                                checkpoint: str | None = None, trigger: dict | None = None,
+                                watermark: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines per level in each 10-second interval of the log stream; late rows are counted."""
+    from quarry.streaming.logs import tumbling_level_counts
+
+    return _windowed_job(spark, data_dir, lambda s: tumbling_level_counts(s, watermark=watermark),
+                         ["window_start", "level"], "stream_level_tumbling_count", output, checkpoint,
+                         trigger, max_files_per_trigger)
+
+
+def stream_message_volume(spark: SparkSession, data_dir: str, output: str | None = None,
+                          checkpoint: str | None = None, trigger: dict | None = None,
+                          watermark: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """All lines received per 10-second interval of the log stream."""
+    from quarry.streaming.logs import message_volume
+
+    return _windowed_job(spark, data_dir, lambda s: message_volume(s, watermark=watermark),
+                         ["window_start"], "stream_message_volume", output, checkpoint,
+                         trigger, max_files_per_trigger)
