@@ -219,3 +219,25 @@ def small_listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     name = register_sql_function(spark, "is_small_id", "id BIGINT", "BOOLEAN", "id < 5")
     return (_listings(spark, data_dir).where(F.call_function(name, F.col("listing_id")))
             .select("listing_id", "name"))
+
+
+def car_price_tuned(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Car price model: fills and encoders learnt on training rows, nine penalised linear settings.
+
+    Listings are read under their declared schema, priced listings kept once
+    per ``listing_id``, split 80/20 by a hash of the id; categories unseen in
+    training fall into the dropped unknown slot instead of failing.
+    """
+    from quarry.plans.homes import tune_linear
+
+    rows = with_parsed_price(_listings(spark, data_dir)).where(F.col("price").isNotNull()) \
+        .dropDuplicates(["listing_id"])
+
+    def prepare(train):
+        fills = fit_fills(train, greatest=CATEGORICAL, quantiles={c: 0.7 for c in NUMERIC})
+        return lambda df: apply_fills(df, fills)
+
+    return tune_linear(spark, rows, ["listing_id"], "price", (0.8, 0.2),
+                       dict(one_hot=CATEGORICAL, numeric=NUMERIC, handle_invalid="keep"),
+                       reg=[0.0, 0.5, 1.0], mix=[0.0, 0.5, 1.0], validation_ratio=0.1, seed=seed,
+                       prepare=prepare)
