@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import lenient_whole_number
 from quarry.plans import cars
-from tests.conftest import assert_matches_sql
+from tests.sql_compare import assert_matches_sql
 
 SQL_JOBS = [
     (cars.car_sql_summary, cars.CAR_SQL_SUMMARY_SQL),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quarry.plans import courses
 from quarry.operators.relational import popularity
 from quarry.operators.sequences import ordered_fold, running_concat, running_total
-from tests.conftest import assert_matches_sql
+from tests.sql_compare import assert_matches_sql
 
 SQL_JOBS = [
     (courses.course_popularity, courses.COURSE_POPULARITY_SQL),

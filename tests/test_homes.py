@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from quarry.plans import homes
-from tests.conftest import assert_matches_sql
+from tests.sql_compare import assert_matches_sql
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])

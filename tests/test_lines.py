@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import split_tokens
 from quarry.operators.text import field_tally, word_count
 from quarry.plans import lines, logs
-from tests.conftest import assert_matches_sql
+from tests.sql_compare import assert_matches_sql
 
 SQL_JOBS = [
     (lines.word_count, lines.WORD_COUNT_SQL),

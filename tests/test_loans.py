@@ -6,7 +6,7 @@ from quarry.operators.clean import apply_fills, fit_fills
 from quarry.operators.profile import exact_quantiles
 from quarry.operators.relational import merge_by_key
 from quarry.plans import loans
-from tests.conftest import assert_matches_sql
+from tests.sql_compare import assert_matches_sql
 
 SQL_JOBS = [
     (loans.loan_features, loans.LOAN_FEATURES_SQL),

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quarry.plans import courses, logs
-from tests.conftest import assert_matches_sql, spark_rows
+from tests.sql_compare import assert_matches_sql, spark_rows
 
 SQL_JOBS = [
     (logs.stream_log_levels, logs.STREAM_LOG_LEVELS_SQL),
