@@ -222,19 +222,22 @@ def stream_course_popularity(spark: SparkSession, data_dir: str, output: str | N
 
     Each batch's changed course counts are logged under ``output``; the
     checkpoint holds the pairs already seen, so a stop and restart neither
-    loses nor double-counts a pair. Returns the current counts once the
-    stream has caught up; they equal ``course_popularity`` over the same rows.
+    loses nor double-counts a pair. By default the run consumes the views
+    present and stops (``availableNow``); pass a processing-time trigger for
+    the continuous job. The returned counts equal ``course_popularity`` over
+    the same rows.
     """
     from pyspark.sql import types as T
 
     from quarry.sources.tables import stream_table
     from quarry.streaming.courses import streaming_popularity
-    from quarry.streaming.sinks import latest_by_key, run_until_caught_up, start_update_log
+    from quarry.streaming.sinks import REPLAY_TRIGGER, latest_by_key, run_until_caught_up, start_update_log
 
     output = output or fresh_path(spark, "stream_course_popularity")
     checkpoint = checkpoint or fresh_path(spark, "stream_course_popularity-checkpoint")
     views = stream_table(spark, data_dir, "chapter_views", max_files_per_trigger=max_files_per_trigger)
     counts = streaming_popularity(views, _chapters(spark, data_dir))
-    run_until_caught_up(start_update_log(counts, output, checkpoint, trigger))
+    trigger = trigger or REPLAY_TRIGGER
+    run_until_caught_up(start_update_log(counts, output, checkpoint, trigger), trigger)
     schema = T.StructType([*counts.schema.fields, T.StructField("batch_id", T.LongType())])
     return latest_by_key(spark, output, ["course_id"], schema).select("course_id", "views")

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+# Continuous jobs fire a micro-batch every 10 seconds; a replay consumes what
+# is there (in as many batches as the source limits allow) and stops.
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
+REPLAY_TRIGGER = {"availableNow": True}
 
 
 def _writer(stream: DataFrame, checkpoint: str, trigger: dict | None, name: str | None):
@@ -21,6 +24,8 @@ def _writer(stream: DataFrame, checkpoint: str, trigger: dict | None, name: str
     return writer.queryName(name) if name else writer
 
 
+
+
 def start_append(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                  name: str | None = None) -> StreamingQuery:
     """Append a stateless stream to a Parquet folder (exactly-once file sink)."""
@@ -53,10 +58,18 @@ def latest_by_key(spark: SparkSession, output: str, keys: list[str], schema=None
     return log.withColumn("_newest", newest).where("_newest = 1").drop("_newest", "batch_id")
 
 
-def run_until_caught_up(query: StreamingQuery) -> None:
-    """Process everything available now, then stop the query (its checkpoint allows a restart)."""
+def run_until_caught_up(query: StreamingQuery, trigger: dict | None) -> None:
+    """Wait until the query has processed what its sources hold, then stop it.
+
+    A query started with the ``availableNow`` trigger stops by itself once it
+    has caught up; any other trigger is stopped after everything available
+    has been processed. The checkpoint lets a later run continue from there.
+    """
     try:
-        query.processAllAvailable()
+        if (trigger or DEFAULT_TRIGGER).get("availableNow"):
+            query.awaitTermination()
+        else:
+            query.processAllAvailable()
     finally:
         query.stop()
     if query.exception() is not None:
