@@ -17,11 +17,14 @@ def grid(estimator: Estimator, **values) -> list:
 
 
 def tune(estimator: Estimator, param_grid: list, evaluator: Evaluator, train: DataFrame,
-         train_ratio: float, seed: int = 42, parallelism: int = 4):
+         train_ratio: float, seed: int = 42, parallelism: int | None = None):
     """Score every setting on one validation split of ``train``, then refit the best on all of it.
 
-    Returns ``(best_model, best_params)``; the settings are fitted in parallel.
+    Returns ``(best_model, best_params)``. Settings are fitted concurrently,
+    by default as many at once as there are settings or cores.
     """
+    if parallelism is None:
+        parallelism = max(1, min(len(param_grid), train.sparkSession.sparkContext.defaultParallelism))
     search = TrainValidationSplit(estimator=estimator, estimatorParamMaps=param_grid,
                                   evaluator=evaluator, trainRatio=train_ratio, seed=seed,
                                   parallelism=parallelism)

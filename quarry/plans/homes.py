@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.ml import metrics
-from quarry.ml.features import feature_pipeline, split_frames
+from quarry.ml.features import feature_pipeline, persist_for_fitting, split_frames
 from quarry.ml.models import coefficients, grid, tune
 from quarry.operators.profile import correlation_matrix
 from quarry.sources.tables import read_table
@@ -89,8 +89,8 @@ def tune_linear(spark: SparkSession, rows: DataFrame, key: list[str], label: str
         apply = prepare(train)
         train, test = apply(train), apply(test)
     features_model = feature_pipeline(**features).fit(train)
-    train_x = features_model.transform(train).select("features", F.col(label).cast("double").alias("label"))
-    train_x = train_x.persist()
+    train_x = persist_for_fitting(
+        features_model.transform(train).select("features", F.col(label).cast("double").alias("label")))
     try:
         lr = LinearRegression(featuresCol="features", labelCol="label")
         best, chosen = tune(lr, grid(lr, regParam=reg, elasticNetParam=mix),
