@@ -178,10 +178,10 @@ def purchase_parse(spark: SparkSession, data_dir: str, output: str | None = None
     """
     lines = _lines(spark, data_dir, "purchase_lines")
     fields, ok = _purchase_check()
-    good = [F.col("line_id"), F.get(fields, 0).alias("buyer"), F.get(fields, 1).alias("brand"),
+    good = [F.get(fields, 0).alias("buyer"), F.get(fields, 1).alias("brand"),
             F.get(fields, 2).try_cast("bigint").alias("price"), F.get(fields, 3).alias("category")]
     accepted, _ = write_with_quarantine(lines, ok, good, ["value"], output or fresh_path(
-        spark, "purchase_parse"))
+        spark, "purchase_parse"), keys=["line_id"])
     return accepted.select("line_id", "buyer", "brand", "price", "category")
 
 
@@ -228,8 +228,8 @@ def people_load(spark: SparkSession, data_dir: str, output: str | None = None) -
     """People records under the declared schema; non-object lines go to the quarantine part."""
     lines = _lines(spark, data_dir, "people_lines")
     ok, name, age = _people_columns()
-    accepted, _ = write_with_quarantine(lines, ok, ["line_id", name, age], ["value"],
-                                        output or fresh_path(spark, "people_load"))
+    accepted, _ = write_with_quarantine(lines, ok, [name, age], ["value"],
+                                        output or fresh_path(spark, "people_load"), keys=["line_id"])
     return accepted.select("line_id", "name", "age")
 
 

@@ -67,33 +67,35 @@ def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_with_quarantine(df: DataFrame, ok, good: list, bad: list, path: str,
+def write_with_quarantine(df: DataFrame, ok, good: list, bad: list, path: str, keys: list[str] = (),
                           flag: str = "well_formed") -> tuple[DataFrame, DataFrame]:
     """Write accepted and rejected rows in one pass and return both tables.
 
     The rows are written once, partitioned by ``flag``: ``<path>/<flag>=true``
-    holds the ``good`` columns of accepted rows, ``<path>/<flag>=false`` the
-    ``bad`` columns (typically the id and raw text) of the rest. Columns that do
-    not belong to a side are written as null, which Parquet stores almost for free.
+    holds ``keys`` and the ``good`` columns of accepted rows,
+    ``<path>/<flag>=false`` holds ``keys`` and the ``bad`` columns (typically
+    the raw text) of the rest. Columns of the other side are written as null,
+    which Parquet stores almost for free.
     """
     from pyspark.sql import functions as F
 
-    ok = F.coalesce(ok, F.lit(False))
-    good_cols = [c if hasattr(c, "alias") else F.col(c) for c in good]
-    bad_cols = [c if hasattr(c, "alias") else F.col(c) for c in bad]
-    good_names = [df.select(c).columns[0] for c in good_cols]
-    bad_names = [df.select(c).columns[0] for c in bad_cols]
-    staged = df.select(ok.alias(flag), *good_cols, *[c.alias(f"_raw_{n}") for c, n in zip(bad_cols, bad_names)])
-    nulled = staged.select(
-        flag,
-        *[F.when(F.col(flag), F.col(n)).alias(n) for n in good_names],
-        *[F.when(~F.col(flag), F.col(f"_raw_{n}")).alias(f"_raw_{n}") for n in bad_names])
-    nulled.write.mode("errorifexists").partitionBy(flag).parquet(path)
+    def named(cols):
+        cols = [c if hasattr(c, "alias") else F.col(c) for c in cols]
+        return cols, [df.select(c).columns[0] for c in cols]
+
+    good_cols, good_names = named(good)
+    bad_cols, bad_names = named(bad)
+    if set(good_names) & set(bad_names) or set(keys) & set(good_names + bad_names):
+        raise ValueError("accepted, rejected and key columns must have distinct names")
+    is_ok = F.coalesce(ok, F.lit(False))
+    staged = df.select(*keys, is_ok.alias(flag), *good_cols, *bad_cols)
+    split = staged.select(*keys, flag, *[F.when(F.col(flag), F.col(n)).alias(n) for n in good_names],
+                          *[F.when(~F.col(flag), F.col(n)).alias(n) for n in bad_names])
+    split.write.mode("errorifexists").partitionBy(flag).parquet(path)
     spark = df.sparkSession
-    accepted = _read_part(spark, f"{path}/{flag}=true", nulled.schema, good_names)
-    rejected = _read_part(spark, f"{path}/{flag}=false", nulled.schema,
-                          [f"_raw_{n}" for n in bad_names])
-    return accepted, rejected.toDF(*bad_names)
+    accepted = _read_part(spark, f"{path}/{flag}=true", split.schema, [*keys, *good_names])
+    rejected = _read_part(spark, f"{path}/{flag}=false", split.schema, [*keys, *bad_names])
+    return accepted, rejected
 
 
 def _read_part(spark: SparkSession, path: str, schema: T.StructType, cols: list[str]) -> DataFrame:

@@ -7,12 +7,24 @@ are updated as late rows arrive until the watermark passes its end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import text_before
 
 
+def line_stream(spark: SparkSession, fmt: str = "socket", ts: str = "received_at", **options) -> DataFrame:
+    """Unbounded text lines as ``received_at, value``.
+
+    A socket source stamps each line with its arrival time; a file source
+    (``fmt="text"`` with ``path=...``) gets the time its micro-batch runs.
+    """
+    reader = spark.readStream.format(fmt).options(**options)
+    if fmt == "socket":
+        return reader.option("includeTimestamp", True).load().select(F.col("timestamp").alias(ts), "value")
+    return reader.load().select(F.current_timestamp().alias(ts), "value")
+
+
 def stream_levels(stream: DataFrame, ts: str = "received_at", value: str = "value",
                   sep: str = ",") -> DataFrame:
     """``received_at, level``: each line keyed by its level, without state."""

@@ -81,7 +81,19 @@ def test_quarantine_holds_the_rest(spark, odd, tmp_path):
     bad = spark.read.parquet(f"{out}/well_formed=false")
     total = spark.read.parquet(f"{odd}/purchase_lines.parquet").count()
     assert good.count() + bad.count() == total
-    assert bad.where("_raw_value is null").count() == 0
+    assert bad.where("line_id is null or value is null").count() == 0
+    _, expected_bad = lines.parse_purchases(spark.read.parquet(f"{odd}/purchase_lines.parquet"))
+    got = sorted((r.line_id, r.value) for r in bad.select("line_id", "value").collect())
+    assert got == sorted((r.line_id, r.value) for r in expected_bad.collect())
+
+
+def test_people_quarantine_keeps_ids_and_text(spark, odd, tmp_path):
+    out = str(tmp_path / "people")
+    lines.people_load(spark, odd, output=out)
+    bad = spark.read.parquet(f"{out}/well_formed=false")
+    _, expected = lines.parse_people(spark.read.parquet(f"{odd}/people_lines.parquet"))
+    assert sorted((r.line_id, r.value) for r in bad.select("line_id", "value").collect()) == \
+        sorted((r.line_id, r.value) for r in expected.collect())
 
 
 def test_people_rules(spark):

@@ -83,3 +83,18 @@ def test_course_popularity_stream_restart_does_not_double_count(spark, data_root
     batch = courses.course_popularity_frame(spark.read.parquet(src), spark.read.parquet(
         os.path.join(src_dir, "chapters.parquet")))
     assert spark_rows(again) == spark_rows(batch)
+
+
+def test_text_line_stream_keys_levels(spark, tmp_path):
+    from quarry.streaming.logs import line_stream, stream_levels
+
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    (folder / "a.txt").write_text("WARN , x\nINFO , y\n")
+    (folder / "b.txt").write_text("WARN , z\nFETAL , w\n")
+    levels = stream_levels(line_stream(spark, "text", path=str(folder)))
+    query = (levels.writeStream.format("memory").queryName("levels_from_text")
+             .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = sorted(r.level for r in spark.sql("SELECT level FROM levels_from_text").collect())
+    assert got == ["FETAL", "INFO", "WARN", "WARN"]
