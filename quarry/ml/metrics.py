@@ -78,19 +78,36 @@ def weighted_f1(pred: DataFrame, label: str = "label", prediction: str = "predic
     return per_class.agg((F.sum(F.col("support") * f1) / F.sum("support")).cast("double").alias("weighted_f1"))
 
 
-def area_under_roc(pred: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+def area_under_roc(pred: DataFrame, label: str = "label", score: str = "score",
+                   buckets: int = 1000) -> DataFrame:
     """Exact area under the ROC curve: the share of (positive, negative) pairs ranked right.
 
-    Ties count one half. Rows are first reduced to one row per distinct score
-    (a partial aggregate on every task); the prefix sum of negatives then runs
-    over the distinct scores only. Null when either class is absent.
+    Ties count one half; null when either class is absent. Rows are first
+    reduced to one row per distinct score (a partial aggregate on every
+    task). The prefix sums of negatives below each score are then computed
+    in two levels so no task holds all distinct scores: score ranges from an
+    approximate-quantile sketch (at most ``buckets`` boundaries, a literal),
+    running sums within each range as a partitioned window, and each range's
+    offset from a table with one row per range.
     """
     per_score = pred.groupBy(score).agg(_n(F.col(label) == 1).alias("pos"),
                                         _n(F.col(label) == 0).alias("neg"))
-    below = Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    wins = F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5))
-    return ranked.agg(F.try_divide(wins, F.sum("pos") * F.sum("neg")).cast("double").alias("auc"))
+    shares = [i / buckets for i in range(1, buckets)]
+    bounds = per_score.agg(F.percentile_approx(F.col(score).cast("double"), shares, 10 * buckets)).first()[0]
+    edges = sorted(set(bounds or []))
+    edge_col = F.array(*[F.lit(float(e)) for e in edges]) if edges else F.array().cast("array<double>")
+    ranged = per_score.withColumn(
+        "_range", F.size(F.filter(edge_col, lambda e: e < F.col(score).cast("double"))))
+    within = Window.partitionBy("_range").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = ranged.withColumn("_below_in_range", F.coalesce(F.sum("neg").over(within), F.lit(0)))
+    range_totals = ranged.groupBy("_range").agg(F.sum("neg").alias("_range_neg"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = range_totals.select("_range", F.coalesce(F.sum("_range_neg").over(earlier), F.lit(0))
+                                  .alias("_offset"))
+    scored = ranged.join(F.broadcast(offsets), "_range")
+    below = F.col("_offset") + F.col("_below_in_range")
+    wins = F.sum(F.col("pos") * (below + F.col("neg") * 0.5))
+    return scored.agg(F.try_divide(wins, F.sum("pos") * F.sum("neg")).cast("double").alias("auc"))
 
 
 def silhouette(pred: DataFrame, features: str = "features", prediction: str = "prediction") -> float:

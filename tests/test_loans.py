@@ -135,3 +135,17 @@ def test_metrics_against_hand_counts(spark):
 def test_auc_ties_count_half(spark):
     pred = spark.createDataFrame([(1, 0.5), (0, 0.5), (1, 0.9), (0, 0.1)], "label int, score double")
     assert metrics.area_under_roc(pred).first().auc == pytest.approx((1 + 1 + 0.5 + 1) / 4)
+
+
+def test_auc_matches_pair_count_on_many_scores(spark):
+    import random
+    rng = random.Random(3)
+    rows = [(rng.randint(0, 1), round(rng.random(), 3)) for _ in range(3000)]
+    pred = spark.createDataFrame(rows, "label int, score double")
+    pos = [s for l, s in rows if l == 1]
+    neg = sorted(s for l, s in rows if l == 0)
+    import bisect
+    wins = sum(bisect.bisect_left(neg, p) + 0.5 * (bisect.bisect_right(neg, p) - bisect.bisect_left(neg, p))
+               for p in pos)
+    assert metrics.area_under_roc(pred, buckets=20).first().auc == pytest.approx(wins / (len(pos) * len(neg)))
+    assert metrics.area_under_roc(pred.where("label = 1")).first().auc is None
