@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.rows import row_to_text
-from quarry.functions.text import lenient_whole_number
+from quarry.functions.text import lenient_int, lenient_whole_number
 from quarry.functions.udfs import register_sql_function
 from quarry.operators.clean import apply_fills, fit_fills
 from quarry.operators.profile import null_counts
@@ -85,6 +85,22 @@ def car_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                  (F.max(price) - F.min(price)).alias("price_range")))
 
 
+CAR_PRICE_INT_SQL = """
+SELECT listing_id,
+       TRY_CAST(trunc(TRY_CAST(trim(price) AS DECIMAL(38, 18))) AS INTEGER) AS price_int
+FROM car_listings
+"""
+
+
+def car_price_int(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's price text cast leniently to int through a decimal.
+
+    Fractions truncate toward zero ('4500.50' gives 4500, '-3.9' gives -3);
+    text that is not a number, and numbers beyond the int range, give null.
+    """
+    return _listings(spark, data_dir).select("listing_id", lenient_int(F.col("price")).alias("price_int"))
+
+
 CAR_GROUPED_PRICE_SQL = f"""
 SELECT brand, max({PARSED_PRICE_SQL}) AS max_price, avg({PARSED_PRICE_SQL}) AS avg_price
 FROM car_listings GROUP BY brand

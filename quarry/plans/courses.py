@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import count_rows, popularity
+from quarry.operators.relational import count_rows, intersect_rows, popularity
 from quarry.operators.sequences import ordered_fold, running_concat, running_total
 from quarry.session import fresh_path
 from quarry.sources.tables import read_table, write_table
@@ -125,6 +125,37 @@ def returning_viewers(spark: SparkSession, data_dir: str,
             .select("user_id"))
 
 
+CHAPTER_OVERLAP_SQL = """
+SELECT user_id, chapter_id FROM chapter_views
+WHERE chapter_id IS NOT NULL AND viewed_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+  AND viewed_at < TIMESTAMPTZ '2025-02-01 00:00:00+00'
+INTERSECT
+SELECT user_id, chapter_id FROM chapter_views
+WHERE chapter_id IS NOT NULL AND viewed_at >= TIMESTAMPTZ '2025-02-01 00:00:00+00'
+  AND viewed_at < TIMESTAMPTZ '2025-03-01 00:00:00+00'
+"""
+
+
+def chapter_overlap(spark: SparkSession, data_dir: str,
+                    first_month: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Distinct (user, chapter) pairs viewed in ``first_month`` and again in the next month (UTC).
+
+    The set intersection of the two monthly slices; each slice is a scan with
+    its date range pushed into the Parquet reader, and Spark plans the
+    intersection as de-duplicated sides joined by a semi join.
+    """
+    start = dt.datetime(first_month.year, first_month.month, 1, tzinfo=UTC)
+    middle = (start + dt.timedelta(days=32)).replace(day=1)
+    end = (middle + dt.timedelta(days=32)).replace(day=1)
+    views = _views(spark, data_dir).where(F.col("chapter_id").isNotNull())
+    ts = F.col("viewed_at")
+
+    def month(lo, hi):
+        return views.where((ts >= F.lit(lo)) & (ts < F.lit(hi))).select("user_id", "chapter_id")
+
+    return intersect_rows(month(start, middle), month(middle, end))
+
+
 DAILY_COURSE_VIEWS_SQL = """
 SELECT c.course_id, CAST(timezone('UTC', v.viewed_at) AS DATE) AS day,
        count(*) AS views, count(DISTINCT v.user_id) AS viewers

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import text_before
 from quarry.operators.relational import pivot_count
-from quarry.operators.text import level_count
+from quarry.operators.relational import count_rows
+from quarry.operators.text import level_count, tokens
 from quarry.sources.tables import read_table
 
 LEVELS = ["DEBUG", "INFO", "WARN", "ERROR", "FETAL"]
@@ -38,6 +39,25 @@ def log_level_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_count(_logs(spark, data_dir))
 
 
+LOG_LONG_TOKENS_SQL = """
+WITH t AS (
+  SELECT CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS words
+  FROM log_lines)
+SELECT token, count(*) AS count FROM (SELECT unnest(words) AS token FROM t) WHERE length(token) > 1 GROUP BY token
+"""
+
+
+def log_long_tokens(spark: SparkSession, data_dir: str, longer_than: int = 1) -> DataFrame:
+    """Occurrences of every space-separated token of the log lines longer than ``longer_than``.
+
+    Drops the separators and one-letter tokens (such as the lone comma) and
+    counts levels, weekdays, months and times alike.
+    """
+    words = tokens(_logs(spark, data_dir), out="token")
+    return words.where(F.length("token") > longer_than).groupBy("token").agg(count_rows("count"))
+
+
 HOURLY_LEVEL_PIVOT_SQL = "SELECT date_trunc('hour', received_at) AS hour, " + ", ".join(
     f"CAST(sum(CASE WHEN level = '{lv}' THEN 1 END) AS BIGINT) AS {lv}" for lv in LEVELS
 ) + (" FROM (SELECT received_at, trim(split_part(value, ',', 1)) AS level FROM log_lines)"

@@ -6,6 +6,7 @@ from quarry.plans import cars
 from tests.sql_compare import assert_matches_sql
 
 SQL_JOBS = [
+    (cars.car_price_int, cars.CAR_PRICE_INT_SQL),
     (cars.car_sql_summary, cars.CAR_SQL_SUMMARY_SQL),
     (cars.car_brand_filter, cars.CAR_BRAND_FILTER_SQL),
     (cars.car_registration_years, cars.CAR_REGISTRATION_YEARS_SQL),
