@@ -23,7 +23,7 @@ from quarry.operators.profile import (approx_quantiles, category_index, describe
 from quarry.operators.relational import grid_count, merge_by_key
 from quarry.session import fresh_path, shared_dir
 from quarry.sources.schemas import LOAN_HISTORY
-from quarry.sources.tables import _is_directory, read_table, write_table
+from quarry.sources.tables import is_directory, read_table, write_table
 
 CATEGORICAL = ["Gender", "Married", "Dependents", "Education", "Self_Employed", "Property_Area"]
 FILL_GREATEST = ["Gender", "Married", "Dependents", "Self_Employed", "Credit_History"]
@@ -138,7 +138,7 @@ def loan_upsert(spark: SparkSession, data_dir: str, master: str | None = None) -
     """
     shared_dir(spark)
     master = master or fresh_path(spark, "loan_master")
-    if not _is_directory(spark, master):
+    if not is_directory(spark, master):
         write_table(applications(history(spark, data_dir)), master)
     current = spark.read.schema(LOAN_HISTORY).parquet(master)
     incoming = applications(requests(spark, data_dir))

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from quarry.session import fresh_path
 from quarry.sources.schemas import TABLE_SCHEMAS
 
 
@@ -25,7 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(table_path(data_dir, name))
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a folder, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -46,7 +46,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(data_dir, name)
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
@@ -57,16 +57,6 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
-def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as a new table under the shared folder and read it back.
-
-    The returned DataFrame has no lineage to the inputs, so later actions scan
-    the written files instead of recomputing the job.
-    """
-    path = write_table(df, fresh_path(spark, label))
-    return spark.read.parquet(path)
-
-
 def write_with_quarantine(df: DataFrame, ok, good: list, bad: list, path: str, keys: list[str] = (),
                           flag: str = "well_formed") -> tuple[DataFrame, DataFrame]:
     """Write accepted and rejected rows in one pass and return both tables.
@@ -101,6 +91,6 @@ def write_with_quarantine(df: DataFrame, ok, good: list, bad: list, path: str, k
 def _read_part(spark: SparkSession, path: str, schema: T.StructType, cols: list[str]) -> DataFrame:
     """One partition folder of a table; an absent folder (no rows on that side) reads as empty."""
     fields = T.StructType([f for f in schema.fields if f.name in cols])
-    if not _is_directory(spark, path):
+    if not is_directory(spark, path):
         return spark.createDataFrame([], fields)
     return spark.read.schema(fields).parquet(path).select(*cols)

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.ml import metrics
 from quarry.operators.clean import apply_fills, fit_fills
