@@ -155,10 +155,12 @@ def exact_quantiles(df: DataFrame, cols: list[str], ps: list[float]) -> DataFram
 def approx_quantiles(df: DataFrame, col: str, ps: list[float], accuracy: int = 10000) -> DataFrame:
     """``p, value``: values whose rank is within ``1/accuracy`` of n of the exact rank.
 
-    Uses a bounded-memory sketch merged across tasks.
+    Uses a bounded-memory sketch merged across tasks. One row per share; the
+    value is null when the column has no value.
     """
+    shares = F.array(*[F.lit(float(p)) for p in ps])
     values = F.percentile_approx(col, [float(p) for p in ps], accuracy)
-    return (df.agg(values.alias("_v"))
-            .select(F.posexplode("_v").alias("_i", "value"))
-            .select(F.element_at(F.array(*[F.lit(float(p)) for p in ps]), F.col("_i") + 1).alias("p"),
-                    F.col("value").cast(df.schema[col].dataType).alias("value")))
+    padded = F.coalesce(values, F.array_repeat(F.lit(None).cast(df.schema[col].dataType), len(ps)))
+    return (df.agg(F.arrays_zip(shares.alias("p"), padded.alias("value")).alias("_v"))
+            .select(F.inline("_v"))
+            .select(F.col("p"), F.col("value").cast(df.schema[col].dataType).alias("value")))

@@ -148,3 +148,33 @@ def test_auc_matches_pair_count_on_many_scores(spark):
                for p in pos)
     assert metrics.area_under_roc(pred, buckets=20).first().auc == pytest.approx(wins / (len(pos) * len(neg)))
     assert metrics.area_under_roc(pred.where("label = 1")).first().auc is None
+
+
+def test_constant_columns_give_null_correlation(spark):
+    from quarry.operators.profile import correlation_matrix, target_correlation
+    df = spark.createDataFrame([(1.0, 5.0, 2.0), (2.0, 5.0, 4.0), (3.0, 5.0, 7.0)], "y double, c double, x double")
+    got = {r.feature: r.abs_r for r in target_correlation(df, "y", ["c", "x"]).collect()}
+    assert got["c"] is None and 0.9 < got["x"] <= 1.0
+    matrix = {(r.col_a, r.col_b): r.r for r in correlation_matrix(df, ["y", "c"]).collect()}
+    assert matrix[("c", "c")] is None and matrix[("y", "c")] is None and matrix[("y", "y")] == 1.0
+
+
+def test_pairwise_correlation_skips_rows_with_nulls(spark):
+    from quarry.operators.profile import target_correlation
+    df = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, None), (None, 9.0), (4.0, 4.0)], "y double, x double")
+    assert target_correlation(df, "y", ["x"]).first().abs_r == pytest.approx(1.0)
+
+
+def test_tree_search_has_sixteen_distinct_settings():
+    from pyspark.ml.regression import DecisionTreeRegressor
+    from quarry.ml.models import grid
+    tree = DecisionTreeRegressor()
+    settings = grid(tree, maxDepth=[5, 10, 15, 20], maxBins=[2, 5, 10, 15])
+    assert len({tuple(sorted((p.name, v) for p, v in s.items())) for s in settings}) == len(settings) == 16
+
+
+def test_approx_quantiles_without_values(spark):
+    from quarry.operators.profile import approx_quantiles
+    df = spark.createDataFrame([(None,), (None,)], "x int")
+    rows = approx_quantiles(df, "x", [0.5, 0.9]).collect()
+    assert [(r.p, r.value) for r in rows] == [(0.5, None), (0.9, None)]
