@@ -334,6 +334,18 @@ def loan_area_term_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_count(history(spark, data_dir), "Property_Area", "Loan_Amount_Term")
 
 
+LOAN_ONE_HOT_SQL = """
+WITH idx AS (
+  SELECT Property_Area AS v,
+         CAST(row_number() OVER (ORDER BY count(*) DESC, Property_Area ASC) - 1 AS INTEGER) AS i
+  FROM loan_history WHERE Property_Area IS NOT NULL GROUP BY Property_Area),
+k AS (SELECT count(*) AS k FROM idx)
+SELECT h.Loan_ID, idx.i AS area_index,
+       list_transform(range(k.k - 1), lambda j: CASE WHEN j = idx.i THEN 1.0 ELSE 0.0 END::DOUBLE) AS area_vector
+FROM loan_history h JOIN idx ON h.Property_Area = idx.v, k
+"""
+
+
 def loan_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Property area index (by falling frequency) and its indicator vector, last slot dropped."""
     from pyspark.ml.feature import OneHotEncoder

@@ -32,6 +32,7 @@ SQL_JOBS = [
     (loans.amount_rule_regression_metrics, loans.AMOUNT_RULE_REGRESSION_METRICS_SQL),
     (loans.area_silhouette, loans.AREA_SILHOUETTE_SQL),
     (loans.area_cluster_sse, loans.AREA_CLUSTER_SSE_SQL),
+    (loans.loan_one_hot, loans.LOAN_ONE_HOT_SQL),
 ]
 
 
