@@ -47,7 +47,7 @@ def applications(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["Loan_ID"])
 
 
-def fit_reference_fills(df: DataFrame) -> dict:
+def fit_loan_fills(df: DataFrame) -> dict:
     """Greatest value of the categorical columns and credit history; lower median of amount and term."""
     return fit_fills(df, greatest=FILL_GREATEST, quantiles={c: 0.5 for c in FILL_MEDIAN})
 
@@ -156,10 +156,10 @@ SELECT DISTINCT * FROM (
 
 
 def loan_history_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One row per application with the reference fills, read under the declared schema and written."""
+    """One row per application with the standard loan fills, read under the declared schema and written."""
     apps = applications(read_table(spark, data_dir, "loan_history", schema=LOAN_HISTORY)).persist()
     try:
-        cleaned = apply_fills(apps, fit_reference_fills(apps))
+        cleaned = apply_fills(apps, fit_loan_fills(apps))
         path = write_table(cleaned, output or fresh_path(spark, "loan_history_clean"))
     finally:
         apps.unpersist()
@@ -182,9 +182,9 @@ LOAN_FILL_MAX_SQL = _filled_sql("loan_history")
 
 
 def loan_fill_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every history row with the reference fills learnt from all rows (one aggregate)."""
+    """Every history row with the standard loan fills learnt from all rows (one aggregate)."""
     rows = history(spark, data_dir)
-    return apply_fills(rows, fit_reference_fills(rows))
+    return apply_fills(rows, fit_loan_fills(rows))
 
 
 MODE_COLUMNS = ["Gender", "Married", "Dependents", "Self_Employed", "Credit_History"]

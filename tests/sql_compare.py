@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB results of reference SQL over the same tables."""
+"""Comparing Spark results with DuckDB results of expected-result SQL over the same tables."""
 
 from __future__ import annotations
 
