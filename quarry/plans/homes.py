@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.ml import metrics
-from quarry.ml.features import feature_pipeline, persist_for_fitting, split_frames
+from quarry.ml.features import feature_pipeline, persist_for_fitting, persisted, split_frames
 from quarry.ml.models import coefficients, grid, tune
 from quarry.operators.profile import correlation_matrix
 from quarry.sources.tables import read_table
@@ -84,21 +84,22 @@ def tune_linear(spark: SparkSession, rows: DataFrame, key: list[str], label: str
     ``prepare(train)`` may return a function applied to both sides before the
     features (for fills learnt on training rows only).
     """
-    train, test = split_frames(rows, key, weights, seed)
-    if prepare is not None:
-        apply = prepare(train)
-        train, test = apply(train), apply(test)
-    features_model = feature_pipeline(**features).fit(train)
-    train_x = persist_for_fitting(
-        features_model.transform(train).select("features", F.col(label).cast("double").alias("label")))
-    try:
-        lr = LinearRegression(featuresCol="features", labelCol="label")
-        best, chosen = tune(lr, grid(lr, regParam=reg, elasticNetParam=mix),
-                            RegressionEvaluator(metricName="r2"), train_x,
-                            train_ratio=1 - validation_ratio, seed=seed)
-        return fit_report(spark, best, features_model, train, test, label, chosen)
-    finally:
-        train_x.unpersist()
+    with persisted(rows) as rows:
+        train, test = split_frames(rows, key, weights, seed)
+        if prepare is not None:
+            apply = prepare(train)
+            train, test = apply(train), apply(test)
+        features_model = feature_pipeline(**features).fit(train)
+        train_x = persist_for_fitting(
+            features_model.transform(train).select("features", F.col(label).cast("double").alias("label")))
+        try:
+            lr = LinearRegression(featuresCol="features", labelCol="label")
+            best, chosen = tune(lr, grid(lr, regParam=reg, elasticNetParam=mix),
+                                RegressionEvaluator(metricName="r2"), train_x,
+                                train_ratio=1 - validation_ratio, seed=seed)
+            return fit_report(spark, best, features_model, train, test, label, chosen)
+        finally:
+            train_x.unpersist()
 
 
 def house_price_tuned(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
