@@ -88,3 +88,34 @@ def test_approx_reach_within_five_percent(spark, sf001):
 def test_returning_viewers_other_month(spark, sf001):
     df = courses.returning_viewers(spark, sf001, first_month=dt.date(2025, 2, 1))
     assert df.count() >= 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_titles_upper_match_unicode_rules(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    titles = {r.chapter_id: r.title for r in spark.read.parquet(f"{data_dir}/chapters.parquet").collect()}
+    got = {r.chapter_id: r.title_upper for r in courses.chapter_titles_upper(spark, data_dir).collect()}
+    assert got == {k: v.upper() for k, v in titles.items()}
+
+
+def test_popularity_with_a_hot_user_and_chapter(spark):
+    import random
+    rng = random.Random(11)
+    chapters = [(c, 1000 + c // 10) for c in range(200)] + [(999, None)]
+    views = []
+    for i in range(30000):
+        if i % 3 == 0:
+            user = 42  # one account holds a third of all views
+        else:
+            user = rng.randint(1, 5000)
+        chapter = 7 if i % 2 == 0 else rng.choice([rng.randint(0, 199), 999, 555, None])
+        views.append((user, chapter))
+    v = spark.createDataFrame(views, "user_id long, chapter_id int").repartition(16)
+    c = spark.createDataFrame(chapters, "chapter_id int, course_id long")
+    got = {r.course_id: r.views for r in courses.course_popularity_frame(v, c).collect()}
+    course_of = {ch: co for ch, co in chapters}
+    pairs = {(u, ch) for u, ch in views if ch is not None and course_of.get(ch) is not None}
+    want = {}
+    for _, ch in pairs:
+        want[course_of[ch]] = want.get(course_of[ch], 0) + 1
+    assert got == want
