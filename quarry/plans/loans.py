@@ -302,7 +302,7 @@ def loan_amount_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAN_QUANTILES_SQL = " UNION ALL ".join(
-    f"SELECT '{c}' AS \"column\", {p} AS p, CAST((SELECT min(x) FROM (SELECT x, row_number() OVER (ORDER BY x) AS rn, "
+    f"SELECT '{c}' AS \"column\", CAST({p} AS DOUBLE) AS p, CAST((SELECT min(x) FROM (SELECT x, row_number() OVER (ORDER BY x) AS rn, "
     f"count(*) OVER () AS n FROM (SELECT {c} AS x FROM loan_history) WHERE x IS NOT NULL) WHERE rn >= ceil({p} * n)) "
     f"AS INTEGER) AS value" for c in FILL_MEDIAN for p in (0.5, 0.7))
 
