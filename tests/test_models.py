@@ -120,3 +120,25 @@ def test_feature_vectors_one_per_application(spark, sf001):
     df = lm.loan_feature_vectors(spark, sf001)
     assert df.count() == df.select("Loan_ID").distinct().count()
     assert df.select(F.size("features").alias("n")).distinct().count() == 1
+
+
+def test_fills_come_from_training_rows_only(spark):
+    from pyspark.sql import Row
+
+    from quarry.plans.loans import COLUMNS
+    from quarry.sources.schemas import LOAN_HISTORY
+
+    base = dict(Gender="Male", Married="Yes", Dependents="0", Education="Graduate", Self_Employed="No",
+                ApplicantIncome=4000, CoapplicantIncome=0, LoanAmount=100, Loan_Amount_Term=360,
+                Credit_History=1, Property_Area="Urban", Loan_Status="Y")
+    rows = spark.createDataFrame([Row(Loan_ID=f"LP{i:010d}", **base) for i in range(400)], LOAN_HISTORY)
+    train, test = split_frames(rows.withColumn("label", F.lit(1.0)), lm.KEY, (0.8, 0.2), lm.SEED)
+    test_ids = [r.Loan_ID for r in test.select("Loan_ID").collect()]
+    marked = rows.withColumn(
+        "Gender", F.when(F.col("Loan_ID") == test_ids[0], "Zzz").when(F.col("Loan_ID") == test_ids[1], None)
+        .otherwise(F.col("Gender"))).withColumn(
+        "LoanAmount", F.when(F.col("Loan_ID") == test_ids[0], 99999).when(F.col("Loan_ID") == test_ids[1], None)
+        .otherwise(F.col("LoanAmount"))).select(*COLUMNS).withColumn("label", F.lit(1.0))
+    _, filled_test = lm._approval_split(marked, lm.SEED)
+    row = filled_test.where(F.col("Loan_ID") == test_ids[1]).first()
+    assert row.Gender == "Male" and row.LoanAmount == 100
