@@ -44,7 +44,7 @@ def rates_by_label(pred: DataFrame, classes=(0, 1), label: str = "label",
 
 
 def binary_summary(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """``accuracy, positive_likelihood, precision, recall`` for 0/1 labels, in one aggregate.
+    """``rows, accuracy, positive_likelihood, precision, recall`` for 0/1 labels, in one aggregate.
 
     ``positive_likelihood`` is TPR[1] / (TPR[1] + FPR[0]); for two classes
     FPR[0] = 1 - TPR[1], so it equals recall.
@@ -53,6 +53,7 @@ def binary_summary(pred: DataFrame, label: str = "label", prediction: str = "pre
     tpr1 = F.try_divide(_n((y == 1) & (p == 1)), _n(y == 1))
     fpr0 = F.try_divide(_n((y != 0) & (p == 0)), _n(y != 0))
     return pred.agg(
+        F.count(F.lit(1)).alias("rows"),
         F.try_divide(_n(y == p), F.count(F.lit(1))).cast("double").alias("accuracy"),
         F.try_divide(tpr1, tpr1 + fpr0).cast("double").alias("positive_likelihood"),
         F.try_divide(_n((y == 1) & (p == 1)), _n(p == 1)).cast("double").alias("precision"),
