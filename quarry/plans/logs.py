@@ -95,32 +95,28 @@ def stream_log_levels(spark: SparkSession, data_dir: str, output: str | None = N
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the log lines as a stream and key each by level (stateless), appending to ``output``.
 
-    By default the run consumes the files present and stops (``availableNow``);
-    pass ``trigger={"processingTime": "10 seconds"}`` and keep the query
-    running for the continuous job. Rerunning with the same checkpoint
-    continues where the last run left off.
+    Micro-batches fire every 10 seconds (``trigger``); the run stops once the
+    files present have been processed, and rerunning with the same checkpoint
+    continues where the last run left off. ``{"availableNow": True}`` replays
+    in as many batches as ``max_files_per_trigger`` allows.
     """
     from quarry.streaming.logs import stream_levels
     from quarry.streaming.sinks import run_until_caught_up, start_append
 
-    from quarry.streaming.sinks import REPLAY_TRIGGER
-
     output, checkpoint = _stream_paths(spark, "stream_log_levels", output, checkpoint)
     keyed = stream_levels(_log_stream(spark, data_dir, max_files_per_trigger))
-    trigger = trigger or REPLAY_TRIGGER
-    run_until_caught_up(start_append(keyed, output, checkpoint, trigger), trigger)
+    run_until_caught_up(start_append(keyed, output, checkpoint, trigger), trigger, max_files_per_trigger)
     return spark.read.schema(keyed.schema).parquet(output)
 
 
 def _windowed_job(spark, data_dir, build, keys, label, output, checkpoint, trigger, max_files_per_trigger):
     from pyspark.sql import types as T
 
-    from quarry.streaming.sinks import REPLAY_TRIGGER, latest_by_key, run_until_caught_up, start_update_log
+    from quarry.streaming.sinks import latest_by_key, run_until_caught_up, start_update_log
 
     output, checkpoint = _stream_paths(spark, label, output, checkpoint)
     counts = build(_log_stream(spark, data_dir, max_files_per_trigger))
-    trigger = trigger or REPLAY_TRIGGER
-    run_until_caught_up(start_update_log(counts, output, checkpoint, trigger), trigger)
+    run_until_caught_up(start_update_log(counts, output, checkpoint, trigger), trigger, max_files_per_trigger)
     schema = T.StructType([*counts.schema.fields, T.StructField("batch_id", T.LongType())])
     return latest_by_key(spark, output, keys, schema).select(*counts.columns)
 
@@ -151,12 +147,11 @@ def stream_level_sliding_count(spark: SparkSession, data_dir: str, output: str |
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines per level over the last minute, sliding every 10 seconds, from the log stream.
 
-    The continuous job runs with ``trigger={"processingTime": "10 seconds"}``;
-    by default the run consumes the rows present and stops (``availableNow``),
-    with the same windows and state. The window runs on the arrival time with
-    a watermark keeping rows up to ``watermark`` late. Each batch's updated
-    counts go to an update log under ``output`` and the checkpoint carries
-    the window state across restarts. Returns the current counts.
+    Micro-batches fire every 10 seconds (``trigger``) and the run stops once
+    the rows present have been processed. The window runs on the arrival time
+    with a watermark keeping rows up to ``watermark`` late. Each batch's
+    updated counts go to an update log under ``output`` and the checkpoint
+    carries the window state across restarts. Returns the current counts.
     """
     from quarry.streaming.logs import sliding_level_counts
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-# Continuous jobs fire a micro-batch every 10 seconds; a replay consumes what
-# is there (in as many batches as the source limits allow) and stops.
+# Jobs fire a micro-batch every 10 seconds by default; a replay trigger
+# consumes what is there (in as many batches as the source limits allow) and stops.
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 REPLAY_TRIGGER = {"availableNow": True}
 
@@ -58,18 +58,25 @@ def latest_by_key(spark: SparkSession, output: str, keys: list[str], schema=None
     return log.withColumn("_newest", newest).where("_newest = 1").drop("_newest", "batch_id")
 
 
-def run_until_caught_up(query: StreamingQuery, trigger: dict | None) -> None:
-    """Wait until the query has processed what its sources hold, then stop it.
+def run_until_caught_up(query: StreamingQuery, trigger: dict | None,
+                        max_files_per_trigger: int | None = None, poll_seconds: float = 0.2) -> None:
+    """Wait until the query has processed the files present when it started, then stop it.
 
-    A query started with the ``availableNow`` trigger stops by itself once it
-    has caught up; any other trigger is stopped after everything available
-    has been processed. The checkpoint lets a later run continue from there.
+    With the ``availableNow`` trigger the query stops by itself once caught
+    up. With a processing-time trigger and no per-trigger file cap, the first
+    micro-batch reads every file present, so the run stops as soon as that
+    batch is committed (its update- or append-mode output is then complete);
+    with a cap it runs until a trigger finds nothing new. The checkpoint lets
+    a later run continue from there.
     """
     try:
         if (trigger or DEFAULT_TRIGGER).get("availableNow"):
             query.awaitTermination()
-        else:
+        elif max_files_per_trigger:
             query.processAllAvailable()
+        else:
+            while query.isActive and query.lastProgress is None:
+                query.awaitTermination(poll_seconds)
     finally:
         query.stop()
     if query.exception() is not None:
