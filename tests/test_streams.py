@@ -98,3 +98,8 @@ def test_text_line_stream_keys_levels(spark, tmp_path):
     query.awaitTermination()
     got = sorted(r.level for r in spark.sql("SELECT level FROM levels_from_text").collect())
     assert got == ["FETAL", "INFO", "WARN", "WARN"]
+
+
+def test_default_ten_second_trigger_run_is_complete(spark, sf001):
+    assert_matches_sql(logs.stream_level_sliding_count(spark, sf001), logs.STREAM_LEVEL_SLIDING_COUNT_SQL, sf001)
+    assert_matches_sql(courses.stream_course_popularity(spark, sf001), courses.COURSE_POPULARITY_SQL, sf001)
