@@ -8,7 +8,7 @@ checkpoint. The current result is the latest row of every key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,7 +44,12 @@ def start_update_log(stream: DataFrame, output: str, checkpoint: str, trigger: d
 
 
 def latest_by_key(spark: SparkSession, output: str, keys: list[str], schema=None) -> DataFrame:
-    """The current result of an update log: for each key, its row from the latest batch."""
+    """The current result of an update log: for each key, its row from the latest batch.
+
+    A grouped ``max_by`` over the batch id, so each task reduces its own rows
+    of a key before the shuffle; a key updated in every batch never gathers
+    its whole history in one task.
+    """
     reader = spark.read.option("basePath", output)
     if schema is not None:
         reader = reader.schema(schema)
@@ -54,8 +59,9 @@ def latest_by_key(spark: SparkSession, output: str, keys: list[str], schema=None
         if schema is None:
             raise
         return spark.createDataFrame([], schema).drop("batch_id")
-    newest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch_id")))
-    return log.withColumn("_newest", newest).where("_newest = 1").drop("_newest", "batch_id")
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest")
+    return log.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
 
 
 def run_until_caught_up(query: StreamingQuery, trigger: dict | None,
