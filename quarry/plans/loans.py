@@ -21,9 +21,9 @@ from quarry.operators.profile import (approx_quantiles, category_index, describe
                                       exact_quantiles, greatest_with_count, null_counts,
                                       target_correlation, value_counts)
 from quarry.operators.relational import grid_count, merge_by_key
-from quarry.session import fresh_path, shared_dir
+from quarry.session import fresh_path
 from quarry.sources.schemas import LOAN_HISTORY
-from quarry.sources.tables import is_directory, read_table, write_table
+from quarry.sources.tables import commit_version, latest_version, read_table, version_path, write_table
 
 CATEGORICAL = ["Gender", "Married", "Dependents", "Education", "Self_Employed", "Property_Area"]
 FILL_GREATEST = ["Gender", "Married", "Dependents", "Self_Employed", "Credit_History"]
@@ -131,20 +131,21 @@ def loan_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_upsert(spark: SparkSession, data_dir: str, master: str | None = None) -> DataFrame:
     """Merge new applications into the master table by ``Loan_ID``, the new side winning.
 
-    The master starts as the de-duplicated history when ``master`` does not
-    exist yet. The merge is checkpointed (cutting its lineage to the master
-    files) and then written over the master, so rerunning with the same
-    requests leaves the same table.
+    ``master`` is a versioned table folder (``version=N`` subfolders). The
+    merged table becomes the next version and so replaces the old master for
+    every reader, while earlier versions stay as they were. When no version
+    exists yet, version 0 is the de-duplicated history. Merging the same
+    requests again gives a version with the same rows.
     """
-    shared_dir(spark)
     master = master or fresh_path(spark, "loan_master")
-    if not is_directory(spark, master):
-        write_table(applications(history(spark, data_dir)), master)
-    current = spark.read.schema(LOAN_HISTORY).parquet(master)
+    current = latest_version(spark, master)
+    if current is None:
+        current = 0
+        commit_version(applications(history(spark, data_dir)).select(*COLUMNS), master, None)
+    base = spark.read.schema(LOAN_HISTORY).parquet(version_path(master, current))
     incoming = applications(requests(spark, data_dir))
-    merged = merge_by_key(current, incoming, ["Loan_ID"]).select(*COLUMNS).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(master)
-    return spark.read.schema(LOAN_HISTORY).parquet(master)
+    merged = merge_by_key(base, incoming, ["Loan_ID"]).select(*COLUMNS)
+    return spark.read.schema(LOAN_HISTORY).parquet(commit_version(merged, master, current))
 
 
 LOAN_UPSERT_SQL = """

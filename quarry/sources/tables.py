@@ -51,6 +51,39 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """Newest committed version of a versioned table: the highest ``version=N`` folder with ``_SUCCESS``."""
+    fs, hroot = _fs(spark, root)
+    if not fs.exists(hroot):
+        return None
+    versions = []
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version=") and name[8:].isdigit():
+            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                versions.append(int(name[8:]))
+    return max(versions) if versions else None
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/version={version}"
+
+
+def commit_version(df: DataFrame, root: str, previous: int | None) -> str:
+    """Write ``df`` as the next version of a versioned table and return its path.
+
+    Earlier versions stay untouched, so readers of the previous version are
+    never disturbed and a failed write leaves the current version in place.
+    """
+    return write_table(df, version_path(root, 0 if previous is None else previous + 1))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a DataFrame as a Parquet table and return its path."""
     df.write.mode(mode).parquet(path)

@@ -1,9 +1,10 @@
 """Stream sinks and runners.
 
-Aggregating streams run in update mode and write each micro-batch's changed
-rows to ``<output>/batch_id=<n>``. A rerun of a batch after a failure
-overwrites its own folder, so the log is exactly-once together with the
-checkpoint. The current result is the latest row of every key.
+Aggregating streams run in update mode and append each micro-batch's changed
+rows to ``<output>/batch_id=<n>``. A batch re-run after a failure reads the
+same offsets and state version from the checkpoint and so writes the same
+rows again; the current result takes, for every key, its row from the latest
+batch, so a repeated batch changes nothing and no file is ever deleted.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def start_update_log(stream: DataFrame, output: str, checkpoint: str, trigger: d
     """Run an aggregating stream in update mode, logging each batch's changed rows."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}"))
+         .write.mode("append").parquet(f"{output}/batch_id={batch_id}"))
 
     return _writer(stream, checkpoint, trigger, name).outputMode("update").foreachBatch(write_batch).start()
 

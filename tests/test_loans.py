@@ -92,6 +92,9 @@ def test_upsert_rerun_changes_nothing(spark, sf001, tmp_path):
     assert first == second
     ids = [r[0] for r in first]
     assert len(ids) == len(set(ids))
+    import os
+    assert sorted(p for p in os.listdir(master) if p.startswith("version=")) == \
+        ["version=0", "version=1", "version=2"]
 
 
 def test_keyed_split_share_and_stability(spark, sf001):
