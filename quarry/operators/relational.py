@@ -54,7 +54,8 @@ def grid_count(df: DataFrame, row: str, col: str, name: str = "count") -> DataFr
     cells = [c for c in wide.columns if c != row]
     if not cells:
         return counts.select(row, col, name)
-    return (wide.unpivot(row, cells, col, name)
+    quoted = [F.col("`" + c.replace("`", "``") + "`") for c in cells]
+    return (wide.unpivot(row, quoted, col, name)
             .select(row, F.col(col).cast(col_type).alias(col),
                     F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)))
 

@@ -71,3 +71,11 @@ def test_pivot_empty_cell_is_null(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1)], "r string, c int")
     rows = {r.r: (r["1"], r["2"]) for r in pivot_count(df, "r", "c", [1, 2]).collect()}
     assert rows == {"a": (1, 1), "b": (1, None)}
+
+
+def test_grid_count_with_awkward_values(spark):
+    from quarry.operators.relational import grid_count
+    df = spark.createDataFrame([("a", "x.y"), ("a", "x.y"), ("b", "p q"), ("b", None), (None, "x.y")],
+                               "r string, c string")
+    got = {(row.r, row.c): row["count"] for row in grid_count(df, "r", "c").collect()}
+    assert got == {("a", "x.y"): 2, ("a", "p q"): 0, ("b", "x.y"): 0, ("b", "p q"): 1}
