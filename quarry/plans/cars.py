@@ -244,7 +244,7 @@ def car_price_tuned(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
     per ``listing_id``, split 80/20 by a hash of the id; categories unseen in
     training fall into the dropped unknown slot instead of failing.
     """
-    from quarry.plans.homes import tune_linear
+    from quarry.ml.regression import tune_linear
 
     rows = with_parsed_price(_listings(spark, data_dir)).where(F.col("price").isNotNull()) \
         .dropDuplicates(["listing_id"])
