@@ -142,3 +142,27 @@ def test_fills_come_from_training_rows_only(spark):
     _, filled_test = lm._approval_split(marked, lm.SEED)
     row = filled_test.where(F.col("Loan_ID") == test_ids[1]).first()
     assert row.Gender == "Male" and row.LoanAmount == 100
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_model_splits_have_exact_shares(spark, request, which):
+    from quarry.ml.features import share_split
+    data_dir = request.getfixturevalue(which)
+    homes = spark.read.parquet(f"{data_dir}/homes.parquet")
+    marked = share_split(homes, ["id", "date"], (0.8, 0.2), 42)
+    share = marked.where("split = 'test'").count() / marked.count()
+    assert abs(share - 0.2) <= 0.002
+    again = share_split(homes.repartition(5), ["id", "date"], (0.8, 0.2), 42)
+    assert sorted(map(tuple, marked.collect())) == sorted(map(tuple, again.collect()))
+    loans = spark.read.parquet(f"{data_dir}/loan_history.parquet")
+    sides = share_split(loans, ["Loan_ID"], (0.9, 0.1), 7).groupBy("Loan_ID").agg(
+        F.count_distinct("split").alias("n"))
+    assert sides.where("n > 1").count() == 0
+
+
+def test_house_tuned_share_on_odd_rows(spark, odd):
+    from quarry.plans import homes
+    row = homes.house_price_tuned(spark, odd).first()
+    total = spark.read.parquet(f"{odd}/homes.parquet").count()
+    assert row.train_rows + row.test_rows == total
+    assert 0.18 * total <= row.test_rows <= 0.22 * total
