@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.ml.features import persist_for_fitting, split_frames
+
 
 def grid(estimator: Estimator, **values) -> list:
     """The full product of the given parameter values, built once (no repeated settings)."""
@@ -17,23 +21,47 @@ def grid(estimator: Estimator, **values) -> list:
 
 
 def tune(estimator: Estimator, param_grid: list, evaluator: Evaluator, train: DataFrame,
-         train_ratio: float, seed: int = 42, parallelism: int | None = None):
+         train_ratio: float, seed: int = 42, parallelism: int | None = None,
+         keys: list[str] | None = None):
     """Score every setting on one validation split of ``train``, then refit the best on all of it.
 
-    Returns ``(best_model, best_params)``. Settings are fitted concurrently,
-    by default as many at once as there are settings or cores.
+    Returns ``(best_model, best_params)``. With ``keys`` the validation rows
+    are chosen by a seeded hash of the key columns in exact shares, so the
+    choice does not depend on partitioning or row order; without them MLlib's
+    ``TrainValidationSplit`` samples the rows. Settings are fitted
+    concurrently (by default as many at once as there are settings or
+    cores). Among equal scores the first setting in ``param_grid`` wins, so
+    grids are listed simplest first.
     """
     if parallelism is None:
         parallelism = max(1, min(len(param_grid), train.sparkSession.sparkContext.defaultParallelism))
-    search = TrainValidationSplit(estimator=estimator, estimatorParamMaps=param_grid,
-                                  evaluator=evaluator, trainRatio=train_ratio, seed=seed,
-                                  parallelism=parallelism)
-    fitted = search.fit(train)
-    metrics = fitted.validationMetrics
-    best = max(range(len(metrics)), key=lambda i: metrics[i]) if evaluator.isLargerBetter() \
-        else min(range(len(metrics)), key=lambda i: metrics[i])
-    chosen = {p.name: v for p, v in param_grid[best].items()}
-    return fitted.bestModel, chosen
+    if keys is None:
+        search = TrainValidationSplit(estimator=estimator, estimatorParamMaps=param_grid,
+                                      evaluator=evaluator, trainRatio=train_ratio, seed=seed,
+                                      parallelism=parallelism)
+        fitted = search.fit(train)
+        scores = fitted.validationMetrics
+        best = _best(scores, evaluator)
+        return fitted.bestModel, {p.name: v for p, v in param_grid[best].items()}
+
+    fit_rows, validation = split_frames(train, keys, (train_ratio, 1 - train_ratio), seed + 1)
+    fit_rows, validation = persist_for_fitting(fit_rows), persist_for_fitting(validation)
+    try:
+        def score(params) -> float:
+            return evaluator.evaluate(estimator.fit(fit_rows, params).transform(validation))
+
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            scores = list(pool.map(score, param_grid))
+    finally:
+        fit_rows.unpersist()
+        validation.unpersist()
+    best = _best(scores, evaluator)
+    return estimator.fit(train, param_grid[best]), {p.name: v for p, v in param_grid[best].items()}
+
+
+def _best(scores: list[float], evaluator: Evaluator) -> int:
+    target = max(scores) if evaluator.isLargerBetter() else min(scores)
+    return scores.index(target)
 
 
 def coefficients(spark: SparkSession, model: Model, names: list[str]) -> DataFrame:

@@ -34,7 +34,8 @@ def tune_linear(spark: SparkSession, rows: DataFrame, key: list[str], label: str
     """Split by key, fit features on training rows, tune a penalised linear model, report metrics.
 
     ``prepare(train)`` may return a function applied to both sides before the
-    features (for fills learnt on training rows only).
+    features (for fills learnt on training rows only). List ``reg`` and
+    ``mix`` strongest penalty first: ties go to the first setting.
     """
     with persisted(rows) as rows:
         train, test = split_frames(rows, key, weights, seed)
@@ -42,13 +43,13 @@ def tune_linear(spark: SparkSession, rows: DataFrame, key: list[str], label: str
             apply = prepare(train)
             train, test = apply(train), apply(test)
         features_model = feature_pipeline(**features).fit(train)
-        train_x = persist_for_fitting(
-            features_model.transform(train).select("features", F.col(label).cast("double").alias("label")))
+        train_x = persist_for_fitting(features_model.transform(train).select(
+            *key, "features", F.col(label).cast("double").alias("label")))
         try:
             lr = LinearRegression(featuresCol="features", labelCol="label")
             best, chosen = tune(lr, grid(lr, regParam=reg, elasticNetParam=mix),
                                 RegressionEvaluator(metricName="r2"), train_x,
-                                train_ratio=1 - validation_ratio, seed=seed)
+                                train_ratio=1 - validation_ratio, seed=seed, keys=key)
             return fit_report(spark, best, features_model, train, test, label, chosen)
         finally:
             train_x.unpersist()

@@ -255,5 +255,5 @@ def car_price_tuned(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
 
     return tune_linear(spark, rows, ["listing_id"], "price", (0.8, 0.2),
                        dict(one_hot=CATEGORICAL, numeric=NUMERIC, handle_invalid="keep"),
-                       reg=[0.0, 0.5, 1.0], mix=[0.0, 0.5, 1.0], validation_ratio=0.1, seed=seed,
+                       reg=[1.0, 0.5, 0.0], mix=[1.0, 0.5, 0.0], validation_ratio=0.1, seed=seed,
                        prepare=prepare)

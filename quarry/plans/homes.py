@@ -63,7 +63,7 @@ def house_price_tuned(spark: SparkSession, data_dir: str, seed: int = SEED) -> D
     return tune_linear(
         spark, _homes(spark, data_dir), SALE_KEY, "price", (0.8, 0.2),
         dict(one_hot=TUNED_CATEGORICAL, numeric=TUNED_NUMERIC, handle_invalid="keep"),
-        reg=[0.01, 0.1, 0.5], mix=[0.0, 0.5, 1.0], validation_ratio=0.2, seed=seed)
+        reg=[0.5, 0.1, 0.01], mix=[1.0, 0.5, 0.0], validation_ratio=0.2, seed=seed)
 
 
 def random_column(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
