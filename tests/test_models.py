@@ -166,3 +166,15 @@ def test_house_tuned_share_on_odd_rows(spark, odd):
     total = spark.read.parquet(f"{odd}/homes.parquet").count()
     assert row.train_rows + row.test_rows == total
     assert 0.18 * total <= row.test_rows <= 0.22 * total
+
+
+def test_tuning_does_not_depend_on_shuffle_settings(spark, sf001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = lm.small_loan_classifier(spark, sf001).first()
+        spark.conf.set("spark.sql.shuffle.partitions", "29")
+        b = lm.small_loan_classifier(spark, sf001).first()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b
