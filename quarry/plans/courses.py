@@ -223,6 +223,28 @@ def course_outline_path(spark: SparkSession, data_dir: str, seed: str = "",
             .select("course_id", "chapter_id", "path"))
 
 
+COURSE_OUTLINE_SUFFIX_SQL = """
+SELECT course_id, chapter_id,
+       array_to_string(list(title) OVER (PARTITION BY course_id ORDER BY position, chapter_id
+            ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING), '') AS path
+FROM chapters
+WHERE course_id IS NOT NULL
+"""
+
+
+def course_outline_suffix(spark: SparkSession, data_dir: str, seed: str = "",
+                          separator: str = "") -> DataFrame:
+    """For each chapter, its title and the course's later titles in order, then ``seed``.
+
+    The right-to-left counterpart of ``course_outline_path``: the last
+    chapter's path is its own title followed by the seed.
+    """
+    chapters = _chapters(spark, data_dir).where(F.col("course_id").isNotNull())
+    return (running_concat(chapters, ["course_id"], CHAPTER_ORDER, "title", seed=seed,
+                           sep=separator, reverse=True, out="path")
+            .select("course_id", "chapter_id", "path"))
+
+
 COURSE_MINUTES_FOLD_SQL = """
 WITH m AS (
   SELECT course_id, CAST(minutes AS BIGINT) AS m,

@@ -9,6 +9,7 @@ from quarry.operators.sequences import ordered_fold, running_concat, running_tot
 from tests.sql_compare import assert_matches_sql
 
 SQL_JOBS = [
+    (courses.course_outline_suffix, courses.COURSE_OUTLINE_SUFFIX_SQL),
     (courses.chapter_overlap, courses.CHAPTER_OVERLAP_SQL),
     (courses.course_popularity, courses.COURSE_POPULARITY_SQL),
     (courses.chapter_view_counts, courses.CHAPTER_VIEW_COUNTS_SQL),
