@@ -140,12 +140,12 @@ def loan_upsert(spark: SparkSession, data_dir: str, master: str | None = None) -
     master = master or fresh_path(spark, "loan_master")
     current = latest_version(spark, master)
     if current is None:
-        current = 0
-        commit_version(applications(history(spark, data_dir)).select(*COLUMNS), master, None)
+        commit_version(applications(history(spark, data_dir)).select(*COLUMNS), master)
+        current = latest_version(spark, master)
     base = spark.read.schema(LOAN_HISTORY).parquet(version_path(master, current))
     incoming = applications(requests(spark, data_dir))
     merged = merge_by_key(base, incoming, ["Loan_ID"]).select(*COLUMNS)
-    return spark.read.schema(LOAN_HISTORY).parquet(commit_version(merged, master, current))
+    return spark.read.schema(LOAN_HISTORY).parquet(commit_version(merged, master))
 
 
 LOAN_UPSERT_SQL = """

@@ -57,17 +57,22 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Newest committed version of a versioned table: the highest ``version=N`` folder with ``_SUCCESS``."""
+def _versions(spark: SparkSession, root: str, committed_only: bool) -> list[int]:
     fs, hroot = _fs(spark, root)
     if not fs.exists(hroot):
-        return None
-    versions = []
+        return []
+    found = []
     for status in fs.listStatus(hroot):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("version=") and name[8:].isdigit():
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                versions.append(int(name[8:]))
+            if not committed_only or fs.exists(status.getPath().suffix("/_SUCCESS")):
+                found.append(int(name[8:]))
+    return found
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """Newest committed version of a versioned table: the highest ``version=N`` folder with ``_SUCCESS``."""
+    versions = _versions(spark, root, committed_only=True)
     return max(versions) if versions else None
 
 
@@ -75,13 +80,16 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/version={version}"
 
 
-def commit_version(df: DataFrame, root: str, previous: int | None) -> str:
+def commit_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version of a versioned table and return its path.
 
-    Earlier versions stay untouched, so readers of the previous version are
-    never disturbed and a failed write leaves the current version in place.
+    The number follows every existing version folder, including one left
+    without ``_SUCCESS`` by an interrupted write, which readers skip. Earlier
+    versions stay untouched, so readers of the current version are never
+    disturbed and a failed write leaves the current version in place.
     """
-    return write_table(df, version_path(root, 0 if previous is None else previous + 1))
+    versions = _versions(df.sparkSession, root, committed_only=False)
+    return write_table(df, version_path(root, max(versions) + 1 if versions else 0))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:

@@ -93,12 +93,12 @@ def test_versioned_table_ignores_uncommitted_versions(spark, tmp_path):
 
     root = str(tmp_path / "master")
     assert latest_version(spark, root) is None
-    commit_version(spark.range(3), root, None)
+    commit_version(spark.range(3), root)
     assert latest_version(spark, root) == 0
     # A version folder without its _SUCCESS marker stands for an interrupted write.
     (tmp_path / "master" / "version=1").mkdir()
     (tmp_path / "master" / "version=1" / "part-0.parquet").write_bytes(b"partial")
     assert latest_version(spark, root) == 0
-    path = commit_version(spark.range(5), root, 1)
+    path = commit_version(spark.range(5), root)
     assert path == version_path(root, 2) and latest_version(spark, root) == 2
     assert spark.read.parquet(version_path(root, 0)).count() == 3
