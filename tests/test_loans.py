@@ -182,3 +182,14 @@ def test_approx_quantiles_without_values(spark):
     df = spark.createDataFrame([(None,), (None,)], "x int")
     rows = approx_quantiles(df, "x", [0.5, 0.9]).collect()
     assert [(r.p, r.value) for r in rows] == [(0.5, None), (0.9, None)]
+
+
+def test_upsert_after_an_interrupted_write(spark, sf001, tmp_path):
+    master = tmp_path / "master"
+    first = loans.loan_upsert(spark, sf001, master=str(master)).count()
+    # An interrupted merge leaves a version folder without its _SUCCESS marker.
+    (master / "version=2").mkdir()
+    (master / "version=2" / "part-0.parquet").write_bytes(b"partial")
+    again = loans.loan_upsert(spark, sf001, master=str(master))
+    assert again.count() == first
+    assert sorted(p.name for p in master.iterdir()) == ["version=0", "version=1", "version=2", "version=3"]
