@@ -16,7 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "256m",
     # Streaming state (windows, seen pairs) kept in RocksDB spills to local disk
-    # instead of filling executor memory.
+    # instead of filling executor memory. A checkpoint keeps the provider it was
+    # started with, so this applies to new checkpoints.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
