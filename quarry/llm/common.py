@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarry.session import fresh_path
 
 # Whitespace that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITESPACE = " \t\n\x0b\x0c\r"
 
+# A group with more rows than this is compared in blocks, by several tasks.
+BLOCK_ROWS = 2048
+
 
 def write_stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and return that table.
@@ -39,3 +44,77 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20)
             stop = max(start + 1, int(ends.searchsorted(base + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+
+
+def spread_blocks(rows: DataFrame, keys: list[str], salt: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Let all rows with equal ``keys`` meet each other in groups of bounded size.
+
+    A key with more than ``block_rows`` rows is cut into blocks by a hash of
+    ``salt``, and its rows are repeated so that every two blocks share a group.
+    Adds the row's ``block`` and its group's ``low`` and ``high`` block; rows
+    whose key is theirs alone are left out.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size")).where("size > 1")
+    blocks = F.ceil(F.col("size") / block_rows).cast("int")
+    placed = rows.join(sizes, keys).withColumn("blocks", blocks).withColumn(
+        "block", F.pmod(F.xxhash64(salt, F.lit("block")), F.col("blocks")).cast("int"))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop(
+        "size", "blocks", "other")
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Regroup rows sorted by integer ``keys`` so that no run of equal keys is cut.
+
+    Yields batches with the positions at which runs start, and the batch's length at the end.
+    """
+    held = None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        held = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+        cuts = _run_starts(held, keys)
+        if len(cuts) > 1:
+            yield held.slice(0, cuts[-1]), cuts
+            held = held.slice(cuts[-1])
+    if held is not None:
+        yield held, np.append(_run_starts(held, keys), held.num_rows)
+
+
+def _run_starts(rows: pa.RecordBatch, keys: list[str]) -> np.ndarray:
+    columns = [rows.column(key).to_numpy(zero_copy_only=False) for key in keys]
+    changed = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.append(0, np.flatnonzero(changed) + 1)
+
+
+def spanning_links(size: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """Links that connect all of ``size`` items that are near each other, directly or through others.
+
+    ``near(item, others)`` tells which of ``others`` are near ``item``. Every
+    item is reached at most once, so a dense group costs few comparisons.
+    """
+    left = np.arange(size)
+    while len(left):
+        queue, left = [left[0]], left[1:]
+        while queue and len(left):
+            at = queue.pop()
+            found = near(at, left)
+            if found.any():
+                yield at, left[found]
+                queue.extend(left[found])
+                left = left[~found]
+
+
+def keep_documents(docs: DataFrame, decided: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """Rows of ``docs`` whose id is ``kept`` in ``decided`` (``doc_id, kept``), which has a row for each of them.
+
+    Rows without an id stay. Rows that repeat both id and text stay once.
+    """
+    ids = decided.groupBy(F.col("doc_id").alias(doc_id)).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    ids = write_stage(ids.where("NOT kept OR n > 1"), "decided")
+    rest = docs.join(ids.where("NOT kept"), doc_id, "left_anti")
+    repeated = ids.where(f"kept AND `{doc_id}` IS NOT NULL")
+    if repeated.isEmpty():
+        return rest
+    once = rest.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id, "text"])
+    return rest.join(repeated, doc_id, "left_anti").unionByName(once)

@@ -18,20 +18,20 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import slices, write_stage
+from quarry.llm.common import slices, spanning_links, spread_blocks, whole_runs, write_stage
 from quarry.llm.components import connected_components
 from quarry.sources.tables import read_table
 
 SEED = 42
 BITS = 64
 
-# A bucket with more fingerprints than this is compared in blocks by several tasks.
-BLOCK_ROWS = 4096
-
 # Numbers of parts that are considered, and what writing one bucket row costs in comparisons.
 PART_COUNTS = (2, 3, 4)
 ROW_COST = 200
 
+# What rows must share to be compared: a masked part, its value, and the blocks of a large bucket.
+KEYS = ["mask", "value", "low", "high"]
+
 _HASHES_AT_ONCE = 1 << 18
 
 
@@ -181,66 +181,23 @@ def _buckets(prints: DataFrame, plan: list[tuple[list[int], int]]) -> DataFrame:
     return prints.select("fp", "doc", F.explode(F.array(*keys)).alias("key")).select("key.mask", "key.value", "fp", "doc")
 
 
-def spread_blocks(rows: DataFrame, keys: list[str], salt: str, block_rows: int) -> DataFrame:
-    """Add ``cell`` such that any two rows with equal ``keys`` meet in a cell of bounded size.
-
-    A key with more than ``block_rows`` rows is cut into blocks by a hash of
-    ``salt``; its rows are repeated so that every two blocks share a cell.
-    Rows whose key is theirs alone are left out.
-    """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / block_rows).cast("int")
-    placed = rows.join(sizes, keys).withColumn("blocks", blocks).withColumn(
-        "block", F.pmod(F.xxhash64(salt, F.lit("block")), F.col("blocks")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return placed.withColumn("other", other).withColumn("cell", F.struct(
-        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))).drop(
-        "size", "blocks", "block", "other")
-
-
-def _forest(prints: np.ndarray, distance: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Links that join all fingerprints within ``distance`` of each other, each reached once."""
-    left = np.arange(len(prints))
-    while len(left):
-        queue, left = [left[0]], left[1:]
-        while queue and len(left):
-            at = queue.pop()
-            near = np.bitwise_count(prints[left] ^ prints[at]) <= distance
-            if near.any():
-                yield at, left[near]
-                queue.extend(left[near])
-                left = left[~near]
-
-
 def _compare(distance: int):
     """Find links within runs of equal keys in sorted rows."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["mask", "value", "low", "high", "fp", "doc"]
-        held = np.empty((0, len(names)), np.int64)
-        for batch in batches:
-            rows = np.column_stack([batch.column(n).to_numpy(zero_copy_only=False) for n in names])
-            held = np.concatenate([held, rows])
-            cuts = np.flatnonzero((held[1:, :4] != held[:-1, :4]).any(axis=1)) + 1
-            if len(cuts):
-                yield from links(held[:cuts[-1]], cuts[:-1])
-                held = held[cuts[-1]:]
-        if len(held):
-            yield from links(held, np.empty(0, np.int64))
-
-    def links(rows: np.ndarray, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        starts, ends = np.append(0, cuts), np.append(cuts, len(rows))
-        sizes, prints, docs = ends - starts, rows[:, 4].astype(np.uint64), rows[:, 5]
-        a, b = [], []
-        pair = starts[sizes == 2]  # most runs: one comparison each, made together
-        near = np.bitwise_count(prints[pair] ^ prints[pair + 1]) <= distance
-        a.append(docs[pair[near]])
-        b.append(docs[pair[near] + 1])
-        for start, end in zip(starts[sizes > 2], ends[sizes > 2]):
-            for at, others in _forest(prints[start:end], distance):
-                a.append(np.full(len(others), docs[start + at]))
-                b.append(docs[start + others])
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
+        for rows, bounds in whole_runs(batches, KEYS):
+            prints = rows.column("fp").to_numpy().view(np.uint64)
+            docs, starts, sizes = rows.column("doc").to_numpy(), bounds[:-1], np.diff(bounds)
+            pairs = starts[sizes == 2]  # most runs: one comparison each, made together
+            pairs = pairs[np.bitwise_count(prints[pairs] ^ prints[pairs + 1]) <= distance]
+            a, b = [docs[pairs]], [docs[pairs + 1]]
+            for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
+                group = prints[start:start + size]
+                near = lambda at, others: np.bitwise_count(group[others] ^ group[at]) <= distance
+                for at, others in spanning_links(size, near):
+                    a.append(np.full(len(others), docs[start + at]))
+                    b.append(docs[start + others])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
 
     return compare
 
@@ -248,11 +205,8 @@ def _compare(distance: int):
 def link_fingerprints(prints: DataFrame, distance: int = 3) -> DataFrame:
     """Edges ``a, b`` that connect all distinct fingerprints (``fp``, ``doc``) at most ``distance`` bits apart."""
     buckets = _buckets(prints, _plan(prints, distance))
-    cells = spread_blocks(buckets, ["mask", "value"], "fp", BLOCK_ROWS).select(
-        "mask", "value", "cell.low", "cell.high", "fp", "doc")
-    keys = ["mask", "value", "low", "high"]
-    cells = cells.select(*[F.col(c).cast("long") for c in cells.columns])
-    return cells.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compare(distance), "a long, b long")
+    met = spread_blocks(buckets, ["mask", "value"], "fp").select(*KEYS, "fp", "doc")
+    return met.repartition(*KEYS).sortWithinPartitions(*KEYS).mapInArrow(_compare(distance), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3,
