@@ -4,7 +4,8 @@ All pieces that fit a text form a lattice. A forward Viterbi pass scores the
 best way to reach each position; a backward A* search then uses these scores
 as its exact estimate of what is left, so it completes segmentations in falling
 order of score. No piece spans the gap between two words, so words are searched
-apart, repeated words once, and the text's N best follow from theirs.
+apart: the forward pass runs over the distinct words of many texts at once, and
+the A* search over those words whose change costs a text least.
 """
 
 from __future__ import annotations
@@ -12,10 +13,8 @@ from __future__ import annotations
 import heapq
 import math
 import os
-import re
 from collections.abc import Iterator
 from itertools import product
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,24 +29,15 @@ MODEL_FILE = "piece_bpe_32k.model"
 N_BEST = 3
 
 SPACE = "▁"  # how piece models write a space
-_LITERAL_SPACE = "\udc81"  # stands for that character where a text holds it itself
 
 # Scores are whole numbers of 2**-20 nats, so that equal sums compare equal.
 _UNIT = 1 << 20
 _UNKNOWN_LOSS = 10
+_NEVER = -(1 << 60)
 
-# Recently segmented words kept per Python process, in each of two generations.
-CACHE_WORDS = 100_000
-_CACHED_CHARS = 64
-
-
-class Word(NamedTuple):
-    """Best segmentation of a word, and what each following one loses against it."""
-
-    ids: bytes
-    gap: float
-    score: int
-    others: tuple[tuple[int, bytes], ...]
+# Words up to this many bytes are searched together, so many at once; longer ones singly.
+_LONG = 48
+_WORDS_AT_ONCE = 20_000
 
 
 class PieceLattice:
@@ -61,53 +51,86 @@ class PieceLattice:
 
     def __init__(self, model: bytes, n: int = N_BEST):
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        ids = range(processor.get_piece_size())
-        normal = [i for i in ids if not (processor.is_control(i) or processor.is_unknown(i)
-                                         or processor.is_byte(i) or processor.is_unused(i))]
+        size = processor.get_piece_size()
+        normal = [i for i in range(size) if not (processor.is_control(i) or processor.is_unknown(i)
+                                                 or processor.is_byte(i) or processor.is_unused(i))]
         scores = {i: processor.get_score(i) for i in normal}
         if all(score == int(score) for score in scores.values()):
             total = math.log(sum(1 / (rank + 1) for rank in range(len(normal))))
             scores = {i: -math.log(rank + 1) - total for rank, i in enumerate(sorted(normal, key=lambda i: -scores[i]))}
         self.n = n
-        self.pieces = {processor.id_to_piece(i): (round(scores[i] * _UNIT), i) for i in normal}
-        self.bytes = [processor.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
-        if not all(map(processor.is_byte, self.bytes)):
-            raise ValueError("the model has no byte pieces, so texts could not be restored")
-        self.unknown = min(score for score, _ in self.pieces.values()) - _UNKNOWN_LOSS * _UNIT
+        # Pieces as the bytes they stand for; a space that a text itself writes as SPACE has no piece.
+        self.pieces = {processor.id_to_piece(i).replace(SPACE, " ").encode(): (round(scores[i] * _UNIT), i) for i in normal}
         self.longest = max(map(len, self.pieces))
-        self.surface = [b""] * len(ids)
+        self.bytes = np.array([processor.piece_to_id(f"<0x{value:02X}>") for value in range(256)], np.int32)
+        if not all(processor.is_byte(int(i)) for i in self.bytes):
+            raise ValueError("the model has no byte pieces, so texts could not be restored")
+        self.byte_score = min(score for score, _ in self.pieces.values()) - _UNKNOWN_LOSS * _UNIT
+        self.surface = [b""] * size
         for piece, (_, i) in self.pieces.items():
-            self.surface[i] = piece.replace(SPACE, " ").encode()
+            self.surface[i] = piece
         for value, i in enumerate(self.bytes):
             self.surface[i] = bytes([value])
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.pieces):
-            self.words = re.compile(r"(?s).+")
-        else:
-            lone = "".join(c for c in "\n\r\t" if not any(c in piece for piece in self.pieces))
-            self.words = re.compile(rf"[{lone}]| *[^ {lone}]+| +" if lone else r" *[^ ]+| +")
-        self._recent: dict[str, Word] = {}
-        self._older: dict[str, Word] = {}
-
-    def search(self, word: str) -> list[tuple[int, list[int]]]:
-        """The ``n`` best segmentations of a text as (score, ids), best first."""
-        chars = word.replace(SPACE, _LITERAL_SPACE).replace(" ", SPACE)
-        pieces, longest, size = self.pieces, self.longest, len(chars)
-        ahead, arcs = [0] * (size + 1), [[]]
+        # Texts are cut before a space that follows another character, and around bytes that stand in no longer piece.
+        self.cut_at_spaces = not any(b" " in piece.lstrip(b" ") for piece in self.pieces)
+        joined = set(b"".join(piece for piece in self.pieces if len(piece) > 1))
+        self.alone = np.array([value < 128 and value not in joined for value in range(256)])
+        self._build_trie()
+
+    def _build_trie(self) -> None:
+        """Store the pieces' prefix tree in arrays: the child of ``node`` by ``byte`` is at ``base[node] + byte``."""
+        children: list[dict[int, int]] = [{}]
+        ends: dict[int, tuple[int, int]] = {}
+        for piece, end in self.pieces.items():
+            node = 0
+            for byte in piece:
+                if byte not in children[node]:
+                    children[node][byte] = len(children)
+                    children.append({})
+                node = children[node][byte]
+            ends[node] = end
+        self.base = np.zeros(len(children), np.int32)
+        owner, child, free, beyond = {}, {}, 256, 0
+        for node in sorted(range(len(children)), key=lambda n: -len(children[n])):
+            own = children[node]
+            if len(own) > 1:  # placed one after the other, leaving gaps
+                start = beyond
+                while any(start + byte in owner for byte in own):
+                    start += 1
+                beyond = max(beyond, start - 64)
+            elif own:  # single children fill the gaps
+                while free in owner:
+                    free += 1
+                start = free - min(own)
+            else:
+                break
+            self.base[node] = start
+            for byte, to in own.items():
+                owner[start + byte], child[start + byte] = node, to
+        self.owner, self.child = (np.full(max(owner) + 257, -1, np.int32) for _ in range(2))
+        self.owner[list(owner)], self.child[list(child)] = list(owner.values()), list(child.values())
+        self.end_score = np.array([ends.get(node, (0, -1))[0] for node in range(len(children))], np.int64)
+        self.end_id = np.array([ends.get(node, (0, -1))[1] for node in range(len(children))], np.int32)
+
+    def search(self, word: bytes) -> list[tuple[int, list[int]]]:
+        """The ``n`` best segmentations of a word as (score, ids), best first."""
+        pieces, longest, size = self.pieces, self.longest, len(word)
+        spelled = bytearray(size)
+        for start, byte in enumerate(word):
+            width = _char_width(byte)
+            if width and word[start:start + width] not in pieces:
+                spelled[start:start + width] = b"\1" * width
+        ahead, arcs = [0] + [None] * size, [[]]
         for end in range(1, size + 1):
-            into, best = [], None
+            into = []
+            if spelled[end - 1]:
+                into.append((end - 1, self.byte_score, int(self.bytes[word[end - 1]])))
             for start in range(max(0, end - longest), end):
-                piece = pieces.get(chars[start:end])
+                piece = pieces.get(word[start:end])
                 if piece:
-                    score, ids = piece[0], (piece[1],)
-                elif start == end - 1:
-                    char = SPACE if chars[start] == _LITERAL_SPACE else chars[start]
-                    score, ids = self.unknown, tuple(self.bytes[b] for b in char.encode("utf-8", "surrogatepass"))
-                else:
-                    continue
-                into.append((start, score, ids))
-                if best is None or ahead[start] + score > best:
-                    best = ahead[start] + score
-            ahead[end] = best
+                    into.append((start, *piece))
+            into = [arc for arc in into if ahead[arc[0]] is not None]
+            ahead[end] = max((ahead[start] + score for start, score, _ in into), default=None)
             arcs.append(into)
         found, order, visits = [], 0, [0] * (size + 1)
         queue = [(-ahead[size], size, 0, 0, None)]
@@ -119,55 +142,141 @@ class PieceLattice:
             if at == 0:
                 ids = []
                 while path:
-                    ids.extend(path[0])
+                    ids.append(path[0])
                     path = path[1]
                 found.append((behind, ids))
                 continue
-            for start, score, ids in arcs[at]:
+            for start, score, piece in arcs[at]:
                 order += 1
-                heapq.heappush(queue, (-(behind + score + ahead[start]), start, order, behind + score, (ids, path)))
+                heapq.heappush(queue, (-(behind + score + ahead[start]), start, order, behind + score, (piece, path)))
         return found
 
-    def _word(self, word: str) -> Word:
-        known = self._older.get(word)
-        if known is None:
-            (score, ids), *others = self.search(word)
-            others = tuple((score - other, np.array(o, np.int32).tobytes()) for other, o in others)
-            known = Word(np.array(ids, np.int32).tobytes(), others[0][0] if others else math.inf, score, others)
-        if len(word) <= _CACHED_CHARS:
-            if len(self._recent) >= CACHE_WORDS:
-                self._older, self._recent = self._recent, {}
-            self._recent[word] = known
-        return known
-
-    def encode(self, text: str) -> list[tuple[float, bytes]]:
-        """The ``n`` best segmentations as (log-probability, ids packed as 32-bit integers), best first.
+    def _forward(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Forward pass over words of one length, given as columns of bytes.
+
+        Returns each word's best score, what its second best loses, and its
+        best pieces (flat, from last to first) with their numbers per word.
+        """
+        size, count = chars.shape
+        best, second = np.full((size + 1, count), _NEVER), np.full((size + 1, count), _NEVER)
+        width, piece = np.zeros((size + 1, count), np.int64), np.zeros((size + 1, count), np.int32)
+        spelled, best[0] = np.zeros((size + 4, count), bool), 0
+
+        def relax(rows, start, end, score, ids):
+            first, other = best[start, rows] + score, second[start, rows] + score
+            old, runner = best[end, rows], second[end, rows]
+            up = first > old
+            best[end, rows] = np.where(up, first, old)
+            second[end, rows] = np.where(up, np.maximum(old, other), np.maximum(runner, first))
+            width[end, rows[up]], piece[end, rows[up]] = end - start, ids[up]
+
+        for start in range(size):
+            rows = np.flatnonzero(best[start] > _NEVER // 2)
+            node, wide = np.zeros(len(rows), np.int32), _WIDTHS[chars[start, rows]]
+            all_rows, covered = rows, np.zeros(count, bool)
+            for end in range(start + 1, min(size, start + self.longest) + 1):
+                slot = self.base[node] + chars[end - 1, rows]
+                on = np.flatnonzero(self.owner[slot] == node)
+                if not len(on):
+                    break
+                rows, node, wide = rows[on], self.child[slot[on]], wide[on]
+                ids = self.end_id[node]
+                whole = np.flatnonzero(ids >= 0)
+                if len(whole):
+                    covered[rows[whole[wide[whole] == end - start]]] = True
+                    relax(rows[whole], start, end, self.end_score[node[whole]], ids[whole])
+            bare = all_rows[~covered[all_rows]]
+            for more in range(4):
+                spelled[start + more, bare[_WIDTHS[chars[start, bare]] > more]] = True
+            bare = np.flatnonzero(spelled[start])
+            if len(bare):
+                relax(bare, start, start + 1, self.byte_score, self.bytes[chars[start, bare]])
+        ids, owners, rows, at = [], [], np.arange(count), np.full(count, size)
+        while len(rows):
+            ids.append(piece[at, rows])
+            owners.append(rows)
+            at = at - width[at, rows]
+            rows, at = rows[at > 0], at[at > 0]
+        ids, owners = np.concatenate(ids), np.concatenate(owners)
+        return best[size], best[size] - second[size], ids[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=count)
+
+    def best(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Best segmentation of every word: scores, losses of the second best, flat ids, and their offsets."""
+        offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1]
+        data, sizes = np.frombuffer(words.buffers()[2], np.uint8), np.diff(offsets)
+        scores, gaps, counts = (np.zeros(len(words), np.int64) for _ in range(3))
+        rows_of, ids_of = [], []
+        for size in np.unique(sizes):
+            group = np.flatnonzero(sizes == size)
+            if size > _LONG:
+                for row in group:
+                    (score, ids), *others = self.search(words[row].as_py())
+                    scores[row], gaps[row], counts[row] = score, score - others[0][0] if others else -_NEVER, len(ids)
+                    ids_of.append(np.array(ids, np.int32))
+                    rows_of.append(np.full(len(ids), row))
+                continue
+            for rows in np.array_split(group, len(group) // _WORDS_AT_ONCE + 1):
+                chars = data[offsets[rows] + np.arange(size)[:, None]]
+                scores[rows], gaps[rows], ids, counts[rows] = self._forward(chars)
+                # Each word's pieces were found from last to first.
+                ends = np.cumsum(counts[rows])
+                owner = np.repeat(np.arange(len(rows)), counts[rows])
+                ids_of.append(ids[(ends - counts[rows] + ends - 1)[owner] - np.arange(len(ids))])
+                rows_of.append(rows[owner])
+        order = np.argsort(np.concatenate(rows_of), kind="stable")
+        return scores, gaps, np.concatenate(ids_of)[order], np.concatenate([[0], np.cumsum(counts)])
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Words of all texts, each text with a leading space, and the number of the first word of each text."""
+        led = pa.compute.binary_join_element_wise(pa.scalar(b" "), texts, pa.scalar(b""))
+        offsets = np.frombuffer(led.buffers()[1], np.int32)[led.offset:led.offset + len(led) + 1]
+        data = np.frombuffer(led.buffers()[2], np.uint8)[:offsets[-1]]
+        cut, space, alone = np.zeros(len(data) + 1, bool), data == 32, self.alone[data]
+        if self.cut_at_spaces:
+            cut[1:-1] = space[1:] & ~space[:-1]
+        cut[:-1] |= alone
+        cut[1:] |= alone
+        cut[offsets] = True
+        starts = np.flatnonzero(cut).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), led.buffers()[2]])
+        return words, np.searchsorted(starts, offsets)
+
+    def encode(self, texts: pa.Array) -> list[list[tuple[float, np.ndarray]]]:
+        """The ``n`` best segmentations of each text as (log-probability, ids), best first.
 
         An empty text has one segmentation, without pieces.
         """
-        if not text:
-            return [(0.0, b"")]
-        recent = self._recent
-        words = [recent.get(word) or self._word(word) for word in self.words.findall(" " + text)]
-        parts = [word.ids for word in words]
-        score = sum([word.score for word in words])
-        best = [(0, ())]
-        if self.n > 1:
-            # Only the words that lose least by a change can differ from their best in the text's n best.
-            gaps = [word.gap for word in words]
-            near = heapq.nsmallest(self.n - 1, range(len(words)), key=gaps.__getitem__)
-            choices = [[(0, None), *((loss, (at, ids)) for loss, ids in words[at].others)] for at in near]
-            changes = ((sum(loss for loss, _ in choice), [change for _, change in choice if change])
-                       for choice in product(*choices))
-            best = heapq.nsmallest(self.n, changes, key=lambda change: change[0])
-        found = []
-        for loss, changes in best:
-            changed = parts
-            if changes:
-                changed = parts.copy()
-                for at, ids in changes:
-                    changed[at] = ids
-            found.append(((score - loss) / _UNIT, b"".join(changed)))
+        texts = texts.cast(pa.binary())
+        words, first = self._cut(texts)
+        coded = words.dictionary_encode()
+        code, distinct = coded.indices.to_numpy(), coded.dictionary
+        scores, gaps, ids, offsets = self.best(distinct)
+        sizes = np.diff(offsets)[code]
+        ends = np.cumsum(sizes)
+        flat = ids[np.repeat(offsets[code] - ends + sizes, sizes) + np.arange(ends[-1])]
+        begins, totals, losses = ends - sizes, np.add.reduceat(scores[code], first[:-1]), gaps[code]
+        near = []  # per text, the words that lose least by a change: only they can differ in its n best
+        for _ in range(self.n - 1):
+            least = np.minimum.reduceat(losses, first[:-1])
+            hit = np.flatnonzero(losses == np.repeat(least, np.diff(first)))
+            hit = hit[np.unique(np.searchsorted(first, hit, side="right"), return_index=True)[1]]
+            near.append(np.where(least < -_NEVER // 2, hit, -1))
+            losses[hit] = -_NEVER
+        found, known = [], {}
+        for row, text in enumerate(pa.compute.binary_length(texts).to_numpy()):
+            if not text:
+                found.append([(0.0, np.empty(0, np.int32))])
+                continue
+            start, choices = begins[first[row]], []
+            whole = flat[start:ends[first[row + 1] - 1]]
+            for at in sorted(int(several[row]) for several in near if several[row] >= 0):
+                ways = known.get(code[at])
+                if ways is None:
+                    ways = known[code[at]] = self.search(distinct[code[at]].as_py())
+                choices.append([(ways[0][0] - score, begins[at] - start, ends[at] - start, way) for score, way in ways])
+            changes = heapq.nsmallest(self.n, product(*choices), key=lambda change: sum(loss for loss, *_ in change))
+            found.append([((totals[row] - sum(loss for loss, *_ in change)) / _UNIT, _replaced(whole, change))
+                          for change in changes])
         return found
 
     def decode(self, ids: np.ndarray) -> str:
@@ -176,6 +285,22 @@ class PieceLattice:
         return b"".join([surface[i] for i in ids.tolist()])[1:].decode("utf-8", "replace")
 
 
+def _char_width(byte: int) -> int:
+    """Bytes of the UTF-8 character that starts with ``byte``; 0 inside a character."""
+    return 1 if byte < 0x80 else 0 if byte < 0xC0 else 2 if byte < 0xE0 else 3 if byte < 0xF0 else 4
+
+
+_WIDTHS = np.array([_char_width(byte) for byte in range(256)])
+
+
+def _replaced(ids: np.ndarray, changes: tuple) -> np.ndarray:
+    parts, done = [], 0
+    for _, start, end, way in changes:
+        parts += [ids[done:start], way]
+        done = end
+    return np.concatenate([*parts, ids[done:]]).astype(np.int32)
+
+
 def load_model(path: str | None = None) -> bytes:
     """Contents of a model file, by default the 32,000-piece model in the folder ``TOKENIZER_DIR`` names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:
@@ -196,13 +321,13 @@ def encode_documents(docs: DataFrame, model: bytes, n: int = N_BEST, doc_id: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            found = [None if t is None else lattice.value.encode(t) for t in batch.column("text").to_pylist()]
-            every = [one for several in found if several for one in several]
-            ids = pa.ListArray.from_arrays(_offsets([len(packed) // 4 for _, packed in every]),
-                                           pa.array(np.frombuffer(b"".join([p for _, p in every]), np.int32)))
+            texts = batch.column("text")
+            found = lattice.value.encode(texts.fill_null(""))
+            every = [one for several in found for one in several]
+            ids = pa.ListArray.from_arrays(_offsets([len(one) for _, one in every]),
+                                           pa.array(np.concatenate([one for _, one in every])))
             items = pa.StructArray.from_arrays([pa.array([s for s, _ in every], pa.float64()), ids], ["score", "ids"])
-            lists = pa.ListArray.from_arrays(_offsets([len(several or ()) for several in found]), items,
-                                             mask=pa.array([several is None for several in found]))
+            lists = pa.ListArray.from_arrays(_offsets([len(several) for several in found]), items, mask=texts.is_null())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "segmentations"])
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
