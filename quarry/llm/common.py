@@ -115,6 +115,6 @@ def keep_documents(docs: DataFrame, decided: DataFrame, doc_id: str = "doc_id")
     rest = docs.join(ids.where("NOT kept"), doc_id, "left_anti")
     repeated = ids.where(f"kept AND `{doc_id}` IS NOT NULL")
     if repeated.isEmpty():
-        return rest
+        return rest.select(docs.columns)
     once = rest.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id, "text"])
-    return rest.join(repeated, doc_id, "left_anti").unionByName(once)
+    return rest.join(repeated, doc_id, "left_anti").unionByName(once).select(docs.columns)

@@ -20,10 +20,10 @@ from quarry.llm.common import BLOCK_ROWS, spanning_links, spread_blocks, whole_r
 from quarry.llm.components import connected_components
 from quarry.sources.tables import read_table
 
-TABLES = 4
+TABLES = 5
 GROUPS = 2  # groups of eight dimensions per table
-SCALE = 1.2  # size of a unit vector in the lattice, whose cells reach 0.7 to 1 around their points
-REACH = 1.8  # how far beyond its own position a vector looks for the neighbouring cell
+SCALE = 1.0  # size of a unit vector in the lattice, whose cells reach 0.7 to 1 around their points
+REACH = 1.5  # how far beyond its own position a vector looks for the neighbouring cell
 SEED = 8
 
 _PAIRS_AT_ONCE = 1 << 16

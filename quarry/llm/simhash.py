@@ -161,7 +161,7 @@ def _plan(prints: DataFrame, distance: int) -> list[tuple[list[int], int]]:
             same, n = pairs.get(k, (0.0, 0.0))
             cost, ways = {-1: 0.0}, 1.0
             for allowance in range(distance + 1):
-                cost[allowance] = ways * (max(same, n * n / 2 ** (len(bits) + 1)) * 2 ** allowance + ROW_COST * n)
+                cost[allowance] = ways * (max(same, n * n / 2 ** (len(bits) + 1)) * 2 ** allowance + ROW_COST * (n + 1))
                 ways *= (len(bits) - allowance) / (allowance + 1)
             costs.append(cost)
         total, allowances = allot(costs, distance)
