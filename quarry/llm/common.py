@@ -31,8 +31,12 @@ def write_stage(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that ``column`` holds about ``limit`` bytes in each; a longer value stands alone."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that ``column`` holds about ``limit`` bytes in each; a longer value stands alone.
+
+    At the end, memory that Arrow keeps for later goes back to the system, as
+    the process may wait long for its next task.
+    """
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -44,6 +48,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20)
             stop = max(start + 1, int(ends.searchsorted(base + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def spread_blocks(rows: DataFrame, keys: list[str], salt: str, block_rows: int = BLOCK_ROWS) -> DataFrame:

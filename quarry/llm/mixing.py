@@ -47,9 +47,12 @@ def _word_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     blank = (data == 32) | ((data >= 9) & (data <= 13))
     starts = ~blank
     starts[1:] &= blank[:-1]
-    firsts = offsets[:-1][np.diff(offsets) > 0]
+    full = np.diff(offsets) > 0
+    firsts, counts = offsets[:-1][full], np.zeros(len(full), np.int64)
     starts[firsts] = ~blank[firsts]
-    return np.diff(np.concatenate([[0], np.cumsum(starts)])[offsets])
+    if len(firsts):
+        counts[full] = np.add.reduceat(starts, firsts, dtype=np.int64)
+    return counts
 
 
 @dataclass(frozen=True)
@@ -127,7 +130,10 @@ class Mixture:
         @F.pandas_udf("tokens long, shares array<double>, rate double")
         def measured(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             for batch in texts:
-                tokens, shares = self.classifier.memberships(pa.array(batch, pa.string()))
+                rows = pa.RecordBatch.from_arrays([pa.array(batch, pa.string())], ["text"])
+                found = [(0, np.empty((0, len(self.classifier.domains))))]
+                found += [self.classifier.memberships(part.column("text")) for part in slices([rows], "text")]
+                tokens, shares = np.hstack([t for t, _ in found[1:]] or [[]]), np.vstack([s for _, s in found])
                 yield pd.DataFrame({"tokens": tokens, "shares": list(shares), "rate": self.rates(shares)})
 
         return measured(text)

@@ -97,14 +97,15 @@ class WindowNetwork:
         return sequence, places, counts
 
     def _forward(self, sequence: np.ndarray, places: np.ndarray):
-        """Hidden layer, log-probabilities of all classes and of all members of the right class."""
+        """Hidden layer, and the probabilities of all classes and of all members of the right class."""
         w, target = self.weights, sequence[places]
         hidden = np.tanh(sum(w["inputs"][k][sequence[places + offset]] for k, offset in enumerate(OFFSETS)))
         scores = hidden @ w["outputs"]
         classes, members = scores[:, :CLASSES] + w["classes"], scores[:, CLASSES:] + w["members"][target // MEMBERS]
         for part in (classes, members):
             part -= part.max(axis=1, keepdims=True)
-            part -= np.log(np.exp(part).sum(axis=1, keepdims=True))
+            np.exp(part, out=part)
+            part /= part.sum(axis=1, keepdims=True)
         return hidden, classes, members
 
     def score(self, sequence: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -114,7 +115,8 @@ class WindowNetwork:
             at = places[start:start + BATCH]
             _, classes, members = self._forward(sequence, at)
             target, row = sequence[at], np.arange(len(at))
-            found.append(classes[row, target // MEMBERS] + members[row, target % MEMBERS].astype(np.float64))
+            chance = classes[row, target // MEMBERS].astype(np.float64) * members[row, target % MEMBERS]
+            found.append(np.log(np.maximum(chance, 1e-60)))
         return np.concatenate(found)
 
     def train(self, sequence: np.ndarray, places: np.ndarray, memory: dict[str, np.ndarray]) -> None:
@@ -125,7 +127,7 @@ class WindowNetwork:
             hidden, classes, members = self._forward(sequence, at)
             target, row = sequence[at], np.arange(len(at))
             kind = target // MEMBERS
-            error = np.exp(np.concatenate([classes, members], axis=1))
+            error = np.concatenate([classes, members], axis=1)
             error[row, kind] -= 1
             error[row, CLASSES + target % MEMBERS] -= 1
             inner = (error @ w["outputs"].T) * (1 - hidden ** 2)
@@ -197,8 +199,9 @@ def score_documents(docs: DataFrame, network: WindowNetwork, doc_id: str = "doc_
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sequence, places, counts = sent.value.codes(batch.column("text"))
-            sums = np.diff(np.concatenate([[0], np.cumsum(sent.value.score(sequence, places))])[
-                np.concatenate([[0], np.cumsum(counts)])])
+            sums, some = np.zeros(len(counts)), counts > 0
+            if some.any():
+                sums[some] = np.add.reduceat(sent.value.score(sequence, places), (np.cumsum(counts) - counts)[some])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts), pa.array(sums)],
                                              ["doc_id", "words", "log_likelihood"])
 

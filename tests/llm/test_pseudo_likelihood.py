@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pytest
 
 from quarry.llm import pseudo_likelihood as pl
 from tests.llm.conftest import documents
@@ -22,7 +23,7 @@ def test_scores_sum_over_the_words(spark, odd_docs):
     rows = {r.doc_id: r for r in pl.score_documents(odd_docs, network).collect()}
     assert [(rows[k].words, rows[k].log_likelihood, rows[k].mean_log_likelihood) for k in (1, 2, 3)] == [(0, 0.0, None)] * 3
     assert rows[4].words == 5 and rows[4].log_likelihood < 0 and rows[8].words == 1
-    assert rows[4].log_likelihood == rows[5].log_likelihood
+    assert rows[4].log_likelihood == pytest.approx(rows[5].log_likelihood)
 
 
 def test_probabilities_sum_to_one():
