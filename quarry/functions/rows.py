@@ -35,8 +35,3 @@ def amortized_emi(amount: str = "LoanAmount", term: str = "Loan_Amount_Term",
     p, n = F.col(amount).cast("double"), F.col(term).cast("double")
     growth = F.pow(F.lit(1.0 + r), n)
     return F.when(n != 0, p * F.lit(r) * growth / (growth - 1))
-
-
-def flag(predicate: Column, null_value: int = 0) -> Column:
-    """1 where ``predicate`` holds, 0 where it fails, ``null_value`` where it is unknown."""
-    return F.when(predicate, 1).when(~predicate, 0).otherwise(null_value).cast("int")

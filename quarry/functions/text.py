@@ -40,7 +40,7 @@ def text_before(value: Column, sep: str = ",") -> Column:
 def whole_number(value: Column) -> Column:
     """Text to long when it is an optionally signed run of digits (spaces trimmed), else null."""
     trimmed = F.trim(value)
-    return F.when(trimmed.rlike("^[+-]?[0-9]+$"), trimmed.try_cast("bigint"))
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+\z"), trimmed.try_cast("bigint"))
 
 
 def lenient_whole_number(value: Column) -> Column:
@@ -51,7 +51,7 @@ def lenient_whole_number(value: Column) -> Column:
     such as grouped forms, words or empty text, gives null.
     """
     trimmed = F.trim(value)
-    whole = F.regexp_extract(trimmed, "^([0-9]+)(\\.[0-9]+)?$", 1)
+    whole = F.regexp_extract(trimmed, r"^([0-9]+)(\.[0-9]+)?\z", 1)
     return F.when(whole != "", whole.try_cast("bigint"))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,3 +43,14 @@ def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
         for pdf in it:
             yield fn(pdf)
     return df.mapInPandas(batches, schema)
+
+
+def flag_rows(df: DataFrame, fn: Callable[[dict], list[str]], key: str, out: str) -> DataFrame:
+    """``key`` and the texts that a caller's row function returns, for rows where it returns any."""
+    def batches(it):
+        for batch in it:
+            found = [(row[key], names) for row in batch.to_pylist() if (names := fn(row))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k for k, _ in found], batch.schema.field(key).type),
+                 pa.array([names for _, names in found], pa.list_(pa.string()))], names=[key, out])
+    return df.mapInArrow(batches, T.StructType([df.schema[key], T.StructField(out, T.ArrayType(T.StringType()))]))

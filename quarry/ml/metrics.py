@@ -91,8 +91,12 @@ def area_under_roc(pred: DataFrame, label: str = "label", score: str = "score",
     running sums within each range as a partitioned window, and each range's
     offset from a table with one row per range.
     """
-    per_score = pred.groupBy(score).agg(_n(F.col(label) == 1).alias("pos"),
-                                        _n(F.col(label) == 0).alias("neg"))
+    return auc_of_counts(pred.groupBy(score).agg(_n(F.col(label) == 1).alias("pos"),
+                                                 _n(F.col(label) == 0).alias("neg")), score, buckets)
+
+
+def auc_of_counts(per_score: DataFrame, score: str = "score", buckets: int = 1000) -> DataFrame:
+    """Area under the ROC curve from the numbers of positives (``pos``) and negatives (``neg``) per score."""
     shares = [i / buckets for i in range(1, buckets)]
     bounds = per_score.agg(F.percentile_approx(F.col(score).cast("double"), shares, 10 * buckets)).first()[0]
     edges = sorted(set(bounds or []))
@@ -108,7 +112,7 @@ def area_under_roc(pred: DataFrame, label: str = "label", score: str = "score",
     scored = ranged.join(F.broadcast(offsets), "_range")
     below = F.col("_offset") + F.col("_below_in_range")
     wins = F.sum(F.col("pos") * (below + F.col("neg") * 0.5))
-    return scored.agg(F.try_divide(wins, F.sum("pos") * F.sum("neg")).cast("double").alias("auc"))
+    return scored.agg(F.try_divide(wins, F.sum("pos").cast("double") * F.sum("neg")).cast("double").alias("auc"))
 
 
 def silhouette(pred: DataFrame, features: str = "features", prediction: str = "prediction") -> float:
@@ -125,14 +129,9 @@ def silhouette(pred: DataFrame, features: str = "features", prediction: str = "p
 
 
 def cluster_sse(points: DataFrame, features: list[str], cluster: str) -> DataFrame:
-    """``cluster, points, sse``: squared distances from each point to its cluster mean.
+    """``cluster, points, sse``: squared distances from each point to its cluster mean, in one aggregate.
 
-    Means are computed per cluster and joined back on the cluster key, a
-    one-row-per-cluster table that adaptive execution broadcasts.
+    They are the number of points times the sum of the features' variances.
     """
-    means = points.groupBy(cluster).agg(count_rows("points"),
-                                        *[F.avg(c).alias(f"_mean_{c}") for c in features])
-    dist = sum((F.col(c) - F.col(f"_mean_{c}")) ** 2 for c in features)
-    return (points.join(means, cluster)
-            .groupBy(cluster, "points").agg(F.sum(dist).alias("sse"))
-            .select(cluster, "points", "sse"))
+    spread = sum(F.var_pop(c) for c in features)
+    return points.groupBy(cluster).agg(count_rows("points"), (F.count(F.lit(1)) * spread).alias("sse"))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.ml import metrics
-from quarry.ml.features import feature_pipeline, persist_for_fitting, persisted, split_frames
-from quarry.ml.models import grid, tune
+from quarry.ml.features import feature_names, feature_pipeline, persist_for_fitting, persisted, split_frames
+from quarry.ml.models import coefficients, grid, tune
 
 
 def fit_report(spark: SparkSession, model, features_model, train: DataFrame, test: DataFrame,
@@ -28,11 +28,17 @@ def fit_report(spark: SparkSession, model, features_model, train: DataFrame, tes
                                         "train_rmse double, test_rmse double")
 
 
+def weights_report(spark: SparkSession, model, features_model, *_) -> DataFrame:
+    """``term, weight`` of a fitted linear model, with a term such as ``zipcode=41001`` for every category."""
+    return coefficients(spark, model, feature_names(features_model))
+
+
 def tune_linear(spark: SparkSession, rows: DataFrame, key: list[str], label: str, weights,
                 features: dict, reg: list[float], mix: list[float], validation_ratio: float,
-                seed: int = 42, prepare=None) -> DataFrame:
-    """Split by key, fit features on training rows, tune a penalised linear model, report metrics.
+                seed: int = 42, prepare=None, report=fit_report) -> DataFrame:
+    """Split by key, fit features on training rows, tune a penalised linear model, report on it.
 
+    ``report`` makes the result from the fitted model, by default its metrics.
     ``prepare(train)`` may return a function applied to both sides before the
     features (for fills learnt on training rows only). List ``reg`` and
     ``mix`` strongest penalty first: ties go to the first setting.
@@ -50,6 +56,6 @@ def tune_linear(spark: SparkSession, rows: DataFrame, key: list[str], label: str
             best, chosen = tune(lr, grid(lr, regParam=reg, elasticNetParam=mix),
                                 RegressionEvaluator(metricName="r2"), train_x,
                                 train_ratio=1 - validation_ratio, seed=seed, keys=key)
-            return fit_report(spark, best, features_model, train, test, label, chosen)
+            return report(spark, best, features_model, train, test, label, chosen)
         finally:
             train_x.unpersist()

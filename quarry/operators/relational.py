@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,14 +16,13 @@ def popularity(views: DataFrame, items: DataFrame, user: str, item: str, group:
 
     A user who saw two items of a group counts twice; one who saw an item ten
     times counts once. Views of unknown items and items without a group drop
-    out in the inner join. Pairs are de-duplicated before the join, with a
-    map-side partial aggregate, so repeat views never cross the network twice;
-    the catalogue side is left to adaptive execution, which broadcasts it when
-    its measured size allows.
+    out in the inner join. Pairs are counted per item, with partial aggregates
+    in every task, so the join sees one row per item however skewed the views are.
     """
     pairs = views.where(F.col(item).isNotNull()).select(user, item).distinct()
+    counts = pairs.groupBy(item).agg(count_rows("_pairs"))
     catalogue = items.where(F.col(group).isNotNull()).select(item, group)
-    return pairs.join(catalogue, item).groupBy(group).agg(count_rows(out))
+    return counts.join(catalogue, item).groupBy(group).agg(F.sum("_pairs").alias(out))
 
 
 def count_by(df: DataFrame, keys: list[str], name: str = "count") -> DataFrame:
@@ -43,21 +42,17 @@ def pivot_count(df: DataFrame, row: str | Column, col: str, values: list) -> Dat
 def grid_count(df: DataFrame, row: str, col: str, name: str = "count") -> DataFrame:
     """Counts for every pair of the distinct non-null values of ``row`` and ``col``, zeros included.
 
-    The grid is built by pivoting the grouped counts on ``col`` and melting
-    them back, not by a cross join; the number of distinct ``col`` values is
-    bounded by ``spark.sql.pivotMaxValues``.
+    The distinct values of ``col`` are attached to each value of ``row`` as one
+    array and unfolded, so their number is not limited and none passes through
+    the driver.
     """
-    col_type = df.schema[col].dataType
     counts = (df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-              .groupBy(row, col).agg(count_rows(name)))
-    wide = counts.groupBy(row).pivot(col).agg(F.first(name))
-    cells = [c for c in wide.columns if c != row]
-    if not cells:
-        return counts.select(row, col, name)
-    quoted = [F.col("`" + c.replace("`", "``") + "`") for c in cells]
-    return (wide.unpivot(row, quoted, col, name)
-            .select(row, F.col(col).cast(col_type).alias(col),
-                    F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)))
+              .groupBy(row, col).agg(count_rows("_count")))
+    values = df.agg(F.collect_set(col)).scalar()
+    rows = df.where(F.col(row).isNotNull()).select(row).distinct()
+    grid = rows.select(row, F.explode(values).alias(col))
+    return grid.join(counts, [row, col], "left").select(
+        row, col, F.coalesce("_count", F.lit(0)).cast("long").alias(name))
 
 
 def distinct_sorted(df: DataFrame, col: str, descending: bool = True) -> DataFrame:
@@ -65,6 +60,16 @@ def distinct_sorted(df: DataFrame, col: str, descending: bool = True) -> DataFra
     return df.select(col).distinct().orderBy(order)
 
 
+def value_ranks(df: DataFrame, value: str, name: str, order: Column) -> DataFrame:
+    """``value`` and its rank from 1 in ``order``, ties sharing one; nulls have none.
+
+    Rows are counted per distinct value first, and only those counts are put in one order.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(count_rows("_n"))
+    before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select(value, (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).alias(name))
+
+
 def top_rows(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
     """The first ``n`` rows in ``order``; planned as a per-partition top-k, not a full sort."""
     return df.orderBy(*order).limit(n)

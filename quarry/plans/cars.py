@@ -6,12 +6,18 @@ columns have nulls, and about 1% of rows repeat another row exactly.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.rows import row_to_text
 from quarry.functions.text import lenient_int, lenient_whole_number
-from quarry.functions.udfs import register_sql_function
+from quarry.functions.udfs import flag_rows, register_sql_function
 from quarry.operators.clean import apply_fills, fit_fills
 from quarry.operators.profile import null_counts
 from quarry.operators.relational import count_by, distinct_sorted, pivot_count, top_rows
@@ -257,3 +263,59 @@ def car_price_tuned(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
                        dict(one_hot=CATEGORICAL, numeric=NUMERIC, handle_invalid="keep"),
                        reg=[1.0, 0.5, 0.0], mix=[1.0, 0.5, 0.0], validation_ratio=0.1, seed=seed,
                        prepare=prepare)
+
+
+PLACEHOLDER_PRICE = 99_999_999
+
+CAR_MARKET_PRICE_SQL = f"""
+WITH p AS (SELECT DISTINCT listing_id, brand, model, yearOfRegistration AS y, {PARSED_PRICE_SQL} AS price FROM car_listings),
+k AS (SELECT * FROM p WHERE price NOT IN (0, {PLACEHOLDER_PRICE})),
+g AS (SELECT brand, model, y, count(*) AS similar, quantile_disc(price, 0.5) AS median_price FROM k GROUP BY ALL)
+SELECT k.listing_id, k.price, g.similar, g.median_price, k.price / g.median_price AS ratio
+FROM k JOIN g ON k.brand = g.brand AND k.model IS NOT DISTINCT FROM g.model AND k.y = g.y
+"""
+
+
+def car_market_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's price against the median price of the same brand, model and year."""
+    listings = _listings(spark, data_dir).select("listing_id", "brand", "model", "yearOfRegistration", "price")
+    priced = with_parsed_price(listings).where(~F.col("price").isin(0, PLACEHOLDER_PRICE)).distinct()
+    similar = ["brand", "model", "yearOfRegistration"]
+    groups = priced.groupBy(*[F.col(c).alias(f"_{c}") for c in similar]).agg(F.count(F.lit(1)).alias("similar"), F.expr(
+        "percentile_disc(0.5) WITHIN GROUP (ORDER BY price)").cast("long").alias("median_price"))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in similar))
+    return priced.join(groups, same).select(
+        "listing_id", "price", "similar", "median_price", (F.col("price") / F.col("median_price")).alias("ratio"))
+
+
+LISTING_SCREEN_SQL = f"""
+WITH p AS (
+  SELECT listing_id, list_filter([
+    CASE WHEN coalesce({PARSED_PRICE_SQL}, 0) IN (0, {PLACEHOLDER_PRICE}) THEN 'price' END,
+    CASE WHEN yearOfRegistration NOT BETWEEN 1900 AND year(timezone('UTC', dateCreated)) THEN 'year' END,
+    CASE WHEN powerPS = 0 THEN 'power' END], lambda x: x IS NOT NULL) AS problems
+  FROM car_listings)
+SELECT * FROM p WHERE len(problems) > 0
+"""
+
+
+def listing_problems(listing: dict) -> list[str]:
+    """Names of what looks wrong in a listing: its price, its registration year, its power."""
+    price = re.fullmatch(r"([0-9]+)(\.[0-9]+)?", (listing["price"] or "").strip(" "))
+    found = []
+    if not price or int(price[1]) in (0, PLACEHOLDER_PRICE) or int(price[1]) >= 2**63:
+        found.append("price")
+    if not 1900 <= listing["yearOfRegistration"] <= listing["dateCreated"].astimezone(dt.timezone.utc).year:
+        found.append("year")
+    if listing["powerPS"] == 0:
+        found.append("power")
+    return found
+
+
+def listing_screen(spark: SparkSession, data_dir: str,
+                   problems: Callable[[dict], list[str]] = listing_problems) -> DataFrame:
+    """Listings to which a row function objects, with the problems that it names.
+
+    ``problems`` gets a whole listing as a dictionary.
+    """
+    return flag_rows(_listings(spark, data_dir), problems, "listing_id", "problems")

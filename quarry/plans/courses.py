@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import count_rows, intersect_rows, popularity
@@ -87,12 +87,16 @@ GROUP BY chapter_id
 
 
 def unknown_chapter_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views and distinct users per chapter id that the catalogue does not hold."""
+    """Views and distinct users per chapter id that the catalogue does not hold.
+
+    Views are counted per chapter and user first, so a popular chapter is
+    spread over many tasks and reaches the join as one row.
+    """
     catalogue = _chapters(spark, data_dir).select("chapter_id")
-    return (_views(spark, data_dir).where(F.col("chapter_id").isNotNull())
-            .join(catalogue, "chapter_id", "left_anti")
-            .groupBy("chapter_id")
-            .agg(count_rows("views"), F.count_distinct("user_id").alias("users")))
+    by_user = (_views(spark, data_dir).where(F.col("chapter_id").isNotNull())
+               .groupBy("chapter_id", "user_id").agg(count_rows("views")))
+    counts = by_user.groupBy("chapter_id").agg(F.sum("views").alias("views"), F.count("user_id").alias("users"))
+    return counts.join(catalogue, "chapter_id", "left_anti")
 
 
 RETURNING_VIEWERS_SQL = """
@@ -178,14 +182,14 @@ def daily_course_views(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(count_rows("views"), F.count_distinct("user_id").alias("viewers")))
 
 
-def approx_course_reach(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct viewers per course from mergeable HyperLogLog++ sketches.
+def approx_course_reach(spark: SparkSession, data_dir: str, log_size: int = 14) -> DataFrame:
+    """Estimated distinct viewers per course from mergeable HyperLogLog sketches of ``2**log_size`` cells.
 
-    With ``rsd=0.01`` the standard error is 1%, so estimates stay well inside a
-    5% band; small counts are exact.
+    With 14 the standard error is below 1%, for courses with few viewers far
+    less, so estimates stay inside a 5% band.
     """
-    return (_course_views(spark, data_dir).groupBy("course_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("viewers_estimate")))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size))
+    return _course_views(spark, data_dir).groupBy("course_id").agg(sketch.cast("double").alias("viewers_estimate"))
 
 
 COURSE_CUMULATIVE_MINUTES_SQL = """
@@ -289,6 +293,67 @@ def stream_course_popularity(spark: SparkSession, data_dir: str, output: str | N
     checkpoint = checkpoint or fresh_path(spark, "stream_course_popularity-checkpoint")
     views = stream_table(spark, data_dir, "chapter_views", max_files_per_trigger=max_files_per_trigger)
     counts = streaming_popularity(views, _chapters(spark, data_dir))
-    run_until_caught_up(start_update_log(counts, output, checkpoint, trigger), trigger, max_files_per_trigger)
+    run_until_caught_up(start_update_log(counts, output, checkpoint, trigger), trigger)
     schema = T.StructType([*counts.schema.fields, T.StructField("batch_id", T.LongType())])
     return latest_by_key(spark, output, ["course_id"], schema).select("course_id", "views")
+
+
+_VIEWED_SQL = """
+SELECT DISTINCT v.user_id, c.course_id, c.chapter_id
+FROM chapter_views v JOIN chapters c ON v.chapter_id = c.chapter_id WHERE c.course_id IS NOT NULL
+"""
+
+COURSE_ALSO_VIEWED_SQL = f"""
+WITH u AS (SELECT DISTINCT user_id, course_id FROM ({_VIEWED_SQL})),
+s AS (SELECT a.course_id, b.course_id AS other_course_id, count(*) AS shared_viewers
+      FROM u a JOIN u b ON a.user_id = b.user_id AND a.course_id <> b.course_id GROUP BY 1, 2),
+r AS (SELECT course_id, CAST(row_number() OVER (PARTITION BY course_id ORDER BY shared_viewers DESC, other_course_id) AS INTEGER) AS rank,
+             other_course_id, shared_viewers FROM s)
+SELECT * FROM r WHERE rank <= 5
+"""
+
+
+def course_also_viewed(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every course, the ``k`` other courses that most of its viewers also viewed.
+
+    Each pair of courses of a user is made once and counted in the tasks; the
+    written (user, course) table lets adaptive execution split very active users.
+    """
+    viewed = _course_views(spark, data_dir).select("user_id", "course_id").distinct()
+    viewed = spark.read.parquet(write_table(viewed.where("user_id IS NOT NULL"), fresh_path(spark, "course_viewers")))
+    other = viewed.withColumnRenamed("course_id", "other_course_id")
+    pairs = (viewed.join(other, "user_id").where("course_id < other_course_id")
+             .groupBy("course_id", "other_course_id").agg(count_rows("shared_viewers")))
+    both = F.explode(F.array(F.struct("course_id", "other_course_id"), F.struct(
+        F.col("other_course_id").alias("course_id"), F.col("course_id").alias("other_course_id"))))
+    ranked = Window.partitionBy("course_id").orderBy(F.desc("shared_viewers"), "other_course_id")
+    return (pairs.select(both.alias("pair"), "shared_viewers").select("pair.*", "shared_viewers")
+            .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+            .select("course_id", "rank", "other_course_id", "shared_viewers"))
+
+
+COURSE_COMPLETION_SQL = f"""
+WITH t AS (SELECT course_id, count(*) AS chapters_total FROM chapters WHERE course_id IS NOT NULL GROUP BY 1),
+u AS (SELECT course_id, user_id, count(*) AS seen FROM ({_VIEWED_SQL}) GROUP BY 1, 2)
+SELECT t.course_id, t.chapters_total, count(u.user_id) AS viewers,
+       count(*) FILTER (WHERE u.seen = t.chapters_total) AS finishers, avg(u.seen / t.chapters_total) AS mean_share
+FROM t LEFT JOIN u ON u.course_id = t.course_id GROUP BY 1, 2
+"""
+
+
+def course_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers of every course, those who viewed all its chapters, and the mean share of chapters viewed.
+
+    Viewers are counted by the number of chapters they saw, so the join with
+    the catalogue sees at most one row per course and chapter.
+    """
+    totals = (_chapters(spark, data_dir).where(F.col("course_id").isNotNull())
+              .groupBy("course_id").agg(count_rows("chapters_total")))
+    seen = (_course_views(spark, data_dir).where("user_id IS NOT NULL").select("course_id", "user_id", "chapter_id").distinct()
+            .groupBy("course_id", "user_id").agg(count_rows("seen"))
+            .groupBy("course_id", "seen").agg(count_rows("users")))
+    users = F.sum("users")
+    return (totals.join(seen, "course_id", "left").groupBy("course_id", "chapters_total").agg(
+        F.coalesce(users, F.lit(0)).alias("viewers"),
+        F.coalesce(F.sum(F.when(F.col("seen") == F.col("chapters_total"), F.col("users"))), F.lit(0)).alias("finishers"),
+        (F.sum(F.col("users") * F.col("seen")) / (users * F.first("chapters_total"))).alias("mean_share")))

@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.ml.models import coefficients
-from quarry.ml.regression import tune_linear
+from quarry.ml.regression import fit_report, tune_linear, weights_report
 from quarry.operators.profile import correlation_matrix
 from quarry.sources.tables import read_table
 from quarry.sources.views import global_view
@@ -57,23 +57,31 @@ def house_price_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficients(spark, model, BASIC_FEATURES)
 
 
-def house_price_tuned(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def house_price_tuned(spark: SparkSession, data_dir: str, seed: int = SEED, report=fit_report) -> DataFrame:
     """Penalised linear price model: 80/20 keyed split, encoders fitted on training rows,
     nine settings scored by R2 on 20% of the training rows, the best refitted."""
     return tune_linear(
         spark, _homes(spark, data_dir), SALE_KEY, "price", (0.8, 0.2),
         dict(one_hot=TUNED_CATEGORICAL, numeric=TUNED_NUMERIC, handle_invalid="keep"),
-        reg=[0.5, 0.1, 0.01], mix=[1.0, 0.5, 0.0], validation_ratio=0.2, seed=seed)
+        reg=[0.5, 0.1, 0.01], mix=[1.0, 0.5, 0.0], validation_ratio=0.2, seed=seed, report=report)
+
+
+def house_price_weights(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Weights of the tuned price model: the intercept, the numeric columns and every category seen in training."""
+    return house_price_tuned(spark, data_dir, seed, report=weights_report)
 
 
 def random_column(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Every sale with a uniform random ``r`` in [0, 1) drawn in SQL with a seed.
+    """Every sale with a uniform random ``r`` in [0, 1), drawn by a function that SQL can call.
 
-    The generator runs in generated JVM code, seeded per partition, so the
-    same seed and files give the same values.
+    The number is a hash of the seed and of the row's place in its file, so it
+    does not depend on how files are split into tasks.
     """
-    _homes(spark, data_dir).createOrReplaceTempView("home_sales")
-    return spark.sql(f"SELECT id, date, rand({int(seed)}) AS r FROM home_sales")
+    spark.sql("""
+        CREATE OR REPLACE TEMPORARY FUNCTION row_random(seed BIGINT, file STRING, place BIGINT) RETURNS DOUBLE
+        RETURN pmod(xxhash64(seed, file, place), 9007199254740992) / 9007199254740992D""")
+    _homes(spark, data_dir).select("id", "date", "_metadata.file_name", "_metadata.row_index").createOrReplaceTempView("home_sales")
+    return spark.sql(f"SELECT id, date, row_random({int(seed)}, file_name, row_index) AS r FROM home_sales")
 
 
 SHARED_VIEW_QUERY_SQL = "SELECT zipcode, count(*) AS count FROM homes GROUP BY zipcode"

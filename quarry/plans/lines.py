@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import whole_number
-from quarry.operators.relational import count_by
+from quarry.functions.text import split_tokens, whole_number
+from quarry.operators.relational import count_by, value_ranks
 from quarry.operators.text import field_tally, long_tokens, word_count as count_words
 from quarry.session import fresh_path
 from quarry.sources.schemas import PEOPLE
-from quarry.sources.tables import read_table, write_table, write_with_quarantine
+from quarry.sources.tables import is_directory, read_table, write_table, write_with_quarantine
 from quarry.sources.text import extract_fields, pair_line, pair_list_line, sink_text, split_fields
 
 
@@ -25,6 +25,8 @@ def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def _counted_with_text(spark: SparkSession, counts: DataFrame, line, label: str,
                        output: str | None) -> DataFrame:
     """Write the counts once as a table, then as text lines from that table; return the table."""
+    if output and is_directory(spark, output):
+        raise FileExistsError(f"output folder {output} exists")
     table = spark.read.parquet(write_table(counts, fresh_path(spark, label)))
     sink_text(table, output or fresh_path(spark, f"{label}-text"), line(table))
     return table
@@ -149,7 +151,7 @@ def station_valid_readings(spark: SparkSession, data_dir: str, missing: int = -9
 
 def _purchase_check(value: str = "value"):
     fields = F.split(F.trim(F.col(value)), " +")
-    ok = (F.size(fields) == 4) & F.get(fields, 2).rlike("^[0-9]+$") & \
+    ok = (F.size(fields) == 4) & F.get(fields, 2).rlike(r"^[0-9]+\z") & \
         F.get(fields, 2).try_cast("bigint").isNotNull()
     return fields, ok
 
@@ -196,7 +198,10 @@ def _people_columns(value: str = "value"):
     (a quoted age, a numeric name) reads as null instead of being coerced.
     """
     parsed = F.try_parse_json(F.col(value))
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    # As the only element of a list, an object with text after it does not parse or is not alone.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT") & alone, F.lit(False))
     record = F.from_json(F.col(value), PEOPLE)
 
     def member_type(name: str):
@@ -261,3 +266,49 @@ def people_over_21(spark: SparkSession, data_dir: str) -> DataFrame:
     return (_people(spark, data_dir).where(F.col("age") > 21)
             .select("line_id", "name", (F.col("age") + 1).alias("next_age")))
 
+
+_TENTHS_SQL = ("CASE WHEN regexp_full_match({0}, '-?[0-9]+') AND TRY_CAST({0} AS BIGINT) <> -9999 "
+               "THEN TRY_CAST({0} AS BIGINT) / 10 END")
+
+HOT_COLD_PLACES_SQL = f"""
+WITH q AS (SELECT list_transform(string_split(value, '"'), lambda s, i: CASE WHEN i % 2 = 1 THEN replace(s, ',', chr(1)) ELSE s END)
+           AS parts FROM station_lines),
+f AS (SELECT list_transform(string_split(array_to_string(parts, ''), chr(1)), lambda s: trim(s)) AS f FROM q),
+s AS (SELECT f[23] AS station_number, min(f[1]) AS station_name, max({_TENTHS_SQL.format('f[6]')}) AS highest,
+             min({_TENTHS_SQL.format('f[7]')}) AS lowest
+      FROM f WHERE len(f) > 22 AND regexp_full_match(f[23], '[0-9]+') GROUP BY 1)
+SELECT *, CASE WHEN highest IS NOT NULL THEN rank() OVER (ORDER BY highest DESC NULLS LAST) END AS hot_rank,
+       CASE WHEN lowest IS NOT NULL THEN rank() OVER (ORDER BY lowest NULLS LAST) END AS cold_rank
+FROM s
+"""
+
+
+def quoted_fields(value):
+    """Fields of a comma-separated line: quoted commas stay, quotes and outer spaces go."""
+    parts = F.transform(F.split(value, '"', -1), lambda part, i: F.when(
+        i % 2 == 0, F.translate(part, ",", "\x01")).otherwise(part))
+    return F.transform(F.split(F.array_join(parts, ""), "\x01", -1), F.trim)
+
+
+def hot_cold_places(spark: SparkSession, data_dir: str, missing: int = -9999) -> DataFrame:
+    """Highest and lowest temperature of every weather station, and its rank among all stations by either."""
+    fields = _lines(spark, data_dir, "station_lines").select(quoted_fields(F.col("value")).alias("f"))
+
+    def degrees(position: int):
+        text = F.get("f", position)
+        tenths = F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
+        return F.when(tenths != missing, tenths) / 10
+
+    places = (fields.where(F.get("f", 22).rlike(r"^[0-9]+\z")).groupBy(F.get("f", 22).alias("station_number"))
+              .agg(F.min(F.get("f", 0)).alias("station_name"), F.max(degrees(5)).alias("highest"),
+                   F.min(degrees(6)).alias("lowest")))
+    places = spark.read.parquet(write_table(places, fresh_path(spark, "places")))
+    for value, rank, order in (("highest", "hot_rank", F.desc), ("lowest", "cold_rank", F.asc)):
+        places = places.join(value_ranks(places, value, rank, order(value)), value, "left")
+    return places.select("station_number", "station_name", "highest", "lowest", "hot_rank", "cold_rank")
+
+
+def word_file_index(lines: DataFrame) -> DataFrame:
+    """``word, path, count``: which words occur in which file, and how often, by the rule of ``word_count``."""
+    words = lines.select("path", F.explode(split_tokens(F.col("value"))).alias("word"))
+    return words.groupBy("word", "path").agg(F.count(F.lit(1)).alias("count"))

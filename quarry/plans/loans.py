@@ -7,7 +7,10 @@ application" is a de-duplication on ``Loan_ID``.
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +26,8 @@ from quarry.operators.profile import (approx_quantiles, category_index, describe
 from quarry.operators.relational import grid_count, merge_by_key
 from quarry.session import fresh_path
 from quarry.sources.schemas import LOAN_HISTORY
-from quarry.sources.tables import commit_version, latest_version, read_table, version_path, write_table
+from quarry.sources.tables import commit_version, move_table, read_table, table_folder, write_table
+from quarry.sources.text import scan_csv
 
 CATEGORICAL = ["Gender", "Married", "Dependents", "Education", "Self_Employed", "Property_Area"]
 FILL_GREATEST = ["Gender", "Married", "Dependents", "Self_Employed", "Credit_History"]
@@ -40,11 +44,11 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def applications(df: DataFrame) -> DataFrame:
-    """One row per ``Loan_ID``; repeats of an id are copies, so any one is kept.
+    """One row per ``Loan_ID``; repeats of an id are copies, so equal rows collapse.
 
-    Copies collapse in the map-side partial aggregate before the shuffle.
+    They do so in the tasks' partial aggregates, before the shuffle.
     """
-    return df.dropDuplicates(["Loan_ID"])
+    return df.distinct()
 
 
 def fit_loan_fills(df: DataFrame) -> dict:
@@ -131,21 +135,21 @@ def loan_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_upsert(spark: SparkSession, data_dir: str, master: str | None = None) -> DataFrame:
     """Merge new applications into the master table by ``Loan_ID``, the new side winning.
 
-    ``master`` is a versioned table folder (``version=N`` subfolders). The
-    merged table becomes the next version and so replaces the old master for
-    every reader, while earlier versions stay as they were. When no version
-    exists yet, version 0 is the de-duplicated history. Merging the same
-    requests again gives a version with the same rows.
+    ``master`` names a catalogue table; without one, a new table starts from
+    the de-duplicated history. A merge writes a new version of the files and
+    then moves the table to it, so readers see the old master until the new one
+    is complete. Requests that the master already holds cause no write.
     """
-    master = master or fresh_path(spark, "loan_master")
-    current = latest_version(spark, master)
-    if current is None:
-        commit_version(applications(history(spark, data_dir)).select(*COLUMNS), master)
-        current = latest_version(spark, master)
-    base = spark.read.schema(LOAN_HISTORY).parquet(version_path(master, current))
-    incoming = applications(requests(spark, data_dir))
-    merged = merge_by_key(base, incoming, ["Loan_ID"]).select(*COLUMNS)
-    return spark.read.schema(LOAN_HISTORY).parquet(commit_version(merged, master))
+    master = master or f"loan_master_{uuid.uuid4().hex[:12]}"
+    if not spark.catalog.tableExists(master):
+        first = commit_version(applications(history(spark, data_dir)).select(*COLUMNS), fresh_path(spark, "loan_master"))
+        spark.catalog.createTable(master, first, "parquet", LOAN_HISTORY)
+    base = spark.table(master)
+    incoming = applications(requests(spark, data_dir)).withColumn("Loan_Status", F.lit(None).cast("string")).select(*COLUMNS)
+    if not incoming.subtract(base).isEmpty():
+        merged = merge_by_key(base, incoming, ["Loan_ID"])
+        move_table(spark, master, commit_version(merged, table_folder(spark, master).rpartition("/")[0]))
+    return spark.table(master)
 
 
 LOAN_UPSERT_SQL = """
@@ -526,3 +530,52 @@ m AS (SELECT c, count(*) AS n, avg(x) AS mx, avg(y) AS my FROM p GROUP BY c)
 SELECT p.c AS Property_Area, m.n AS points, sum((x - mx) * (x - mx) + (y - my) * (y - my)) AS sse
 FROM p JOIN m ON p.c = m.c GROUP BY p.c, m.n
 """
+
+
+# ---------------------------------------------------------------- matching and loading
+
+PROFILE = ["Gender", "Married", "Dependents", "Education", "Self_Employed", "Property_Area"]
+
+_SAME_PROFILE_SQL = " AND ".join(f"r.{c} IS NOT DISTINCT FROM p.{c}" for c in PROFILE)
+
+REQUEST_HISTORY_MATCH_SQL = f"""
+WITH r AS (SELECT DISTINCT Loan_ID, {', '.join(PROFILE)} FROM loan_requests),
+     p AS (SELECT {', '.join(PROFILE)}, count(*) AS n, count(*) FILTER (WHERE Loan_Status = 'Y') AS y
+           FROM (SELECT DISTINCT * FROM loan_history) GROUP BY ALL)
+SELECT r.*, coalesce(p.n, 0) AS past_applications, coalesce(p.y, 0) AS past_approved
+FROM r LEFT JOIN p ON {_SAME_PROFILE_SQL}
+UNION ALL
+SELECT NULL, p.* FROM p WHERE NOT EXISTS (SELECT 1 FROM r WHERE {_SAME_PROFILE_SQL})
+"""
+
+
+def request_history_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New applications with the number and approvals of past ones of the same applicant profile.
+
+    Requests without a match have zeros; past profiles that no request has
+    follow with a null ``Loan_ID``. The history is reduced to one row per
+    profile before the join, so common profiles do not multiply.
+    """
+    asked = applications(requests(spark, data_dir).select("Loan_ID", *PROFILE))
+    past = applications(history(spark, data_dir).select("Loan_ID", "Loan_Status", *PROFILE)).groupBy(*PROFILE).agg(
+        F.count(F.lit(1)).alias("past_applications"), F.count_if(F.col("Loan_Status") == "Y").alias("past_approved"))
+    counts = ["past_applications", "past_approved"]
+
+    def same(left: DataFrame, right: DataFrame):
+        return reduce(and_, (left[c].eqNullSafe(right[c]) for c in PROFILE))
+
+    matched = asked.join(past, same(asked, past), "left").select(
+        "Loan_ID", *[asked[c] for c in PROFILE], *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+    profiles = asked.select(*PROFILE).distinct()
+    alone = past.join(profiles, same(past, profiles), "left_anti")
+    return matched.unionByName(alone.select(F.lit(None).cast("string").alias("Loan_ID"), *PROFILE, *counts))
+
+
+def loan_csv_load(spark: SparkSession, path: str) -> DataFrame:
+    """Loan applications from CSV files with a header line each, under the declared schema.
+
+    An empty field is null and a quoted empty one empty text; quotes inside a
+    field are doubled, and quoted fields may hold commas and line breaks.
+    """
+    # A null text that cannot occur keeps quoted empty fields apart from empty ones.
+    return scan_csv(spark, path, schema=LOAN_HISTORY, escape='"', multiLine=True, nullValue="\0null\0", emptyValue="")

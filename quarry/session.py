@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,7 +44,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
     On a cluster this must be configured (HDFS, S3, ...). Only a local session
-    without the setting gets a fresh temporary folder, which is then also
+    without the setting gets a new folder in the warehouse, which is then also
     registered as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -59,8 +58,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="quarry-")
-    spark.sparkContext.setCheckpointDir(folder)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    spark.sparkContext.setCheckpointDir(f"{warehouse}/shared-{uuid.uuid4().hex[:12]}")
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 

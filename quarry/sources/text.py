@@ -13,9 +13,9 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, path: str, header: bool = True,
-             schema: T.StructType | None = None) -> DataFrame:
+             schema: T.StructType | None = None, **options) -> DataFrame:
     """CSV with a declared schema, or every column as a string when none is given."""
-    reader = spark.read.option("header", header)
+    reader = spark.read.options(header=header, **options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

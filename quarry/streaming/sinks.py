@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.sources.tables import is_directory
+
 # Jobs fire a micro-batch every 10 seconds by default; a replay trigger
 # consumes what is there (in as many batches as the source limits allow) and stops.
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
@@ -25,8 +27,6 @@ def _writer(stream: DataFrame, checkpoint: str, trigger: dict | None, name: str
     return writer.queryName(name) if name else writer
 
 
-
-
 def start_append(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                  name: str | None = None) -> StreamingQuery:
     """Append a stateless stream to a Parquet folder (exactly-once file sink)."""
@@ -49,41 +49,30 @@ def latest_by_key(spark: SparkSession, output: str, keys: list[str], schema=None
 
     A grouped ``max_by`` over the batch id, so each task reduces its own rows
     of a key before the shuffle; a key updated in every batch never gathers
-    its whole history in one task.
+    its whole history in one task. With a ``schema``, a log that no batch has
+    been written to yet is empty; one that cannot be read is an error.
     """
+    if schema is not None and not is_directory(spark, output):
+        return spark.createDataFrame([], schema).drop("batch_id")
     reader = spark.read.option("basePath", output)
     if schema is not None:
         reader = reader.schema(schema)
-    try:
-        log = reader.parquet(f"{output}/batch_id=*")
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema).drop("batch_id")
+    log = reader.parquet(f"{output}/batch_id=*")
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest")
     return log.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
 
 
-def run_until_caught_up(query: StreamingQuery, trigger: dict | None,
-                        max_files_per_trigger: int | None = None, poll_seconds: float = 0.2) -> None:
-    """Wait until the query has processed the files present when it started, then stop it.
+def run_until_caught_up(query: StreamingQuery, trigger: dict | None) -> None:
+    """Process everything that is there, also what waited behind an interrupted batch, then stop the query.
 
-    With the ``availableNow`` trigger the query stops by itself once caught
-    up. With a processing-time trigger and no per-trigger file cap, the first
-    micro-batch reads every file present, so the run stops as soon as that
-    batch is committed (its update- or append-mode output is then complete);
-    with a cap it runs until a trigger finds nothing new. The checkpoint lets
-    a later run continue from there.
+    The checkpoint lets a later run continue from there.
     """
     try:
         if (trigger or DEFAULT_TRIGGER).get("availableNow"):
             query.awaitTermination()
-        elif max_files_per_trigger:
-            query.processAllAvailable()
         else:
-            while query.isActive and query.lastProgress is None:
-                query.awaitTermination(poll_seconds)
+            query.processAllAvailable()
     finally:
         query.stop()
     if query.exception() is not None:

@@ -17,6 +17,7 @@ time.tzset()
 def spark():
     scratch = tempfile.mkdtemp(prefix="quarry-tests-")
     session = (SparkSession.builder.master("local[4]").appName("quarry-tests")
+               .config("spark.driver.memory", "4g")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")

@@ -6,6 +6,8 @@ from quarry.plans import cars
 from tests.sql_compare import assert_matches_sql
 
 SQL_JOBS = [
+    (cars.car_market_price, cars.CAR_MARKET_PRICE_SQL),
+    (cars.listing_screen, cars.LISTING_SCREEN_SQL),
     (cars.car_price_int, cars.CAR_PRICE_INT_SQL),
     (cars.car_sql_summary, cars.CAR_SQL_SUMMARY_SQL),
     (cars.car_brand_filter, cars.CAR_BRAND_FILTER_SQL),
@@ -54,3 +56,9 @@ def test_brand_fuel_counts_sorted_by_brand(spark, sf001):
 def test_small_id_predicate_reaches_scan(spark, sf001):
     plan = cars.small_listing_ids(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(listing_id), LessThan(listing_id,5)]" in plan
+
+
+def test_screen_takes_any_row_function(spark, sf001):
+    rows = cars.listing_screen(spark, sf001, lambda row: [row["brand"]] * (row["listing_id"] % 2)).collect()
+    odd = spark.read.parquet(f"{sf001}/car_listings.parquet").where("listing_id % 2 = 1")
+    assert sorted((r.listing_id, r.problems[0]) for r in rows) == sorted(map(tuple, odd.select("listing_id", "brand").collect()))

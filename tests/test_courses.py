@@ -9,6 +9,8 @@ from quarry.operators.sequences import ordered_fold, running_concat, running_tot
 from tests.sql_compare import assert_matches_sql
 
 SQL_JOBS = [
+    (courses.course_also_viewed, courses.COURSE_ALSO_VIEWED_SQL),
+    (courses.course_completion, courses.COURSE_COMPLETION_SQL),
     (courses.course_outline_suffix, courses.COURSE_OUTLINE_SUFFIX_SQL),
     (courses.chapter_overlap, courses.CHAPTER_OVERLAP_SQL),
     (courses.course_popularity, courses.COURSE_POPULARITY_SQL),
@@ -88,7 +90,9 @@ def test_approx_reach_within_five_percent(spark, sf001):
 
 def test_returning_viewers_other_month(spark, sf001):
     df = courses.returning_viewers(spark, sf001, first_month=dt.date(2025, 2, 1))
-    assert df.count() >= 0
+    views = spark.read.parquet(f"{sf001}/chapter_views.parquet").where("viewed_at >= '2025-02-01' AND viewed_at < '2025-04-01'")
+    months = views.groupBy("user_id").agg(F.count_distinct(F.month("viewed_at")).alias("n")).where("n = 2")
+    assert {r.user_id for r in df.collect()} == {r.user_id for r in months.collect()} != set()
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])

@@ -20,14 +20,13 @@ def test_letters_only_drops_accents_digits_punctuation(spark):
 
 
 def test_log_levels_and_long_tokens(spark):
-    # Made-up log lines in the 'LEVEL: day date time' shape.
-    lines = ["WARN: Tuesday 4 september 0405", "WARN: Tuesday 4 september 0408",
-             "WARN: Tuesday 4 september 0411", "FETAL: Tuesday 4 september 0412",
-             "FETAL: Tuesday 4 september 0413", "INFO: Tuesday 4 september 0414"]
+    # Log lines made up for this test.
+    lines = ["WARN: disk nearly full on node7", "WARN: disk nearly full on node9", "WARN: slow reply from cache",
+             "FETAL: lost contact with node9", "FETAL: lost contact with node7", "INFO: node9 is back again"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "id long, value string")
     counts = {r.level: r["count"] for r in level_count(df, sep=":").collect()}
     assert counts == {"WARN": 3, "FETAL": 2, "INFO": 1}
-    assert long_tokens(df, 1, key="id", letters=False).count() == 24
+    assert long_tokens(df, 1, key="id", letters=False).count() == sum(len(v.split()) for v in lines)
 
 
 def test_instalments(spark):

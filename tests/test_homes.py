@@ -51,3 +51,25 @@ def test_random_column_repeats_and_bounds(spark, sf001):
     assert [r.r for r in a] == [r.r for r in b]
     values = np.array([r.r for r in a])
     assert values.min() >= 0 and values.max() < 1 and abs(values.mean() - 0.5) < 0.05
+
+
+def test_random_column_does_not_depend_on_file_splits(spark, sf001):
+    values = []
+    for size in ("128m", "20k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        values.append(sorted(map(tuple, homes.random_column(spark, sf001).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert values[0] == values[1]
+    assert sorted(map(tuple, homes.random_column(spark, sf001, seed=1).collect())) != values[0]
+
+
+def test_named_weights_reproduce_the_model(spark, sf001):
+    """Predictions made from the named weights have the model's own hold-out error and R2."""
+    weights = {r.term: r.weight for r in homes.house_price_weights(spark, sf001).collect()}
+    rows = spark.read.parquet(f"{sf001}/homes.parquet").toPandas()
+    predicted = weights["intercept"] + sum(rows[c] * weights[c] for c in homes.TUNED_NUMERIC)
+    for column in homes.TUNED_CATEGORICAL:
+        predicted += [weights.get(f"{column}={value}", 0.0) for value in rows[column]]
+    report = homes.house_price_tuned(spark, sf001).first()
+    total = report.train_rmse ** 2 * report.train_rows + report.test_rmse ** 2 * report.test_rows
+    assert ((rows.price - predicted) ** 2).sum() == pytest.approx(total, rel=1e-6)

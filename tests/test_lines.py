@@ -7,6 +7,7 @@ from quarry.plans import lines, logs
 from tests.sql_compare import assert_matches_sql
 
 SQL_JOBS = [
+    (lines.hot_cold_places, lines.HOT_COLD_PLACES_SQL),
     (logs.log_long_tokens, logs.LOG_LONG_TOKENS_SQL),
     (lines.word_count, lines.WORD_COUNT_SQL),
     (lines.purchase_tally, lines.PURCHASE_TALLY_SQL),
@@ -106,3 +107,30 @@ def test_people_rules(spark):
     assert got == {0: ("Ann", 31), 1: ("Bo", None), 2: (None, 3), 3: (None, None),
                    7: (None, None), 8: ("Éva", 999)}
     assert sorted(r.line_id for r in bad.collect()) == [4, 5, 6]
+
+
+def test_words_by_file(spark, tmp_path):
+    """Two small files written for this test, with every kind of line end."""
+    for name, text in (("a", "x  y \r\nx\rx\n\n"), ("b", "x")):
+        (tmp_path / f"path={name}").mkdir()
+        (tmp_path / f"path={name}" / "file.txt").write_bytes(text.encode())
+    got = {(r.word, r.path): r["count"] for r in lines.word_file_index(spark.read.text(str(tmp_path))).collect()}
+    assert got == {("x", "a"): 3, ("", "a"): 2, ("y", "a"): 1, ("x", "b"): 1}
+
+
+def test_numbers_followed_by_a_line_break_are_no_numbers(spark):
+    from quarry.functions.text import lenient_whole_number, whole_number
+
+    df = spark.createDataFrame([("4500\n",)], "v string")
+    assert df.select(whole_number(F.col("v")), lenient_whole_number(F.col("v"))).first() == (None, None)
+
+
+def test_json_object_with_more_text_is_set_aside(spark):
+    values = ['{"name": "A", "age": 3}', '{"name": "A"} x', '{"name": "A"}, {"name": "B"}', '[1]']
+    good, bad = lines.parse_people(spark.createDataFrame(list(enumerate(values)), "line_id long, value string"))
+    assert [r.line_id for r in good.collect()] == [0] and bad.count() == 3
+
+
+def test_existing_output_folder_is_refused_first(spark, sf001, tmp_path):
+    with pytest.raises(FileExistsError):
+        lines.word_count(spark, sf001, output=str(tmp_path))

@@ -1,10 +1,15 @@
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.ml import metrics
 from quarry.operators.clean import apply_fills, fit_fills
 from quarry.operators.profile import exact_quantiles
 from quarry.operators.relational import merge_by_key
 from quarry.plans import loans
+from quarry.sources.schemas import LOAN_HISTORY
+from quarry.sources.tables import table_folder
 from tests.sql_compare import assert_matches_sql
 
 SQL_JOBS = [
@@ -33,6 +38,7 @@ SQL_JOBS = [
     (loans.area_silhouette, loans.AREA_SILHOUETTE_SQL),
     (loans.area_cluster_sse, loans.AREA_CLUSTER_SSE_SQL),
     (loans.loan_one_hot, loans.LOAN_ONE_HOT_SQL),
+    (loans.request_history_match, loans.REQUEST_HISTORY_MATCH_SQL),
 ]
 
 
@@ -85,16 +91,19 @@ def test_merge_by_key_right_wins(spark):
     assert got == {401: "a", 404: "b", 801: "x", 802: "y", 803: "z", 808: "w"}
 
 
-def test_upsert_rerun_changes_nothing(spark, sf001, tmp_path):
-    master = str(tmp_path / "master")
-    first = sorted(map(tuple, loans.loan_upsert(spark, sf001, master=master).collect()), key=repr)
-    second = sorted(map(tuple, loans.loan_upsert(spark, sf001, master=master).collect()), key=repr)
-    assert first == second
-    ids = [r[0] for r in first]
-    assert len(ids) == len(set(ids))
-    import os
-    assert sorted(p for p in os.listdir(master) if p.startswith("version=")) == \
-        ["version=0", "version=1", "version=2"]
+def _versions(spark, table):
+    folder = Path(table_folder(spark, table).removeprefix("file:")).parent
+    return folder, sorted(p.name for p in folder.iterdir())
+
+
+def test_upsert_replaces_the_master_and_a_rerun_writes_nothing(spark, sf001):
+    first = sorted(map(tuple, loans.loan_upsert(spark, sf001, master="master_a").collect()), key=repr)
+    assert len({r[0] for r in first}) == len(first)
+    assert sorted(map(tuple, spark.table("master_a").collect()), key=repr) == first
+    folder, before = _versions(spark, "master_a")
+    assert before == ["version=0", "version=1"]
+    assert sorted(map(tuple, loans.loan_upsert(spark, sf001, master="master_a").collect()), key=repr) == first
+    assert _versions(spark, "master_a") == (folder, before)
 
 
 def test_keyed_split_share_and_stability(spark, sf001):
@@ -184,12 +193,33 @@ def test_approx_quantiles_without_values(spark):
     assert [(r.p, r.value) for r in rows] == [(0.5, None), (0.9, None)]
 
 
-def test_upsert_after_an_interrupted_write(spark, sf001, tmp_path):
-    master = tmp_path / "master"
-    first = loans.loan_upsert(spark, sf001, master=str(master)).count()
-    # An interrupted merge leaves a version folder without its _SUCCESS marker.
-    (master / "version=2").mkdir()
-    (master / "version=2" / "part-0.parquet").write_bytes(b"partial")
-    again = loans.loan_upsert(spark, sf001, master=str(master))
-    assert again.count() == first
-    assert sorted(p.name for p in master.iterdir()) == ["version=0", "version=1", "version=2", "version=3"]
+def test_upsert_after_a_failed_merge(spark, sf001, monkeypatch):
+    """The old master stays readable, and the next merge passes over the half-written version."""
+    merge = loans.merge_by_key
+    broken = lambda *a: merge(*a).withColumn("Gender", F.raise_error(F.lit("disk full")).cast("string"))
+    monkeypatch.setattr(loans, "merge_by_key", broken)
+    with pytest.raises(Exception, match="disk full"):
+        loans.loan_upsert(spark, sf001, master="master_b")
+    history = spark.read.parquet(f"{sf001}/loan_history.parquet")
+    assert spark.table("master_b").count() == history.select("Loan_ID").distinct().count()
+    monkeypatch.setattr(loans, "merge_by_key", merge)
+    merged = loans.loan_upsert(spark, sf001, master="master_b")
+    assert merged.count() == merged.select("Loan_ID").distinct().count() > history.select("Loan_ID").distinct().count()
+
+
+def test_match_keeps_both_sides(spark, sf001):
+    rows = loans.request_history_match(spark, sf001).collect()
+    profiles = {tuple(r[1:7]): r.past_applications for r in rows}
+    assert sum(profiles.values()) == spark.read.parquet(f"{sf001}/loan_history.parquet").select("Loan_ID").distinct().count()
+
+
+def test_csv_comes_back_exactly(spark, tmp_path):
+    """Texts written for this test: nulls, empty text, quotes, commas, spaces and line breaks."""
+    texts = [None, "", " a ", 'say "hi", now', "two\nlines", "é\\", "NULL", '"']
+    rows = spark.createDataFrame([(t, t, t, "3+", t, t, 1, None, 3, 4, 0, t, None) for t in texts], LOAN_HISTORY)
+    for part in range(2):
+        rows.coalesce(1).write.csv(str(tmp_path / "csv"), header=True, escape='"', mode="append",
+                                   ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    got = loans.loan_csv_load(spark, str(tmp_path / "csv"))
+    assert got.dtypes == rows.dtypes
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, rows.collect() * 2))

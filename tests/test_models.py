@@ -178,3 +178,20 @@ def test_tuning_does_not_depend_on_shuffle_settings(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_unseen_category_has_no_indicator(spark):
+    from quarry.ml.features import feature_names, feature_pipeline
+
+    rows = lambda *values: spark.createDataFrame([(v, 1.0) for v in values], "kind string, size double")
+    fitted = feature_pipeline(one_hot=["kind"], numeric=["size"]).fit(rows("a", "a", "b"))
+    assert feature_names(fitted) == ["kind=a", "kind=b", "size"]
+    got = [r.features.toArray().tolist() for r in fitted.transform(rows("a", "b", "new", None)).collect()]
+    assert got == [[1.0, 0.0, 1.0], [0.0, 1.0, 1.0], [0.0, 0.0, 1.0], [0.0, 0.0, 1.0]]
+
+
+def test_auc_of_billions_of_rows(spark):
+    from quarry.ml import metrics
+
+    counts = spark.createDataFrame([(0.1, 1 << 32, 3 << 32), (0.9, 3 << 32, 1 << 32)], "score double, pos long, neg long")
+    assert metrics.auc_of_counts(counts).first().auc == (9 + 0.5 * 6) / 16

@@ -62,3 +62,30 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_counts_aggregate_before_shuffle(spark, sf001):
     plan = _plan(logs.log_level_count(spark, sf001))
     assert plan.index("partial_count") > plan.index("Exchange")
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_popular_chapters_are_counted_before_they_are_shuffled(spark, sf001, no_broadcast):
+    """Views are only dealt out by chapter alone as counts that the tasks have made."""
+    views, chapters = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("chapter_views", "chapters"))
+    for df in (courses.course_popularity_frame(views, chapters), courses.unknown_chapter_views(spark, sf001)):
+        lines_ = _plan(df).splitlines()
+        for at, line in enumerate(lines_):
+            if re.search(r"Exchange hashpartitioning\(chapter_id#\d+L?, ", line):
+                scan = next(x for x in lines_[at:] if "FileScan" in x)
+                assert "user_id" not in scan or "partial_" in lines_[at + 1]
+
+
+def test_group_spread_needs_no_join(spark, sf001, no_broadcast):
+    assert "Join" not in _plan(loans.area_cluster_sse(spark, sf001))
+
+
+@pytest.mark.parametrize("job", [loans.area_cluster_sse, loans.request_history_match], ids=lambda j: j.__name__)
+def test_applications_are_made_distinct_by_hashing(spark, sf001, job):
+    assert "SortAggregate" not in _plan(job(spark, sf001))

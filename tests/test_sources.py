@@ -45,19 +45,19 @@ def test_csv_as_strings_and_inferred(spark, tmp_path):
 
 def test_json_bound_by_name(spark, tmp_path):
     src = tmp_path / "people.json"
-    # Made-up people records.
-    _write(src, ['{"name": "Michael"}', '{"name": "Andy", "age": 30}', '{"age": 19, "name": "Justin"}'])
+    # People made up for this test.
+    _write(src, ['{"name": "Ilse"}', '{"name": "Omar", "age": 30}', '{"age": 19, "name": "Wren"}'])
     df = text.scan_json(spark, str(src), PEOPLE)
     got = {r.name: r.age for r in df.collect()}
-    assert got == {"Michael": None, "Andy": 30, "Justin": 19}
+    assert got == {"Ilse": None, "Omar": 30, "Wren": 19}
     older = df.select("name", (F.col("age") + 1).alias("next")).where("age > 21").collect()
-    assert [(r.name, r.next) for r in older] == [("Andy", 31)]
+    assert [(r.name, r.next) for r in older] == [("Omar", 31)]
 
 
 def test_parse_delimited_trims_and_casts(spark):
-    lines = spark.createDataFrame([("Michael, 29",), ("Andy, 30",), ("Justin,x",), ("Solo",)], "value string")
+    lines = spark.createDataFrame([("Ilse, 29",), ("Omar, 30",), ("Wren,x",), ("Solo",)], "value string")
     df = text.parse_delimited(lines, ",", PEOPLE)
-    assert [(r.name, r.age) for r in df.collect()] == [("Michael", 29), ("Andy", 30), ("Justin", None),
+    assert [(r.name, r.age) for r in df.collect()] == [("Ilse", 29), ("Omar", 30), ("Wren", None),
                                                         ("Solo", None)]
 
 

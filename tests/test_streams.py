@@ -1,4 +1,5 @@
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -103,3 +104,32 @@ def test_text_line_stream_keys_levels(spark, tmp_path):
 def test_default_ten_second_trigger_run_is_complete(spark, sf001):
     assert_matches_sql(logs.stream_level_sliding_count(spark, sf001), logs.STREAM_LEVEL_SLIDING_COUNT_SQL, sf001)
     assert_matches_sql(courses.stream_course_popularity(spark, sf001), courses.COURSE_POPULARITY_SQL, sf001)
+
+
+@pytest.mark.parametrize("job,sql", SQL_JOBS, ids=[j.__name__ for j, _ in SQL_JOBS])
+def test_restart_after_an_interrupted_batch_reads_what_waited(spark, data_root, tmp_path, job, sql):
+    """The checkpoint lacks its last commit, and another file has arrived meanwhile."""
+    source, data_dir = os.path.join(data_root, "sf0.001"), str(tmp_path / "in")
+    table, order = ("chapter_views", "viewed_at") if job is courses.stream_course_popularity else ("log_lines", "received_at")
+    os.makedirs(data_dir)
+    os.symlink(os.path.join(source, "chapters.parquet"), os.path.join(data_dir, "chapters.parquet"))
+    places = {"output": str(tmp_path / "out"), "checkpoint": str(tmp_path / "first")}
+    _chunked_table(os.path.join(source, f"{table}.parquet"), data_dir, table, order, 3, 2)
+    job(spark, data_dir, **places)
+    places["checkpoint"] = str(tmp_path / "second")
+    commits = sorted((tmp_path / "first" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    shutil.copytree(tmp_path / "first", places["checkpoint"], ignore=lambda folder, names: [
+        name for name in names if folder.endswith("commits") and commits[-1].name in name])
+    _chunked_table(os.path.join(source, f"{table}.parquet"), data_dir, table, order, 3, 3)
+    assert_matches_sql(job(spark, data_dir, **places), sql, source)
+
+
+def test_unreadable_log_is_an_error(spark, tmp_path):
+    from quarry.streaming.sinks import latest_by_key
+
+    schema = "k long, n long, batch_id long"
+    assert latest_by_key(spark, str(tmp_path / "none"), ["k"], spark.createDataFrame([], schema).schema).collect() == []
+    (tmp_path / "log" / "batch_id=0").mkdir(parents=True)
+    (tmp_path / "log" / "batch_id=0" / "part-0.parquet").write_bytes(b"not parquet")
+    with pytest.raises(Exception):
+        latest_by_key(spark, str(tmp_path / "log"), ["k"], spark.createDataFrame([], schema).schema).collect()
