@@ -287,7 +287,7 @@ def quoted_fields(value):
     """Fields of a comma-separated line: quoted commas stay, quotes and outer spaces go."""
     parts = F.transform(F.split(value, '"', -1), lambda part, i: F.when(
         i % 2 == 0, F.translate(part, ",", "\x01")).otherwise(part))
-    return F.transform(F.split(F.array_join(parts, ""), "\x01", -1), F.trim)
+    return F.transform(F.split(F.array_join(parts, ""), "\x01", -1), lambda field: F.trim(field))
 
 
 def hot_cold_places(spark: SparkSession, data_dir: str, missing: int = -9999) -> DataFrame:
