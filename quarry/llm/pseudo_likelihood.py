@@ -2,9 +2,13 @@
 
 A small network looks at the two words on either side of a masked word and
 predicts it. The sum of its log-probabilities over all words of a document is
-the document's pseudo-log-likelihood. The vocabulary comes from the word counts
-of the whole corpus, and every task trains on its own documents; the tasks'
-networks are then averaged.
+the document's pseudo-log-likelihood. Every task trains on its own documents;
+the tasks' networks are then averaged.
+
+The network tells frequent words apart and puts the others into shared codes.
+A word's probability within its code is its share in the code's occurrences,
+from the word counts of the whole corpus. These stay a distributed table: the
+tasks know the more common words, and the rest are joined.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import slices
+from quarry.llm.common import slices, write_stage
 from quarry.sources.tables import read_table
 
 # A word's code is a pair (class, member): frequent words have their own, the others share the last quarter.
@@ -27,6 +31,9 @@ CODES = CLASSES * MEMBERS
 OWN_CODES = CODES * 3 // 4
 PAD = CODES
 
+# Tasks hold the counts of words that make up at least one in so many of the corpus, hence never more words than this.
+KNOWN_SHARE = 1 << 20
+
 OFFSETS = (-2, -1, 1, 2)
 HIDDEN = 24
 BATCH = 8192
@@ -76,6 +83,10 @@ class WindowNetwork:
     def __init__(self, words: list[str], frequency: np.ndarray):
         """``words`` get codes of their own; ``frequency`` holds the corpus count of every code."""
         self.words = pa.array(words, pa.string())
+        # A word that the corpus lacks counts as one more occurrence of its code.
+        self.within = np.where(np.arange(CODES) < OWN_CODES, 0.0, -np.log(np.maximum(frequency, 0) + 1.0))
+        self.known: dict[str, float] = {}
+        self.counts: DataFrame | None = None
         random = np.random.default_rng(SEED)
         share = (frequency.reshape(CLASSES, MEMBERS) + 1) / (frequency.sum() + CODES)
         self.weights = {
@@ -85,16 +96,41 @@ class WindowNetwork:
             "members": np.log(share / share.sum(axis=1, keepdims=True)).astype(np.float32),
         }
 
+    def __getstate__(self) -> dict:
+        """Tasks get everything but the table of word counts."""
+        return self.__dict__ | {"counts": None}
+
     def codes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Codes of all texts with padding between them, the places of real words, and their number per text."""
         words, counts = _words(texts)
-        known = pa.compute.index_in(words.dictionary, self.words).fill_null(-1).to_numpy().copy()
-        rare = np.flatnonzero(known < 0)
-        known[rare] = [_shared_code(word) for word in words.dictionary.take(pa.array(rare)).to_pylist()]
-        places = np.arange(counts.sum()) + 2 * np.repeat(np.arange(1, len(counts) + 1), counts)
-        sequence = np.full(counts.sum() + 2 * len(counts) + 2, PAD, np.int16)
-        sequence[places] = known[words.indices.to_numpy()]
-        return sequence, places, counts
+        return *_sequence(words, counts, self._look_up(words.dictionary)[0]), counts
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """Codes of distinct words, and positions and text of those in shared codes."""
+        codes = pa.compute.index_in(words, self.words).fill_null(-1).to_numpy().copy()
+        rare = np.flatnonzero(codes < 0)
+        shared = words.take(pa.array(rare)).to_pylist()
+        codes[rare] = [_shared_code(word) for word in shared]
+        return codes, rare, shared
+
+    def score_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """Words and log-likelihood per text, and the words whose log-count is still to be added, with their uses."""
+        words, counts = _words(texts)
+        codes, rare, shared = self._look_up(words.dictionary)
+        sequence, places = _sequence(words, counts, codes)
+        logs = np.fromiter((self.known.get(word, -1.0) for word in shared), float, len(shared))
+        within, unknown = self.within[codes], np.zeros(len(codes), bool)
+        within[rare] += np.maximum(logs, 0)
+        unknown[rare] = logs < 0
+        indices, sums, some = words.indices.to_numpy(), np.zeros(len(counts)), counts > 0
+        if some.any():
+            sums[some] = np.add.reduceat(self.score(sequence, places) + within[indices], (np.cumsum(counts) - counts)[some])
+        left = np.flatnonzero(unknown[indices])
+        text = np.searchsorted(np.cumsum(counts), left, side="right")
+        pairs, uses = np.unique(text * len(codes) + indices[left], return_counts=True)
+        starts = np.searchsorted(pairs, np.arange(len(counts) + 1) * len(codes)).astype(np.int32)
+        found = words.dictionary.take(pa.array(pairs % max(len(codes), 1)))
+        return counts, sums, pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays([found, pa.array(uses)], ["word", "uses"]))
 
     def _forward(self, sequence: np.ndarray, places: np.ndarray):
         """Hidden layer, and the probabilities of all classes and of all members of the right class."""
@@ -138,6 +174,14 @@ class WindowNetwork:
                 _step(w["inputs"][k], memory["inputs"][k], *_by_code(sequence[at + offset], inner))
 
 
+def _sequence(words: pa.DictionaryArray, counts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all words in order, with padding between texts, and the places of real words."""
+    places = np.arange(counts.sum()) + 2 * np.repeat(np.arange(1, len(counts) + 1), counts)
+    sequence = np.full(counts.sum() + 2 * len(counts) + 2, PAD, np.int16)
+    sequence[places] = codes[words.indices.to_numpy()]
+    return sequence, places
+
+
 def _shared_code(word: str) -> int:
     return OWN_CODES + zlib.crc32(word.encode("utf-8", "surrogatepass")) % (CODES - OWN_CODES)
 
@@ -157,11 +201,10 @@ def _step(weights: np.ndarray, memory: np.ndarray, rows, gradient: np.ndarray) -
 
 def fit_network(docs: DataFrame, text: str = "text") -> WindowNetwork:
     """Train on all documents: one network per task from a common start, averaged by the words each has seen."""
-    counts = word_counts(docs, text).persist()
+    counts = write_stage(word_counts(docs, text), "word-counts")
     own = counts.orderBy(F.desc("n"), "word").limit(OWN_CODES).toPandas()
     bucket = OWN_CODES + F.pmod(F.crc32("word"), F.lit(CODES - OWN_CODES))
     totals, frequency = counts.groupBy(bucket.alias("code")).agg(F.sum("n").alias("n")).collect(), np.zeros(CODES)
-    counts.unpersist()
     for code, n in totals:
         frequency[code] = n
     for code, (word, n) in enumerate(zip(own["word"], own["n"])):
@@ -186,28 +229,37 @@ def fit_network(docs: DataFrame, text: str = "text") -> WindowNetwork:
         for name, values in network.weights.items():
             network.weights[name] = flat[start:start + values.size].reshape(values.shape)
             start += values.size
+    known = counts.where(F.col("n") >= frequency.sum() / KNOWN_SHARE).toPandas()
+    network.known = dict(zip(known["word"], np.log(known["n"].to_numpy(float)).tolist()))
+    network.counts = counts
     return network
 
 
 def score_documents(docs: DataFrame, network: WindowNetwork, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, words, log_likelihood, mean_log_likelihood`` for every row.
 
-    A null or empty text has no words, a sum of 0 and a null mean.
+    A null or empty text has no words, a sum of 0 and a null mean. A word that
+    the network's corpus lacks is as likely as one that stands there once and
+    has the same code.
     """
     sent = docs.sparkSession.sparkContext.broadcast(network)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            sequence, places, counts = sent.value.codes(batch.column("text"))
-            sums, some = np.zeros(len(counts)), counts > 0
-            if some.any():
-                sums[some] = np.add.reduceat(sent.value.score(sequence, places), (np.cumsum(counts) - counts)[some])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts), pa.array(sums)],
-                                             ["doc_id", "words", "log_likelihood"])
-
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    scored = rows.mapInArrow(score, "doc_id long, words long, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "words"))
+            counts, sums, rest = sent.value.score_texts(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), pa.array(counts), pa.array(sums), rest],
+                                             ["row", "doc_id", "words", "known", "rest"])
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("long").alias("doc_id"),
+                       F.col(text).alias("text"))
+    scored = write_stage(rows.mapInArrow(
+        score, "row long, doc_id long, words long, known double, rest array<struct<word: string, uses: long>>"), "word-scores")
+    # The logarithm of a single occurrence is 0.
+    rest = scored.select("row", F.inline("rest")).join(network.counts.where("n > 1"), "word").groupBy("row").agg(
+        F.sum(F.col("uses") * F.log("n")).alias("joined"))
+    total = F.col("known") + F.coalesce("joined", F.lit(0.0))
+    return scored.join(rest, "row", "left").select("doc_id", "words", total.alias("log_likelihood")).withColumn(
+        "mean_log_likelihood", F.try_divide("log_likelihood", "words"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import pseudo_likelihood as pl
@@ -36,6 +37,23 @@ def test_probabilities_sum_to_one():
     assert abs(total - 1) < 1e-4
 
 
+def test_words_of_one_code_have_their_own_probabilities(spark, monkeypatch):
+    """Whether tasks know a word's count or it is joined, its share in the code counts; all shares sum to one."""
+    same = [word for word in map("r{}".format, range(5000)) if pl._shared_code(word) == pl.OWN_CODES][:3]
+    frequent = " ".join(f"w{k}" for k in range(pl.OWN_CODES))
+    corpus = documents(spark, [(k, frequent, None) for k in range(9)] + [(9, f"{same[0]} " * 5 + same[1], None)])
+    for share in (pl.KNOWN_SHARE, 1):
+        monkeypatch.setattr(pl, "KNOWN_SHARE", share)
+        network = pl.fit_network(corpus)
+        assert bool(network.known) == (share > 1)
+        alone = {r.doc_id: r.log_likelihood for r in pl.score_documents(documents(
+            spark, [(k, word, None) for k, word in enumerate(same)] + [(3, f"{same[0]} {same[0]}", None)]), network).collect()}
+        sequence, places, _ = network.codes(pa.array([same[0], f"{same[0]} {same[0]}"]))
+        code, *pair = network.score(sequence, places)
+        assert np.exp([alone[k] - code for k in range(3)]) == pytest.approx([5 / 7, 1 / 7, 1 / 7])
+        assert alone[3] == pytest.approx(sum(pair) + 2 * np.log(5 / 7))
+
+
 def test_no_documents(spark):
     none = documents(spark, [])
     assert pl.score_documents(none, pl.fit_network(none)).collect() == []
