@@ -26,8 +26,8 @@ _VERSION = "WARC/1.1\r\nWARC-Warcinfo-ID: "
 _RECORD_END = "\r\n\r\n"
 _PAGE = "urn:page:"
 
-_CHUNKS = "page_id long, mark long, chunk int, last boolean, data binary"
-_DIGESTS = "page_id long, mark long, payload_bytes long, payload_digest string"
+_CHUNKS = "page_id long, record long, chunk int, last boolean, data binary"
+_DIGESTS = "page_id long, record long, payload_bytes long, payload_digest string"
 
 
 def chunk_rows(pages: DataFrame, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
@@ -44,32 +44,31 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     running, size = hashlib.sha1(), 0
     for batch in slices(batches, "data"):
         rows = []
-        for page, mark, chunk, last, data in zip(*(batch.column(c) for c in ("page_id", "mark", "chunk", "last", "data"))):
+        for page, record, chunk, last, data in zip(*(batch.column(c) for c in ("page_id", "record", "chunk", "last", "data"))):
             if chunk.as_py() == 0:
                 running, size = hashlib.sha1(), 0
             part = data.as_buffer()
             running.update(part)
             size += part.size
             if last.as_py():
-                rows.append((page.as_py(), mark.as_py(), size, base64.b32encode(running.digest()).decode()))
+                rows.append((page.as_py(), record.as_py(), size, base64.b32encode(running.digest()).decode()))
         yield pa.RecordBatch.from_pylist([dict(zip(_digest_schema.names, row)) for row in rows], _digest_schema)
 
 
-_digest_schema = pa.schema([("page_id", pa.int64()), ("mark", pa.int64()), ("payload_bytes", pa.int64()),
+_digest_schema = pa.schema([("page_id", pa.int64()), ("record", pa.int64()), ("payload_bytes", pa.int64()),
                             ("payload_digest", pa.string())])
 
 
 def _with_originals(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """Add size and digest of each payload, and for a repeated one the page that has it first."""
-    digests = write_stage(chunk_rows(pages.drop("url")).mapInArrow(_digest, _DIGESTS), "payloads").distinct()
+    """Add size and digest of each payload, and for a repeated one the page and record that have it first."""
+    digests = write_stage(chunk_rows(pages.drop("url")).mapInArrow(_digest, _DIGESTS), "payloads")
     same = ["payload_digest", "payload_bytes"]
+    named = F.when(F.col("page_id").isNotNull(), F.struct("page_id", "record"))
     firsts = write_stage(digests.where(F.col("payload_bytes") >= least_bytes).groupBy(*same).agg(
-        F.min("page_id").alias("first")), "originals")
+        F.min(named).alias("first")), "originals")
     known = digests.join(firsts, same, "left").select(
-        "*", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to")).drop("first")
-    a, b = pages.alias("a"), known.alias("b")
-    return a.join(b, F.col("a.page_id").eqNullSafe(F.col("b.page_id")) & (F.col("a.mark") == F.col("b.mark"))).select(
-        "a.*", "payload_bytes", "payload_digest", "refers_to")
+        "record", *same, F.when(F.col("first.page_id") != F.col("page_id"), F.col("first")).alias("refers_to"))
+    return pages.join(known, "record")
 
 
 def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, chunk_chars: int = CHUNK_CHARS) -> None:
@@ -77,31 +76,32 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, chunk_chars
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the
     smallest ``page_id`` gets a response record, the others revisit records
-    that refer to it. A null ``html`` is an empty payload. Every record names
+    that refer to it. Every row gets a record of its own, also if it repeats
+    another's id and payload. A null ``html`` is an empty payload. Every record names
     the archive's random id in its first header, which also separates records
     safely: no payload can hold it.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
-                        F.coalesce("html", F.lit("")).alias("payload"))
-    rows = _with_originals(rows.withColumn("mark", F.xxhash64("payload")), least_bytes)
+                        F.coalesce("html", F.lit("")).alias("payload"), F.monotonically_increasing_id().alias("record"))
+    rows = _with_originals(write_stage(rows, "records"), least_bytes)
     again = F.col("refers_to").isNotNull()
     chunks = chunk_rows(rows.withColumn("payload", F.when(again, "").otherwise(F.col("payload"))), chunk_chars)
-    page = lambda column: F.concat(F.lit(f"<{_PAGE}"), F.coalesce(F.col(column).cast("string"), F.lit("")), F.lit(">"))
+    urn = lambda page, record, part=F.lit(""): F.concat(
+        F.lit(f"<{_PAGE}"), F.coalesce(F.col(page).cast("string"), F.lit("")), F.lit(":"), record, part, F.lit(">"))
     http = F.when(F.col("chunk") == 0, F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "payload_bytes",
         F.lit(_RECORD_END))).otherwise("")
     split = ~(F.col("last") & (F.col("chunk") == 0))
     fields = {
         "WARC-Type": F.when(F.col("chunk") > 0, "continuation").when(again, "revisit").otherwise("response"),
-        "WARC-Record-ID": F.concat(F.lit(f"<{_PAGE}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
-                                   F.when(F.col("chunk") > 0, F.concat(F.lit("#"), "chunk")).otherwise(""), F.lit(">")),
+        "WARC-Record-ID": urn("page_id", "record", F.when(F.col("chunk") > 0, F.concat(F.lit("#"), "chunk")).otherwise("")),
         "WARC-Date": F.lit(datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")),
         # White space and control characters would end the header.
         "WARC-Target-URI": F.regexp_replace("url", r"[\x00-\x20\x7F]+", "%20"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "payload_digest"),
-        "WARC-Refers-To": F.when(again, page("refers_to")),
+        "WARC-Refers-To": F.when(again, urn("refers_to.page_id", "refers_to.record")),
         "WARC-Profile": F.when(again, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
-        "WARC-Segment-Origin-ID": F.when(F.col("chunk") > 0, page("page_id")),
+        "WARC-Segment-Origin-ID": F.when(F.col("chunk") > 0, urn("page_id", "record")),
         "WARC-Segment-Number": F.when(split, (F.col("chunk") + 1).cast("string")),
         "WARC-Segment-Total-Length": F.when(split & F.col("last"), F.col("payload_bytes").cast("string")),
         "Content-Type": F.lit("application/http; msgtype=response"),
@@ -116,7 +116,7 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, chunk_chars
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Record chunks of an archive that ``write_archive`` made.
 
-    Returns ``page_id, mark, chunk, last, data`` with the payload bytes, and
+    Returns ``page_id, record, chunk, last, data`` with the payload bytes, and
     from the headers ``record_type, refers_to, declared_bytes, declared_digest``.
     """
     first = spark.read.text(path, lineSep="\r\n").where(F.startswith("value", F.lit("WARC-Warcinfo-ID: "))).head()
@@ -134,15 +134,16 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                         field("Content-Length", r"(\d+)").cast("int"))
     chunk = F.coalesce(field("WARC-Segment-Number", r"(\d+)").cast("int") - 1, F.lit(0))
     parsed = records.select(
-        field("WARC-(?:Record|Segment-Origin)-ID", rf"<{_PAGE}(-?\d+)[#\d]*>").cast("long").alias("page_id"),
+        field("WARC-Record-ID", rf"<{_PAGE}(-?\d+):[#\d]+>").cast("long").alias("page_id"),
+        field("WARC-Record-ID", rf"<{_PAGE}-?\d*:(\d+)[#\d]*>").cast("long").alias("record"),
         chunk.alias("chunk"), field("WARC-Type", r"(\w+)").alias("record_type"), block.alias("block"),
-        field("WARC-Refers-To", rf"<{_PAGE}(-?\d+)>").cast("long").alias("refers_to"),
+        field("WARC-Refers-To", rf"<{_PAGE}(-?\d+):\d+>").cast("long").alias("refers_to"),
         field("WARC-Payload-Digest", r"sha1:(\w+)").alias("declared_digest"),
         (field("WARC-Segment-Number", r"(\d+)").isNull() | field("WARC-Segment-Total-Length", r"(\d+)").isNotNull()).alias("last"))
     http = F.when(F.col("chunk") == 0, F.concat(F.substring_index(F.col("block").cast("string"), _RECORD_END, 1),
                                                 F.lit(_RECORD_END))).otherwise("")
     return parsed.withColumn("http", http).select(
-        "page_id", F.xxhash64("declared_digest").alias("mark"), "chunk", "last",
+        "page_id", "record", "chunk", "last",
         F.substring("block", F.octet_length("http") + 1, F.lit(2**31 - 1)).alias("data"), "record_type", "refers_to",
         F.regexp_extract("http", r"Content-Length: (\d+)", 1).try_cast("long").alias("declared_bytes"), "declared_digest")
 
@@ -151,16 +152,14 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     """Size, digest, record type and original of every page of an archive.
 
     Digests of responses are computed again from the stored payload. Only
-    payloads of several chunks are shuffled, to bring their chunks in order; if
-    such a page was archived twice, it is returned once.
+    payloads of several chunks are shuffled, to bring their chunks in order.
     """
     records = read_archive(spark, path)
     again = records.where("record_type = 'revisit'").select(
         "page_id", F.col("declared_bytes").alias("payload_bytes"), F.col("declared_digest").alias("payload_digest"),
         "record_type", "refers_to")
-    stored = records.where("record_type != 'revisit'").select("page_id", "mark", "chunk", "last", "data")
-    split = stored.where("NOT (chunk = 0 AND last)").dropDuplicates(["page_id", "mark", "chunk"])
-    split = split.repartition("page_id", "mark").sortWithinPartitions("page_id", "mark", "chunk")
+    stored = records.where("record_type != 'revisit'").select("page_id", "record", "chunk", "last", "data")
+    split = stored.where("NOT (chunk = 0 AND last)").repartition("record").sortWithinPartitions("record", "chunk")
     whole = stored.where("chunk = 0 AND last")
     responses = whole.mapInArrow(_digest, _DIGESTS).unionByName(split.mapInArrow(_digest, _DIGESTS))
     return responses.select("page_id", "payload_bytes", "payload_digest", F.lit("response").alias("record_type"),

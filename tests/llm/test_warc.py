@@ -68,3 +68,15 @@ def test_repeated_rows_missing_ids_and_no_pages(spark, tmp_path):
     got = sorted(((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archived_pages(spark, path).collect()), key=str)
     assert got == [(3, 1, "response", None)] * 3 + [(None, 0, "response", None), (None, 1, "response", None)]
     assert warc.archived_pages(spark, archive(spark, tmp_path / "b", [])).collect() == []
+
+
+def test_repeated_rows_come_back_from_several_chunks(spark, tmp_path):
+    html = "0123456789" * 3
+    path = archive(spark, tmp_path, [(3, html), (3, html), (None, html), (None, html), (4, html)], chunk_chars=7)
+    digest = base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
+    got = sorted(map(tuple, warc.archived_pages(spark, path).collect()), key=str)
+    assert got == [(3, 30, digest, "response", None)] * 2 + [(4, 30, digest, "revisit", 3)] + [(None, 30, digest, "response", None)] * 2
+    lines = [r.value for r in spark.read.text(path, lineSep="\r\n").collect()]
+    ids = [line.split(": ")[1] for line in lines if line.startswith("WARC-Record-ID: ")]
+    assert len(ids) == len(set(ids)) == 4 * 5 + 1
+    assert {line.split(": ")[1] for line in lines if line.startswith("WARC-Refers-To: ")} < set(ids)
