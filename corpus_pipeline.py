@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import compression, exact, mixing, pieces, simhash
-from quarry.llm.common import keep_documents, write_stage
+from quarry.llm.common import keep_best, write_stage
 from quarry.sources.tables import read_table
 
 
@@ -22,15 +22,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The longest document of each group with equal texts, white space aside."""
-    return keep_documents(docs, exact.exact_duplicates(docs).select("doc_id", "kept"))
+    """The longest document of each group with equal texts, white space aside; of several, the one with the smallest id."""
+    group = lambda rows, row: exact.exact_duplicates(rows, row).select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group"))
+    longest = -F.coalesce(F.char_length("text"), F.lit(0))
+    return keep_best(docs, group, [longest, F.isnull("doc_id"), F.col("doc_id")])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each SimHash group (3-word shingles, up to 3 bits apart)."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, distance=3)
-    return keep_documents(docs, groups.select(
-        "doc_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+    group = lambda rows, row: simhash.near_duplicates(rows, row, shingle_words=3, distance=3).select(
+        F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    return keep_best(docs, group, [F.isnull("doc_id"), F.col("doc_id")])
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

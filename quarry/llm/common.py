@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import fresh_path
@@ -110,16 +110,15 @@ def spanning_links(size: int, near: Callable[[int, np.ndarray], np.ndarray]) ->
                 left = left[~found]
 
 
-def keep_documents(docs: DataFrame, decided: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose id is ``kept`` in ``decided`` (``doc_id, kept``), which has a row for each of them.
+def keep_best(docs: DataFrame, group: Callable[[DataFrame, str], DataFrame], order: list[Column]) -> DataFrame:
+    """The row of ``docs`` that comes first by ``order`` in each of its groups.
 
-    Rows without an id stay. Rows that repeat both id and text stay once.
+    ``group`` takes the documents and the name of a column that numbers their
+    rows, and returns the ``row`` and ``group`` of each. Rows are told apart by
+    this number, so ids may be null or repeated.
     """
-    ids = decided.groupBy(F.col("doc_id").alias(doc_id)).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
-    ids = write_stage(ids.where("NOT kept OR n > 1"), "decided")
-    rest = docs.join(ids.where("NOT kept"), doc_id, "left_anti")
-    repeated = ids.where(f"kept AND `{doc_id}` IS NOT NULL")
-    if repeated.isEmpty():
-        return rest.select(docs.columns)
-    once = rest.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id, "text"])
-    return rest.join(repeated, doc_id, "left_anti").unionByName(once).select(docs.columns)
+    rows = write_stage(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    ranks = rows.select("_row", F.struct(*order, "_row").alias("rank"))
+    best = group(rows, "_row").join(ranks, F.col("row") == F.col("_row")).groupBy("group").agg(F.min("rank").alias("best"))
+    dropped = write_stage(rows.select("_row").join(best.select("best._row"), "_row", "left_anti"), "dropped")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)

@@ -20,6 +20,15 @@ def test_duplicates_go_and_the_rest_stays(spark, odd_docs, tmp_path):
     assert sorted(r.doc_id for r in kept.collect()) == [-9, 3, 6, 7, 8, 10]
 
 
+def test_duplicates_go_whatever_their_ids(spark, tmp_path):
+    """Copies without an id, and a copy whose id also stands on a row that stays."""
+    text = "one two three four five"
+    docs = documents(spark, [(None, text, None), (None, text, None), (1, text, None), (2, text, None), (2, "six seven eight", None)])
+    for stage in (corpus_pipeline.drop_exact_duplicates, corpus_pipeline.drop_near_duplicates):
+        kept = stage(spark, docs, str(tmp_path)).select("doc_id", "text").collect()
+        assert sorted(map(tuple, kept)) == [(1, text), (2, "six seven eight")]
+
+
 def test_whole_run(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     encoded = corpus_pipeline.run(spark, folder)
