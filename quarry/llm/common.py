@@ -51,6 +51,35 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20)
     pa.default_memory_pool().release_unused()
 
 
+def split_words(texts: pa.Array, characters: np.ndarray | None = None) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Words of all texts (separated by ASCII white space) and their number per text; null has none.
+
+    ``characters`` (see ``character_table``) first replaces every byte of the texts.
+    """
+    texts = texts.fill_null("")
+    if characters is not None and len(texts):
+        offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        held = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+        texts = pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets - offsets[0]), pa.py_buffer(characters[held]))
+    lists = pa.compute.ascii_split_whitespace(pa.compute.ascii_trim_whitespace(texts))
+    counts = pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+    words = lists.flatten()
+    blank = pa.compute.equal(words, "").to_numpy(zero_copy_only=False)
+    if blank.any():  # a text without words is split into one empty word
+        counts -= np.bincount(np.repeat(np.arange(len(counts)), counts)[blank], minlength=len(counts))
+        words = words.filter(pa.array(~blank))
+    return words.dictionary_encode(), counts
+
+
+def character_table(kept: str) -> np.ndarray:
+    """What becomes of each UTF-8 byte: ``kept`` ASCII characters and all others stay, A to Z in lower case, the rest are spaces."""
+    table = np.full(256, ord(" "), np.uint8)
+    table[128:] = np.arange(128, 256)
+    for character in kept:
+        table[ord(character)] = ord(character.lower())
+    return table
+
+
 def spread_blocks(rows: DataFrame, keys: list[str], salt: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Let all rows with equal ``keys`` meet each other in groups of bounded size.
 

@@ -1,5 +1,6 @@
 """Small documents that every text operator must cope with."""
 
+import duckdb
 import pytest
 
 SCHEMA = "text string, doc_id long, lang string, source string, n_chars long, label string, key long, rule string"
@@ -10,6 +11,14 @@ def documents(spark, rows):
     return spark.createDataFrame([(text, doc, lang, None, None, "x", 1, "y") for doc, text, lang in rows], SCHEMA)
 
 
+def sql_rows(sql, **tables):
+    """Rows of ``sql`` run by DuckDB over DataFrames under their names."""
+    con = duckdb.connect()
+    for name, table in tables.items():
+        con.register(name, table.toArrow())
+    return con.execute(sql).fetchall()
+
+
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     """Null, empty and blank texts, one very long word, repeated rows, equal texts and other scripts."""
