@@ -36,9 +36,6 @@ SEED = 12
 BLOCK_ROWS, BLOCK_QUERIES = 16_384, 2_048
 _QUERIES_AT_ONCE = 64
 _BYTES = BITS // 8
-_WEIGHT = np.bitwise_count(np.arange(256, dtype=np.uint8))
-# Changes to a byte of at most so many bits.
-_CHANGES = [np.flatnonzero(_WEIGHT <= most) for most in range(9)]
 
 
 def learn_rotations(sample: np.ndarray) -> np.ndarray:
@@ -74,25 +71,34 @@ def radius_for(cosine: np.ndarray) -> np.ndarray:
 
 
 class MultiIndex:
-    """An index of codes for each of their bytes."""
+    """An index of codes for each of their bytes: the rows with each value, as a bitmap."""
 
     def __init__(self, codes: np.ndarray):
         self.words = codes.view(np.uint64)
-        self.order = np.argsort(codes, axis=0, kind="stable").T
-        self.starts = np.array([np.searchsorted(codes[rows, k], np.arange(257)) for k, rows in enumerate(self.order)])
+        rows = np.arange(len(codes))
+        same = np.zeros((_BYTES, 256, -(-len(codes) // 64) * 8), np.uint8)
+        for k in range(_BYTES):
+            np.bitwise_or.at(same[k], (codes[:, k], rows >> 3), np.uint8(128) >> (rows & 7).astype(np.uint8))
+        self.near = [same.view(np.uint64)]
+
+    def _within_byte(self, reach: int) -> np.ndarray:
+        """Per byte and value, the rows that differ from the value in at most ``reach`` bits of this byte."""
+        while len(self.near) <= reach:  # one bit further than before, in any of the eight
+            last, values = self.near[-1], np.arange(256)
+            wider = last.copy()
+            for bit in range(8):
+                wider |= last[:, values ^ (1 << bit)]
+            self.near.append(wider)
+        return self.near[reach]
 
     def within(self, codes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a query and an indexed code that differ in at most ``radius`` bits."""
-        seen = np.zeros((len(codes), len(self.words)), bool)
+        seen = np.zeros((len(codes), self.near[0].shape[2]), np.uint64)
         for k in range(min(_BYTES, radius + 1)):
             # If byte k differs in more than (radius - k) // bytes bits for every k, the codes differ in more than radius.
-            near = codes[:, k, None] ^ _CHANGES[min(8, (radius - k) // _BYTES)]
-            first = self.starts[k][near].ravel()
-            sizes = self.starts[k][near + 1].ravel() - first
-            places = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
-            seen[np.repeat(np.arange(len(codes)), sizes.reshape(near.shape).sum(axis=1)), self.order[k][places]] = True
-        query, row = np.nonzero(seen)
-        apart = np.bitwise_count(codes.view(np.uint64)[query] ^ self.words[row]).sum(axis=1)
+            seen |= self._within_byte(min(8, (radius - k) // _BYTES))[k][codes[:, k]]
+        query, row = np.nonzero(np.unpackbits(seen.view(np.uint8), axis=1, count=len(self.words)).view(bool))
+        apart = sum(np.bitwise_count(code[query] ^ word[row]) for code, word in zip(codes.view(np.uint64).T.copy(), self.words.T.copy()))
         return query[apart <= radius], row[apart <= radius]
 
 
@@ -119,17 +125,16 @@ def _nearest_in_block(rotations: np.ndarray, count: int) -> Callable[[pa.Table],
                 other = ids[row] != asking[left[query]]
                 query, row = query[other], row[other]
                 scores = np.einsum("ij,ij->i", queries[left[query]], rows[row])
-                order = np.lexsort((ids[row], -scores, query))
-                query, row, scores = query[order], row[order], scores[order]
-                sizes = np.bincount(query, minlength=len(left))
-                rank = np.arange(len(query)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                needed = np.full(len(left), min(BITS, radius + _BYTES))
-                last = rank == count - 1
-                needed[query[last]] = np.minimum(BITS, radius_for(scores[last] / (norms[left[query[last]]] * longest)))
+                table = np.full((len(left), max(len(ids), count)), -np.inf)
+                table[query, row] = scores
+                worst = np.partition(table, -count, axis=1)[:, -count]  # of those to return; -inf if too few were found
+                needed = np.where(worst > -np.inf, radius_for(worst / (norms[left] * longest)), radius + _BYTES)
                 done = (needed <= radius) | (radius == BITS)
-                best = done[query] & (rank < count)
+                best = np.flatnonzero(done[query] & (scores >= worst[query]))
+                best = best[np.lexsort((ids[row[best]], -scores[best], query[best]))]
+                best = best[np.arange(len(best)) - np.searchsorted(query[best], query[best]) < count]
                 found.append((asking[left[query[best]]], ids[row[best]], scores[best]))
-                left, radius = left[~done], max(needed[~done], default=0)
+                left, radius = left[~done], min(BITS, max(needed[~done], default=0))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     return search
