@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,25 @@ def test_words_of_one_code_have_their_own_probabilities(spark, monkeypatch):
         assert alone[3] == pytest.approx(sum(pair) + 2 * np.log(5 / 7))
 
 
+def test_equals_scoring_word_by_word(spark, odd_docs):
+    """Every probability from the network's weights and the counts of all words, one word at a time."""
+    corpus = odd_docs.unionByName(documents(spark, [(20, "one two one rare", None), (21, "two one five one two", None)]))
+    network = pl.fit_network(corpus)
+    texts = {r.doc_id: (r.text or "").encode().split() for r in corpus.collect()}
+    counts = Counter(word for r in corpus.collect() for word in (r.text or "").encode().split())
+    ranked = sorted(counts, key=lambda word: (-counts[word], word))
+    code = {word: k for k, word in enumerate(ranked)}  # few enough words for codes of their own
+    w = {name: values.astype(float) for name, values in network.weights.items()}
+    for row in pl.score_documents(corpus, network).collect():
+        padded, total = [pl.PAD] * 2 + [code[word] for word in texts[row.doc_id]] + [pl.PAD] * 2, 0.0
+        for at in range(2, len(padded) - 2):
+            hidden = np.tanh(sum(w["inputs"][k][padded[at + offset]] for k, offset in enumerate(pl.OFFSETS)))
+            scores, (kind, member) = hidden @ w["outputs"], divmod(padded[at], pl.MEMBERS)
+            for part, right in ((scores[:pl.CLASSES] + w["classes"], kind), (scores[pl.CLASSES:] + w["members"][kind], member)):
+                total += part[right] - np.log(np.exp(part).sum())
+        assert row.log_likelihood == pytest.approx(total, rel=1e-4, abs=1e-9)
+
+
 def test_no_documents(spark):
     none = documents(spark, [])
     assert pl.score_documents(none, pl.fit_network(none)).collect() == []
