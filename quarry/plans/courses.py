@@ -279,9 +279,8 @@ def stream_course_popularity(spark: SparkSession, data_dir: str, output: str | N
 
     Each batch's changed course counts are logged under ``output``; the
     checkpoint holds the pairs already seen, so a stop and restart neither
-    loses nor double-counts a pair. Micro-batches fire every 10 seconds and
-    the run stops once the views present have been processed. The returned
-    counts equal ``course_popularity`` over the same rows.
+    loses nor double-counts a pair. The run stops once the views present have
+    been processed. The returned counts equal ``course_popularity`` over the same rows.
     """
     from pyspark.sql import types as T
 
@@ -293,7 +292,7 @@ def stream_course_popularity(spark: SparkSession, data_dir: str, output: str | N
     checkpoint = checkpoint or fresh_path(spark, "stream_course_popularity-checkpoint")
     views = stream_table(spark, data_dir, "chapter_views", max_files_per_trigger=max_files_per_trigger)
     counts = streaming_popularity(views, _chapters(spark, data_dir))
-    run_until_caught_up(start_update_log(counts, output, checkpoint, trigger), trigger)
+    run_until_caught_up(start_update_log(counts, output, checkpoint, ["course_id"], trigger), trigger)
     schema = T.StructType([*counts.schema.fields, T.StructField("batch_id", T.LongType())])
     return latest_by_key(spark, output, ["course_id"], schema).select("course_id", "views")
 

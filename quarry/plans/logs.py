@@ -95,10 +95,10 @@ def stream_log_levels(spark: SparkSession, data_dir: str, output: str | None = N
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the log lines as a stream and key each by level (stateless), appending to ``output``.
 
-    Micro-batches fire every 10 seconds (``trigger``); the run stops once the
-    files present have been processed, and rerunning with the same checkpoint
-    continues where the last run left off. ``{"availableNow": True}`` replays
-    in as many batches as ``max_files_per_trigger`` allows.
+    The run stops once the files present have been processed, in as many batches
+    as ``max_files_per_trigger`` allows, and rerunning with the same checkpoint
+    continues where the last run left off. A ``trigger`` such as
+    ``{"processingTime": "10 seconds"}`` fires batches at regular times.
     """
     from quarry.streaming.logs import stream_levels
     from quarry.streaming.sinks import run_until_caught_up, start_append
@@ -116,7 +116,7 @@ def _windowed_job(spark, data_dir, build, keys, label, output, checkpoint, trigg
 
     output, checkpoint = _stream_paths(spark, label, output, checkpoint)
     counts = build(_log_stream(spark, data_dir, max_files_per_trigger))
-    run_until_caught_up(start_update_log(counts, output, checkpoint, trigger), trigger)
+    run_until_caught_up(start_update_log(counts, output, checkpoint, keys, trigger), trigger)
     schema = T.StructType([*counts.schema.fields, T.StructField("batch_id", T.LongType())])
     return latest_by_key(spark, output, keys, schema).select(*counts.columns)
 
@@ -154,10 +154,11 @@ def stream_level_sliding_count(spark: SparkSession, data_dir: str, output: str |
     carries the window state across restarts. Returns the current counts.
     """
     from quarry.streaming.logs import sliding_level_counts
+    from quarry.streaming.sinks import TEN_SECONDS
 
     return _windowed_job(spark, data_dir, lambda s: sliding_level_counts(s, watermark=watermark),
                          ["window_start", "level"], "stream_level_sliding_count", output, checkpoint,
-                         trigger, max_files_per_trigger)
+                         trigger or TEN_SECONDS, max_files_per_trigger)
 
 
 def stream_level_tumbling_count(spark: SparkSession, data_dir: str, output: str | None = None,

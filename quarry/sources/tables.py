@@ -57,6 +57,18 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern with ``*``; none if there is no such folder."""
+    fs, hpattern = _fs(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(hpattern) or []]
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files in a folder."""
+    fs, hpath = _fs(spark, path)
+    return fs.getContentSummary(hpath).getLength()
+
+
 def _versions(spark: SparkSession, root: str, committed_only: bool) -> list[int]:
     fs, hroot = _fs(spark, root)
     if not fs.exists(hroot):

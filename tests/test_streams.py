@@ -133,3 +133,65 @@ def test_unreadable_log_is_an_error(spark, tmp_path):
     (tmp_path / "log" / "batch_id=0" / "part-0.parquet").write_bytes(b"not parquet")
     with pytest.raises(Exception):
         latest_by_key(spark, str(tmp_path / "log"), ["k"], spark.createDataFrame([], schema).schema).collect()
+
+
+@pytest.fixture
+def update_log(spark, tmp_path):
+    """An update log of 30 batches, each changing some of 40 keys, and its current result."""
+    from pyspark.sql import functions as F
+
+    output, current = str(tmp_path / "log"), {}
+    for batch in range(30):
+        rows = spark.range(batch % 7, 40, 3).select("id", (F.col("id") * 1000 + batch).alias("n"), F.lit(batch).cast("long").alias("batch_id"))
+        rows.write.parquet(f"{output}/batch_id={batch}")
+        current |= {row.id: row.n for row in rows.collect()}
+    return output, current
+
+
+def _current(spark, output):
+    from quarry.streaming.sinks import latest_by_key
+
+    return {row.id: row.n for row in latest_by_key(spark, output, ["id"]).collect()}
+
+
+def test_snapshot_bounds_what_is_read(spark, update_log):
+    from quarry.streaming import sinks
+
+    output, current = update_log
+    assert sinks.snapshot_due(spark, output) and _current(spark, output) == current
+    sinks.write_snapshot(spark, output, ["id"])
+    snapshot, batches = sinks.log_parts(spark, output)
+    assert "upto=29/" in snapshot and not batches and not sinks.snapshot_due(spark, output)
+    assert _current(spark, output) == current
+    spark.createDataFrame([(5, -1, 30), (99, 7, 30)], "id long, n long, batch_id long").write.parquet(f"{output}/batch_id=30")
+    assert {file.rpartition("/")[0] for file in sinks.latest_by_key(spark, output, ["id"]).inputFiles()} == {
+        part.replace("file:/", "file:///") for part in (snapshot, f"file:{output}/batch_id=30")}
+    assert _current(spark, output) == current | {5: -1, 99: 7}
+    sinks.write_snapshot(spark, output, ["id"])
+    assert _current(spark, output) == current | {5: -1, 99: 7}
+
+
+def test_interrupted_snapshot_and_repeated_batch_change_nothing(spark, update_log):
+    from quarry.streaming import sinks
+
+    output, current = update_log
+    unfinished = os.path.join(output, "snapshots", "upto=29", "stopped")
+    os.makedirs(unfinished)
+    shutil.copy(next(os.path.join(output, "batch_id=0", name) for name in os.listdir(os.path.join(output, "batch_id=0"))
+                     if name.endswith(".parquet")), unfinished)
+    assert _current(spark, output) == current
+    sinks.write_snapshot(spark, output, ["id"])
+    assert _current(spark, output) == current
+    spark.read.parquet(f"{output}/batch_id=29").write.mode("append").parquet(f"{output}/batch_id=29")
+    assert _current(spark, output) == current
+
+
+def test_stream_takes_snapshots_while_it_runs(spark, data_root, tmp_path, monkeypatch):
+    from quarry.streaming import sinks
+
+    monkeypatch.setattr(sinks, "FEWEST_BATCHES", 2)
+    source, data_dir = os.path.join(data_root, "sf0.001"), str(tmp_path / "in")
+    _chunked_table(os.path.join(source, "log_lines.parquet"), data_dir, "log_lines", "received_at", 5, 5)
+    result = logs.stream_message_volume(spark, data_dir, output=str(tmp_path / "out"), trigger={"availableNow": True}, max_files_per_trigger=1)
+    assert_matches_sql(result, logs.STREAM_MESSAGE_VOLUME_SQL, source)
+    assert sinks.log_parts(spark, str(tmp_path / "out"))[0]
