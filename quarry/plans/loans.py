@@ -23,10 +23,11 @@ from quarry.operators.clean import apply_fills, fill_strings, fit_fills
 from quarry.operators.profile import (approx_quantiles, category_index, describe_columns,
                                       exact_quantiles, greatest_with_count, null_counts,
                                       target_correlation, value_counts)
-from quarry.operators.relational import grid_count, merge_by_key
+from quarry.operators.relational import grid_count
 from quarry.session import fresh_path
+from quarry.sources.keyed import create_keyed_table, merge_into
 from quarry.sources.schemas import LOAN_HISTORY
-from quarry.sources.tables import commit_version, move_table, read_table, table_folder, write_table
+from quarry.sources.tables import read_table, write_table
 from quarry.sources.text import scan_csv
 
 CATEGORICAL = ["Gender", "Married", "Dependents", "Education", "Self_Employed", "Property_Area"]
@@ -135,20 +136,16 @@ def loan_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_upsert(spark: SparkSession, data_dir: str, master: str | None = None) -> DataFrame:
     """Merge new applications into the master table by ``Loan_ID``, the new side winning.
 
-    ``master`` names a catalogue table; without one, a new table starts from
-    the de-duplicated history. A merge writes a new version of the files and
-    then moves the table to it, so readers see the old master until the new one
-    is complete. Requests that the master already holds cause no write.
+    ``master`` names a table of the catalogue; without one, a new table starts
+    from the de-duplicated history. The table lies in hash buckets. A merge
+    rewrites the buckets that hold new or changed applications, and readers see
+    the old master until all of them are written. Requests that the master
+    already holds cause no write.
     """
     master = master or f"loan_master_{uuid.uuid4().hex[:12]}"
     if not spark.catalog.tableExists(master):
-        first = commit_version(applications(history(spark, data_dir)).select(*COLUMNS), fresh_path(spark, "loan_master"))
-        spark.catalog.createTable(master, first, "parquet", LOAN_HISTORY)
-    base = spark.table(master)
-    incoming = applications(requests(spark, data_dir)).withColumn("Loan_Status", F.lit(None).cast("string")).select(*COLUMNS)
-    if not incoming.subtract(base).isEmpty():
-        merged = merge_by_key(base, incoming, ["Loan_ID"])
-        move_table(spark, master, commit_version(merged, table_folder(spark, master).rpartition("/")[0]))
+        create_keyed_table(applications(history(spark, data_dir)).select(*COLUMNS), master, ["Loan_ID"], fresh_path(spark, "loan_master"))
+    merge_into(spark, master, applications(requests(spark, data_dir)))
     return spark.table(master)
 
 

@@ -104,18 +104,6 @@ def commit_version(df: DataFrame, root: str) -> str:
     return write_table(df, version_path(root, max(versions) + 1 if versions else 0))
 
 
-def table_folder(spark: SparkSession, name: str) -> str:
-    """Folder of a catalogue table's files."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-    return rows[-1].data_type.rstrip("/")
-
-
-def move_table(spark: SparkSession, name: str, path: str) -> None:
-    """Let a catalogue table read the files in ``path`` from now on."""
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-    spark.catalog.refreshTable(name)
-
-
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a DataFrame as a Parquet table and return its path."""
     df.write.mode(mode).parquet(path)

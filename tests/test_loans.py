@@ -8,8 +8,8 @@ from quarry.operators.clean import apply_fills, fit_fills
 from quarry.operators.profile import exact_quantiles
 from quarry.operators.relational import merge_by_key
 from quarry.plans import loans
+from quarry.sources import keyed
 from quarry.sources.schemas import LOAN_HISTORY
-from quarry.sources.tables import table_folder
 from tests.sql_compare import assert_matches_sql
 
 SQL_JOBS = [
@@ -91,19 +91,20 @@ def test_merge_by_key_right_wins(spark):
     assert got == {401: "a", 404: "b", 801: "x", 802: "y", 803: "z", 808: "w"}
 
 
-def _versions(spark, table):
-    folder = Path(table_folder(spark, table).removeprefix("file:")).parent
-    return folder, sorted(p.name for p in folder.iterdir())
+def _files(spark, table):
+    """All files below the table's folder, whether it reads them or not."""
+    root = next(r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect() if r.key == "root")
+    return {str(path) for path in Path(root.removeprefix("file:")).rglob("*.parquet")}
 
 
 def test_upsert_replaces_the_master_and_a_rerun_writes_nothing(spark, sf001):
     first = sorted(map(tuple, loans.loan_upsert(spark, sf001, master="master_a").collect()), key=repr)
     assert len({r[0] for r in first}) == len(first)
     assert sorted(map(tuple, spark.table("master_a").collect()), key=repr) == first
-    folder, before = _versions(spark, "master_a")
-    assert before == ["version=0", "version=1"]
+    before = _files(spark, "master_a")
+    assert before
     assert sorted(map(tuple, loans.loan_upsert(spark, sf001, master="master_a").collect()), key=repr) == first
-    assert _versions(spark, "master_a") == (folder, before)
+    assert _files(spark, "master_a") == before
 
 
 def test_keyed_split_share_and_stability(spark, sf001):
@@ -194,15 +195,15 @@ def test_approx_quantiles_without_values(spark):
 
 
 def test_upsert_after_a_failed_merge(spark, sf001, monkeypatch):
-    """The old master stays readable, and the next merge passes over the half-written version."""
-    merge = loans.merge_by_key
+    """The old master stays readable, and the next merge passes over the half-written buckets."""
+    merge = keyed.merge_by_key
     broken = lambda *a: merge(*a).withColumn("Gender", F.raise_error(F.lit("disk full")).cast("string"))
-    monkeypatch.setattr(loans, "merge_by_key", broken)
+    monkeypatch.setattr(keyed, "merge_by_key", broken)
     with pytest.raises(Exception, match="disk full"):
         loans.loan_upsert(spark, sf001, master="master_b")
     history = spark.read.parquet(f"{sf001}/loan_history.parquet")
     assert spark.table("master_b").count() == history.select("Loan_ID").distinct().count()
-    monkeypatch.setattr(loans, "merge_by_key", merge)
+    monkeypatch.setattr(keyed, "merge_by_key", merge)
     merged = loans.loan_upsert(spark, sf001, master="master_b")
     assert merged.count() == merged.select("Loan_ID").distinct().count() > history.select("Loan_ID").distinct().count()
 
