@@ -21,7 +21,9 @@ from quarry.functions.udfs import flag_rows, register_sql_function
 from quarry.operators.clean import apply_fills, fit_fills
 from quarry.operators.profile import null_counts
 from quarry.operators.relational import count_by, distinct_sorted, pivot_count, top_rows
+from quarry.sources.schemas import CAR_LISTINGS
 from quarry.sources.tables import read_table
+from quarry.sources.text import compare_types, scan_csv_infer
 from quarry.sources.views import sql_view
 
 CATEGORICAL = ["seller", "offerType", "abtest", "vehicleType", "gearbox", "model",
@@ -319,3 +321,12 @@ def listing_screen(spark: SparkSession, data_dir: str,
     ``problems`` gets a whole listing as a dictionary.
     """
     return flag_rows(_listings(spark, data_dir), problems, "listing_id", "problems")
+
+
+def car_csv_types(spark: SparkSession, path: str) -> DataFrame:
+    """Load car listings from CSV files by the types that their values show, and compare these with the declared ones.
+
+    Quotes inside a field are doubled, and quoted fields may hold commas and
+    line breaks; each file is therefore read by one task.
+    """
+    return compare_types(scan_csv_infer(spark, path, escape='"', multiLine=True), CAR_LISTINGS)

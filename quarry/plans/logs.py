@@ -183,3 +183,35 @@ def stream_message_volume(spark: SparkSession, data_dir: str, output: str | None
     return _windowed_job(spark, data_dir, lambda s: message_volume(s, watermark=watermark),
                          ["window_start"], "stream_message_volume", output, checkpoint,
                          trigger, max_files_per_trigger)
+
+
+def sent_time(value) -> F.Column:
+    """The instant written like ``Tue Mar 04 12:59:50 UTC 2025``, else null; the weekday is not checked."""
+    form = r"^[A-Za-z]{3} ([A-Za-z]{3} [0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}) UTC ([0-9]{4})\z"
+    plain = F.regexp_replace(value, form, "$3 $1 $2 +0000")
+    return F.when(value.rlike(form), F.try_to_timestamp(plain, F.lit("yyyy MMM dd HH:mm:ss xx")))
+
+
+def stream_log_files(spark: SparkSession, path: str, output: str | None = None, checkpoint: str | None = None,
+                     trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Turn text files of log lines into ``level, sent_at, detail`` rows while they arrive in the folder ``path``.
+
+    A line with a valid time between its first and second comma is a message.
+    All other lines go to the table's quarantine part, ``message=false``, with
+    their text in ``line``. The file sink writes each batch in one step, and a
+    run with the same checkpoint continues where the last one stopped, so no
+    line is lost or doubled. Returns the messages so far.
+    """
+    from quarry.sources.text import split_fields
+    from quarry.streaming.sinks import run_until_caught_up, start_append
+
+    output, checkpoint = _stream_paths(spark, "stream_log_files", output, checkpoint)
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else spark.readStream
+    line, fields = F.col("value"), split_fields(F.col("value"), ",")
+    sent = sent_time(F.trim(F.get(fields, F.lit(1))))
+    detail = F.when(F.size(fields) > 2, F.trim(F.array_join(F.slice(fields, 3, F.greatest(F.size(fields) - 2, F.lit(0))), ",")))
+    parsed = reader.text(path).select(
+        F.when(sent.isNotNull(), text_before(line)).alias("level"), sent.alias("sent_at"),
+        F.when(sent.isNotNull(), detail).alias("detail"), F.when(sent.isNull(), line).alias("line"), sent.isNotNull().alias("message"))
+    run_until_caught_up(start_append(parsed, output, checkpoint, trigger, partition_by=["message"]), trigger)
+    return spark.read.schema(parsed.schema).parquet(output).where("message").select("level", "sent_at", "detail")

@@ -21,9 +21,58 @@ def scan_csv(spark: SparkSession, path: str, header: bool = True,
     return reader.csv(path)
 
 
-def scan_csv_infer(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with inferred column types (an extra pass); an empty field is null."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+# Types that a column of texts may have, the narrowest first, with the form of their values; a column that fits none is text.
+INFERRED_TYPES = {
+    "int": r"^[+-]?[0-9]+\z",
+    "long": r"^[+-]?[0-9]+\z",
+    "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z",
+    "timestamp": r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T].*)?\z",
+    "boolean": r"^(?i)(true|false)\z",
+}
+
+
+def infer_types(texts: DataFrame) -> dict[str, str]:
+    """The first of ``INFERRED_TYPES`` that fits all values of each text column, else ``string``, in one aggregate.
+
+    Spaces around a value do not matter, and nulls and empty texts fit any type.
+    A column without other values is text.
+    """
+    def fits(column: str, name: str) -> Column:
+        value = F.trim(F.col(f"`{column}`"))
+        return F.bool_and(F.when(value != "", value.rlike(INFERRED_TYPES[name]) & value.try_cast(name).isNotNull()))
+
+    found = texts.agg(*[F.array(*[fits(c, name) for name in INFERRED_TYPES]) for c in texts.columns]).first()
+    return {c: next((name for name, fit in zip(INFERRED_TYPES, row) if fit), "string") for c, row in zip(texts.columns, found)}
+
+
+def scan_csv_infer(spark: SparkSession, path: str, **options) -> DataFrame:
+    """CSV files with a header line each, every column in the type that its values show.
+
+    The files are read once to find the types and again when the rows are used.
+    An empty field is null. Texts keep their spaces.
+    """
+    texts = scan_csv(spark, path, **options)
+    types = infer_types(texts)
+    return texts.select(*[
+        F.col(f"`{c}`") if types[c] == "string" else F.trim(F.col(f"`{c}`")).try_cast(types[c]).alias(c) for c in texts.columns])
+
+
+def compare_types(df: DataFrame, declared: T.StructType) -> DataFrame:
+    """``column, declared_type, inferred_type, filled, differs``: a loaded table's types beside the declared ones.
+
+    ``filled`` counts the values that are neither null nor blank text. A declared
+    column that the table lacks has no inferred type, and one that was not declared no declared type.
+    """
+    def names(schema: T.StructType) -> dict[str, str]:
+        return {f.name: "long" if isinstance(f.dataType, T.LongType) else f.dataType.simpleString() for f in schema.fields}
+
+    wanted, found = names(declared), names(df.schema)
+    filled = {c: F.count_if(F.trim(F.col(f"`{c}`").cast("string")) != "") if c in found else F.lit(0).cast("long")
+              for c in [*wanted, *[c for c in found if c not in wanted]]}
+    text = lambda value: F.lit(value).cast("string")
+    rows = [F.struct(F.lit(c).alias("column"), text(wanted.get(c)).alias("declared_type"), text(found.get(c)).alias("inferred_type"),
+                     count.alias("filled"), F.lit(wanted.get(c) != found.get(c)).alias("differs")) for c, count in filled.items()]
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def scan_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -43,10 +43,10 @@ def _writer(stream: DataFrame, checkpoint: str, trigger: dict | None, name: str
 
 
 def start_append(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
-                 name: str | None = None) -> StreamingQuery:
+                 name: str | None = None, partition_by: list[str] = ()) -> StreamingQuery:
     """Append a stateless stream to a Parquet folder (exactly-once file sink)."""
     return (_writer(stream, checkpoint, trigger, name).format("parquet").option("path", output)
-            .outputMode("append").start())
+            .partitionBy(*partition_by).outputMode("append").start())
 
 
 def start_update_log(stream: DataFrame, output: str, checkpoint: str, keys: list[str], trigger: dict | None = None,

@@ -102,3 +102,30 @@ def test_versioned_table_ignores_uncommitted_versions(spark, tmp_path):
     path = commit_version(spark.range(5), root)
     assert path == version_path(root, 2) and latest_version(spark, root) == 2
     assert spark.read.parquet(version_path(root, 0)).count() == 3
+
+
+def test_types_inferred_from_values(spark):
+    """Values made up for this test, one column for each rule."""
+    columns = {
+        "int": ([" 7 ", "-12", None, ""], "int"), "wide": (["2147483648", "1"], "long"), "huge": (["9223372036854775808"], "double"),
+        "exponent": (["1e-3", "4.", ".5", "+2"], "double"), "grouped": (["4.500,00", "1"], "string"), "nan": (["NaN"], "string"),
+        "suffix": (["1d"], "string"), "time": (["2025-01-06 00:00:00.000001", "2025-02-03"], "timestamp"), "year": (["2025", "7"], "int"),
+        "no time": (["2025-13-01"], "string"), "flag": (["TRUE", " false"], "boolean"), "mixed": (["true", "1"], "string"),
+        "blank": (["  ", None], "string"), "a.b": (["5"], "int"),
+    }
+    height = max(len(values) for values, _ in columns.values())
+    rows = list(zip(*[values + [None] * (height - len(values)) for values, _ in columns.values()]))
+    texts = spark.createDataFrame(rows, T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+    assert text.infer_types(texts) == {c: expected for c, (_, expected) in columns.items()}
+    assert set(text.infer_types(texts.limit(0)).values()) == {"string"}
+
+
+def test_csv_loaded_by_inferred_types_and_compared(spark, tmp_path):
+    for part, lines in enumerate((["a,b,c", '1, 2.5 ,"x, y"', ",,"], ["a,b,c", "30000000000,1,''"])):
+        _write(tmp_path / f"{part}.csv", lines)
+    loaded = text.scan_csv_infer(spark, str(tmp_path))
+    assert loaded.dtypes == [("a", "bigint"), ("b", "double"), ("c", "string")]
+    assert {tuple(r) for r in loaded.collect()} == {(1, 2.5, "x, y"), (None, None, None), (30_000_000_000, 1.0, "''")}
+    declared = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("c", T.StringType()), T.StructField("d", T.StringType())])
+    assert [tuple(r) for r in text.compare_types(loaded, declared).collect()] == [
+        ("a", "int", "long", 2, True), ("c", "string", "string", 2, False), ("d", "string", None, 0, True), ("b", None, "double", 2, True)]

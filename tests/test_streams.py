@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import shutil
 
@@ -49,7 +50,6 @@ def test_sliding_count_survives_restart_across_batches(spark, data_root, tmp_pat
 
 
 def test_late_row_within_watermark_is_counted(spark, tmp_path):
-    import datetime as dt
     import pyarrow as pa
 
     folder = tmp_path / "in" / "log_lines.parquet"
@@ -195,3 +195,29 @@ def test_stream_takes_snapshots_while_it_runs(spark, data_root, tmp_path, monkey
     result = logs.stream_message_volume(spark, data_dir, output=str(tmp_path / "out"), trigger={"availableNow": True}, max_files_per_trigger=1)
     assert_matches_sql(result, logs.STREAM_MESSAGE_VOLUME_SQL, source)
     assert sinks.log_parts(spark, str(tmp_path / "out"))[0]
+
+
+def test_log_files_become_a_typed_table_across_restarts(spark, tmp_path):
+    """Log lines made up for this test; files arrive between runs, and one run stops before its last commit."""
+    time = "Tue Mar 04 12:59:50 UTC 2025"
+    files = [
+        [f"WARN , {time}", f"info,{time}, a , b ,", "", "no comma"],
+        [f"WARN , {time}", f"  ,  Xyz Feb 28 00:00:00 UTC 2024  ,", "ERROR , Fri Feb 30 00:00:00 UTC 2024", f"a,b,{time}"],
+        [f"FETAL,{time}", "late , Tue Mar 04 25:00:00 UTC 2025"],
+    ]
+    folder, places = tmp_path / "in", {"output": str(tmp_path / "out"), "checkpoint": str(tmp_path / "first")}
+    folder.mkdir()
+    for k, lines in enumerate(files[:2]):
+        (folder / f"{k}.log").write_text("\n".join(lines) + "\n")
+    logs.stream_log_files(spark, str(folder), **places, max_files_per_trigger=1)
+    commits = sorted((tmp_path / "first" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    assert len(commits) == 2
+    shutil.copytree(places["checkpoint"], tmp_path / "second", ignore=lambda at, names: [
+        name for name in names if at.endswith("commits") and commits[-1].name in name])
+    (folder / "2.log").write_text("\n".join(files[2]) + "\n")
+    got = logs.stream_log_files(spark, str(folder), **places | {"checkpoint": str(tmp_path / "second")})
+    sent = dt.datetime(2025, 3, 4, 12, 59, 50)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted([
+        ("WARN", sent, None), ("info", sent, "a , b ,"), ("WARN", sent, None), ("", dt.datetime(2024, 2, 28), ""), ("FETAL", sent, None)], key=repr)
+    aside = spark.read.parquet(places["output"]).where("NOT message")
+    assert sorted(r.line for r in aside.collect()) == sorted(["", "no comma", files[1][2], files[1][3], files[2][1]])
