@@ -1,7 +1,7 @@
 """Fitting and applying fill values for missing data.
 
-Fill values are fitted in one aggregate over the rows they are learnt from
-and come back to the driver as one small row; applying them is a projection
+Fill values are fitted in one aggregate over the rows they are learnt from,
+after the search for quantiles if there are any, and come back to the driver as one small row; applying them is a projection
 with literals, so the rows being filled are never joined or shuffled.
 """
 
@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.profile import exact_quantile
+from quarry.operators.profile import quantile_picks
 
 
 def fit_fills(df: DataFrame, greatest: list[str] = (), mode: list[str] = (),
               quantiles: dict[str, float] | None = None, mean: list[str] = ()) -> dict:
-    """Fill value per column, all in one aggregate.
+    """Fill value per column.
 
     ``greatest``: the greatest value (by value, not by frequency).
     ``mode``: the most frequent value, the smallest one on ties.
@@ -25,8 +25,8 @@ def fit_fills(df: DataFrame, greatest: list[str] = (), mode: list[str] = (),
     """
     exprs = [F.max(c).alias(c) for c in greatest]
     exprs += [F.mode(c, True).alias(c) for c in mode]
-    exprs += [exact_quantile(c, p).cast(df.schema[c].dataType).alias(c)
-              for c, p in (quantiles or {}).items()]
+    targets = list((quantiles or {}).items())
+    exprs += [pick.alias(c) for (c, _), pick in zip(targets, quantile_picks(df, targets))]
     exprs += [F.avg(c).alias(c) for c in mean]
     if not exprs:
         return {}

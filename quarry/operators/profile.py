@@ -6,6 +6,9 @@ explodes it, so a table is scanned once however many columns are profiled.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,20 +138,93 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     return _explode_structs(df, structs)
 
 
-def exact_quantile(col: str, p: float) -> Column:
-    """The smallest value v with at least a share ``p`` of the non-null values <= v.
+# Exact quantiles are picked from at most so many values; the sketches that lead there have this accuracy.
+VALUES_AT_ONCE = 100_000
+SKETCH_ACCURACY = 10_000
+
+
+def quantile_picks(df: DataFrame, targets: list[tuple[str, float]]) -> list[Column]:
+    """Aggregates over ``df`` that give the exact quantiles ``(column, p)``: the smallest value v with at least a share ``p`` of the non-null values <= v.
 
-    Always a value of the data, never interpolated. Memory grows with the
-    number of distinct values, not rows.
+    A sketch brackets each quantile between two values of the column. Counting
+    the rows around them either settles it or leaves the values in between,
+    which are bracketed again until few enough are left to pick from. Memory
+    is bounded whatever the number of distinct values, and each round leaves
+    about one value in thousands. The result is a value of the data, never
+    interpolated, or null without any.
     """
-    return F.expr(f"percentile_disc({float(p)!r}) WITHIN GROUP (ORDER BY `{col}`)")
+    return [search.pick() for search in _narrow(df, [_QuantileSearch(df, column, p) for column, p in targets])]
+
+
+class _QuantileSearch:
+    """The values among which a quantile lies: those between two bounds, or a single one."""
+
+    def __init__(self, df: DataFrame, column: str, p: float):
+        self.column, self.type, self.share = column, df.schema[column].dataType, float(p)
+        self.inside, self.rows, self.rank, self.value = F.col(f"`{column}`").isNotNull(), None, None, None
+
+    def values(self) -> Column:
+        return F.when(self.inside, F.col(f"`{self.column}`"))
+
+    def bound(self, value) -> Column:
+        return F.lit(value).cast(self.type)
+
+    def open(self) -> bool:
+        return self.value is None and (self.rows is None or self.rows > VALUES_AT_ONCE)
+
+    def sketch(self) -> Column:
+        """Rows left, and values just below and above the quantile."""
+        margin = 2 / SKETCH_ACCURACY
+        shares = [max(0.0, self.share - margin), min(1.0, self.share + margin)]
+        return F.struct(F.count(self.values()), F.percentile_approx(self.values(), shares, SKETCH_ACCURACY))
+
+    def counts(self, low, high) -> Column:
+        """Rows up to the lower value, below the upper one, and up to it."""
+        at, low, high = self.values(), self.bound(low), self.bound(high)
+        return F.struct(F.count_if(at < low), F.count_if(at <= low), F.count_if(at < high), F.count_if(at <= high))
+
+    def cut(self, low, high, counts) -> None:
+        """Keep the part that holds the quantile."""
+        under_low, to_low, under_high, to_high = counts
+        at, low_bound, high_bound = F.col(f"`{self.column}`"), self.bound(low), self.bound(high)
+        if under_low < self.rank <= to_low:
+            self.value = low
+        elif under_high < self.rank <= to_high:
+            self.value = high
+        else:
+            part, before, end = next((part, before, end) for part, before, end in (
+                (at < low_bound, 0, under_low), ((at > low_bound) & (at < high_bound), to_low, under_high),
+                (at > high_bound, to_high, self.rows)) if before < self.rank <= end)
+            self.inside, self.rows, self.rank = self.inside & part, end - before, self.rank - before
+            self.share = (self.rank - 0.5) / self.rows
+
+    def pick(self) -> Column:
+        if self.value is not None:
+            return self.bound(self.value)
+        return F.get(F.array_sort(F.collect_list(self.values())), self.rank - 1)
+
+
+def _narrow(df: DataFrame, searches: list[_QuantileSearch]) -> list[_QuantileSearch]:
+    while left := [search for search in searches if search.open()]:
+        found = df.agg(*[search.sketch() for search in left]).first()
+        brackets = []
+        for search, (rows, bracket) in zip(left, found):
+            if search.rank is None:  # the share as written: 0.07 of 100 rows is 7
+                search.rows, search.rank = rows, max(1, math.ceil(Fraction(repr(search.share)) * rows))
+            if search.open():
+                brackets.append((search, *bracket))
+        if brackets:
+            counts = df.agg(*[search.counts(low, high) for search, low, high in brackets]).first()
+            for (search, low, high), found in zip(brackets, counts):
+                search.cut(low, high, found)
+    return searches
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], ps: list[float]) -> DataFrame:
     """``column, p, value`` for each column and share, value in the column's type."""
-    structs = [F.struct(F.lit(c).alias("column"), F.lit(float(p)).alias("p"),
-                        exact_quantile(c, p).cast(df.schema[c].dataType).alias("value"))
-               for c in cols for p in ps]
+    targets = [(c, p) for c in cols for p in ps]
+    structs = [F.struct(F.lit(c).alias("column"), F.lit(float(p)).alias("p"), pick.alias("value"))
+               for (c, p), pick in zip(targets, quantile_picks(df, targets))]
     return _explode_structs(df, structs)
 
 

@@ -167,7 +167,7 @@ CAR_FILL_VALUES_SQL = " UNION ALL ".join(
 def car_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted fill values: greatest value of each categorical column, 0.7 quantile of numbers.
 
-    All twelve values come from one aggregate over the listings.
+    Once the quantiles are narrowed down, all twelve values come from one aggregate over the listings.
     """
     listings = with_parsed_price(_listings(spark, data_dir))
     fills = fit_fills(listings, greatest=CATEGORICAL,

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.ml import metrics
+from quarry.operators import profile
 from quarry.operators.clean import apply_fills, fit_fills
 from quarry.operators.profile import exact_quantiles
 from quarry.operators.relational import merge_by_key
@@ -63,6 +64,27 @@ def test_exact_quantile_is_smallest_value_covering_share(spark):
             assert v == ordered[max(k, 1) - 1], (n, p)
 
 
+@pytest.mark.parametrize("kind", ["double", "int", "decimal(20,3)"])
+def test_quantiles_stay_exact_when_few_values_fit(spark, monkeypatch, kind):
+    """Distinct numbers, heavy ones, missing ones and quantiles at the edge of a heavy value, picked from 20 values at most."""
+    import numpy as np
+
+    monkeypatch.setattr(profile, "VALUES_AT_ONCE", 20)
+    monkeypatch.setattr(profile, "SKETCH_ACCURACY", 50)
+    random = np.random.default_rng(3)
+    values = np.concatenate([random.normal(0, 1e6, 3000).round(3), np.full(1500, 7.0), np.full(500, -2.0)])
+    df = spark.createDataFrame([(float(v), None) for v in values] + [(None, None)] * 99, "x double, none double").select(
+        F.col("x").cast(kind), F.col("none").cast(kind)).repartition(5)
+    ordered = sorted(r.x for r in df.where("x IS NOT NULL").collect())
+    edges = [ordered.index(7) / 5000, (ordered.index(7) + 1) / 5000, (ordered.index(7) + 1500) / 5000]
+    shares = [0.0001, 0.07, 0.5, 0.7, 0.9999, 1.0, *edges]
+    searches = profile._narrow(df, [profile._QuantileSearch(df, "x", p) for p in shares])
+    assert all(search.value is not None or search.rows <= 20 for search in searches)
+    got = {(r.column, r.p): r.value for r in exact_quantiles(df, ["x", "none"], shares).collect()}
+    for p in shares:
+        assert got["x", p] == ordered[int(np.ceil(round(p * 5000, 6))) - 1] and got["none", p] is None
+
+
 def test_fill_greatest_is_by_value_not_frequency(spark):
     df = spark.createDataFrame([("0",), ("0",), ("0",), ("3+",), (None,)], "Dependents string")
     fills = fit_fills(df, greatest=["Dependents"], mode=[])
