@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from quarry.ml import models
 from quarry.ml.features import split_frames
 from quarry.plans import cars, loan_models as lm
 
@@ -54,6 +56,21 @@ def test_tree_tuned_settings_from_grid(spark, sf001):
     assert 0 <= row.weighted_f1 <= 1
 
 
+def test_shallow_trees_are_the_tops_of_deep_ones(spark, sf001):
+    """Every depth read off one fit predicts just what a fit of that depth does, and scores alike."""
+    with lm.persisted(lm.labelled(spark, sf001)) as rows:
+        train = lm._with_loan_terms(lm._loan_fill(rows)(rows))
+        _, x = lm._fitted_features(train, one_hot=lm.SCORING_CATEGORIES, numeric=lm.SCORING_NUMERIC)
+        tree = DecisionTreeRegressor(labelCol="label", predictionCol="raw", seed=1)
+        for bins in (2, 15):
+            cut = models.predictions_by_depth(tree.fit(x, {tree.maxDepth: 12, tree.maxBins: bins}), x, [1, 4, 12])
+            for depth in (1, 4, 12):
+                alone = tree.fit(x, {tree.maxDepth: depth, tree.maxBins: bins}).transform(x).select(*lm.KEY, F.col("raw").alias("alone"))
+                both = cut.select(*lm.KEY, f"depth_{depth}").join(alone, lm.KEY)
+                assert both.where(F.abs(F.col(f"depth_{depth}") - F.col("alone")) > 1e-12).isEmpty() and both.count() == x.count()
+        x.unpersist()
+
+
 def test_small_loan_classifier_beats_majority(spark, sf001):
     rows = lm.with_flags(lm.applications(lm.history(spark, sf001))).withColumn(
         "label", F.col("LoanAmount").cast("double"))
