@@ -7,8 +7,11 @@ explodes it, so a table is scanned once however many columns are profiled.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -121,21 +124,42 @@ def target_correlation(df: DataFrame, target: str, features: list[str],
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """``col_a, col_b, r`` for every ordered pair, diagonal included, in one pass.
 
-    Each unordered pair is aggregated once and used for both orders, so the
-    matrix is exactly symmetric. The diagonal is 1, or null for a constant column.
+    Each task multiplies the matrix of its rows with itself, so the work per
+    row stays small however many columns there are. A pair is measured on the
+    rows that have both values. The result is exactly symmetric; the diagonal
+    is 1, and a constant column has null everywhere.
     """
-    structs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if i == j:
-                ad = F.col(a).cast("double")
-                r = F.when(F.regr_sxx(ad, ad) > 0, F.lit(1.0))
-            else:
-                lo, hi = (a, b) if i < j else (b, a)
-                r = _pearson(hi, lo)
-            structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                    r.cast("double").alias("r")))
-    return _explode_structs(df, structs)
+    numbers = df.select(*[F.col(f"`{c}`").cast("double").alias(f"c{k}") for k, c in enumerate(cols)])
+    # Correlations do not change when columns are moved; near zero, their squares keep more digits. A few rows tell about where zero is.
+    origin = np.array([value or 0.0 for value in numbers.limit(1000).agg(*map(F.avg, numbers.columns)).first()])
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both, sums, squares, products = np.zeros((4, len(cols), len(cols)))
+        for batch in batches:
+            known = np.column_stack([column.is_valid().to_numpy(zero_copy_only=False) for column in batch.columns]).astype(float)
+            x = np.column_stack([column.fill_null(0.0).to_numpy() for column in batch.columns]) - origin
+            x[known == 0] = 0
+            both += known.T @ known
+            sums += x.T @ known
+            squares += (x * x).T @ known
+            products += x.T @ x
+        a, b = np.triu_indices(len(cols))
+        parts = [both[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], products[a, b]]
+        yield pa.RecordBatch.from_arrays([pa.array(part) for part in (a, b, *parts)], names=["a", "b", "n", "x", "y", "xx", "yy", "xy"])
+
+    moments = numbers.mapInArrow(multiply, "a long, b long, n double, x double, y double, xx double, yy double, xy double")
+    moments = moments.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in moments.columns[2:]])
+
+    def spread(total: str, square: str) -> Column:
+        value = F.col("n") * F.col(square) - F.col(total) ** 2
+        return F.when(value > 1e-12 * F.col("n") * F.col(square), value)  # what is left of a constant column is rounding
+
+    r = F.when(F.col("a") == F.col("b"), F.lit(1.0) * F.signum(spread("x", "xx"))).otherwise(
+        (F.col("n") * F.col("xy") - F.col("x") * F.col("y")) / F.sqrt(spread("x", "xx") * spread("y", "yy")))
+    name = lambda index: F.element_at(F.array(*map(F.lit, cols)), (index + 1).cast("int"))
+    pair = lambda a, b: F.struct(name(F.col(a)).alias("col_a"), name(F.col(b)).alias("col_b"))
+    ordered = F.when(F.col("a") == F.col("b"), F.array(pair("a", "b"))).otherwise(F.array(pair("a", "b"), pair("b", "a")))
+    return moments.select(F.explode(ordered).alias("pair"), r.alias("r")).select("pair.*", "r")
 
 
 # Exact quantiles are picked from at most so many values; the sketches that lead there have this accuracy.

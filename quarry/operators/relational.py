@@ -42,15 +42,13 @@ def pivot_count(df: DataFrame, row: str | Column, col: str, values: list) -> Dat
 def grid_count(df: DataFrame, row: str, col: str, name: str = "count") -> DataFrame:
     """Counts for every pair of the distinct non-null values of ``row`` and ``col``, zeros included.
 
-    The distinct values of ``col`` are attached to each value of ``row`` as one
-    array and unfolded, so their number is not limited and none passes through
-    the driver.
+    The pairs are a Cartesian product of the two lists of distinct values, made
+    partition by partition, so neither list passes through the driver.
     """
     counts = (df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
               .groupBy(row, col).agg(count_rows("_count")))
-    values = df.agg(F.collect_set(col)).scalar()
-    rows = df.where(F.col(row).isNotNull()).select(row).distinct()
-    grid = rows.select(row, F.explode(values).alias(col))
+    rows, cols = (df.where(F.col(c).isNotNull()).select(c).distinct() for c in (row, col))
+    grid = rows.hint("shuffle_replicate_nl").crossJoin(cols)
     return grid.join(counts, [row, col], "left").select(
         row, col, F.coalesce("_count", F.lit(0)).cast("long").alias(name))
 

@@ -1,6 +1,8 @@
 import numpy as np
+import pandas as pd
 import pytest
 
+from quarry.operators.profile import correlation_matrix
 from quarry.plans import homes
 from tests.sql_compare import assert_matches_sql
 
@@ -73,3 +75,18 @@ def test_named_weights_reproduce_the_model(spark, sf001):
     report = homes.house_price_tuned(spark, sf001).first()
     total = report.train_rmse ** 2 * report.train_rows + report.test_rmse ** 2 * report.test_rows
     assert ((rows.price - predicted) ** 2).sum() == pytest.approx(total, rel=1e-6)
+
+
+def test_wide_correlation_matrix(spark):
+    """A hundred columns, some with missing values, far from zero, or constant, against pandas."""
+    random = np.random.default_rng(6)
+    mixed = random.standard_normal((400, 100)) @ random.standard_normal((100, 100)) + 1e6
+    frame = pd.DataFrame(mixed, columns=[f"x.{k}" for k in range(100)]).mask(random.random((400, 100)) < 0.1)
+    frame["x.7"], frame["x.8"] = 0.1, np.nan
+    rows = spark.createDataFrame(frame).replace(float("nan"), None).repartition(7)
+    got = {(r.col_a, r.col_b): r.r for r in correlation_matrix(rows, rows.columns).collect()}
+    expected = frame.corr()
+    assert len(got) == 100 * 100
+    for (a, b), r in got.items():
+        assert r == got[b, a] and (r is None) == bool(np.isnan(expected.loc[a, b]))
+        assert r is None or r == pytest.approx(expected.loc[a, b], abs=1e-9)

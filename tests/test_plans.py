@@ -89,3 +89,9 @@ def test_group_spread_needs_no_join(spark, sf001, no_broadcast):
 @pytest.mark.parametrize("job", [loans.area_cluster_sse, loans.request_history_match], ids=lambda j: j.__name__)
 def test_applications_are_made_distinct_by_hashing(spark, sf001, job):
     assert "SortAggregate" not in _plan(job(spark, sf001))
+
+
+def test_grid_values_stay_off_the_driver(spark, sf001):
+    plan = _plan(loans.loan_area_term_grid(spark, sf001))
+    assert "CartesianProduct" in plan and "collect_set" not in plan and "Subquery" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan
