@@ -13,7 +13,6 @@ from quarry.functions.text import split_tokens, whole_number
 from quarry.operators.relational import count_by, value_ranks
 from quarry.operators.text import field_tally, long_tokens, word_count as count_words
 from quarry.session import fresh_path
-from quarry.sources.schemas import PEOPLE
 from quarry.sources.tables import is_directory, read_table, write_table, write_with_quarantine
 from quarry.sources.text import extract_fields, pair_line, pair_list_line, sink_text, split_fields
 
@@ -193,23 +192,21 @@ _INTEGER_VARIANTS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 def _people_columns(value: str = "value"):
     """Validity test and the name/age columns of a JSON people line.
 
-    The record is bound to the declared schema with ``from_json``; a parsed
-    variant tells the JSON type of each member, so a member of the wrong type
-    (a quoted age, a numeric name) reads as null instead of being coerced.
+    The record is bound to declared members with ``from_json``; as variants
+    they keep their JSON types, so a member of the wrong type (a quoted age, a
+    numeric name) reads as null instead of being coerced. Of a repeated member
+    the last one counts.
     """
-    parsed = F.try_parse_json(F.col(value))
-    # As the only element of a list, an object with text after it does not parse or is not alone.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
-    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT") & alone, F.lit(False))
-    record = F.from_json(F.col(value), PEOPLE)
-
-    def member_type(name: str):
-        return F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
-
-    name = F.when(member_type("name") == "STRING", record["name"]).alias("name")
-    age = F.when(member_type("age").isin(_INTEGER_VARIANTS), record["age"]).alias("age")
-    return is_object, name, age
+    text = F.col(value)
+    # In a list before a number that its text cannot hold, a single value comes first and the number second.
+    mark = F.xxhash64(text).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>")
+    is_object = F.coalesce((F.get(listed, F.lit(1)) == mark) & F.get(listed, F.lit(0)).startswith("{")
+                           & F.ltrim(F.translate(text, "\t\n\r", "   ")).startswith("{"), F.lit(False))
+    record = F.from_json(text, "name variant, age variant")
+    age = F.when(F.schema_of_variant(record["age"]).isin(_INTEGER_VARIANTS), F.try_variant_get(record["age"], "$", "bigint"))
+    name = F.when(F.schema_of_variant(record["name"]) == "STRING", F.try_variant_get(record["name"], "$", "string"))
+    return is_object, name.alias("name"), age.alias("age")
 
 
 def parse_people(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -271,9 +268,9 @@ _TENTHS_SQL = ("CASE WHEN regexp_full_match({0}, '-?[0-9]+') AND TRY_CAST({0} AS
                "THEN TRY_CAST({0} AS BIGINT) / 10 END")
 
 HOT_COLD_PLACES_SQL = f"""
-WITH q AS (SELECT list_transform(string_split(value, '"'), lambda s, i: CASE WHEN i % 2 = 1 THEN replace(s, ',', chr(1)) ELSE s END)
+WITH q AS (SELECT list_transform(string_split(value, '"'), lambda s, i: CASE WHEN i % 2 = 1 THEN replace(s, ',', '"') ELSE s END)
            AS parts FROM station_lines),
-f AS (SELECT list_transform(string_split(array_to_string(parts, ''), chr(1)), lambda s: trim(s)) AS f FROM q),
+f AS (SELECT list_transform(string_split(array_to_string(parts, ''), '"'), lambda s: trim(s)) AS f FROM q),
 s AS (SELECT f[23] AS station_number, min(f[1]) AS station_name, max({_TENTHS_SQL.format('f[6]')}) AS highest,
              min({_TENTHS_SQL.format('f[7]')}) AS lowest
       FROM f WHERE len(f) > 22 AND regexp_full_match(f[23], '[0-9]+') GROUP BY 1)
@@ -284,10 +281,13 @@ FROM s
 
 
 def quoted_fields(value):
-    """Fields of a comma-separated line: quoted commas stay, quotes and outer spaces go."""
+    """Fields of a comma-separated line: quoted commas stay, quotes and outer spaces go.
+
+    Once the line is split at its quotes, a quote can mark the commas that separate fields.
+    """
     parts = F.transform(F.split(value, '"', -1), lambda part, i: F.when(
-        i % 2 == 0, F.translate(part, ",", "\x01")).otherwise(part))
-    return F.transform(F.split(F.array_join(parts, ""), "\x01", -1), lambda field: F.trim(field))
+        i % 2 == 0, F.translate(part, ",", '"')).otherwise(part))
+    return F.transform(F.split(F.array_join(parts, ""), '"', -1), lambda field: F.trim(field))
 
 
 def hot_cold_places(spark: SparkSession, data_dir: str, missing: int = -9999) -> DataFrame:

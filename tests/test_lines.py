@@ -134,3 +134,22 @@ def test_json_object_with_more_text_is_set_aside(spark):
 def test_existing_output_folder_is_refused_first(spark, sf001, tmp_path):
     with pytest.raises(FileExistsError):
         lines.word_count(spark, sf001, output=str(tmp_path))
+
+
+def test_only_a_single_json_object_is_a_person(spark):
+    """Lines made up for this test."""
+    good = {
+        '{"name":"a","age":1}': ("a", 1), ' {"age": 2} ': (None, 2), '{}': (None, None), '{"name":"b","name":"c","age":3}': ("c", 3),
+        '{"name":5,"age":"31"}': (None, None), '{"x":{"k":1,"k":2},"age":1.5,"name":"]"}': ("]", None), '{"name":"é\\"}","age":-1}': ('é"}', -1),
+    }
+    bad = ['{"name":"a","age":1}] x', '{"name":"a"}, 7]', '{"name":"a"} {"name":"b"}', '{"name":"a"},{"name":"b"}', '[{"name":"a"}]', '"{"', '"{}"',
+           '{"name":"a"', "a, 7", "", "7", "null", '{"name":"a"}}', '{"name":"a"},"b"']
+    rows = spark.createDataFrame(list(enumerate([*good, *bad, None])), "line_id long, value string")
+    people, others = lines.parse_people(rows)
+    assert {r.line_id: (r.name, r.age) for r in people.collect()} == dict(enumerate(good.values()))
+    assert {r.line_id for r in others.collect()} == set(range(len(good), len(good) + len(bad) + 1))
+
+
+def test_fields_are_split_at_unquoted_commas_whatever_the_text(spark):
+    row = spark.createDataFrame([('a\x01b, "c,d" e ,,"f', )], "value string").select(lines.quoted_fields(F.col("value"))).first()
+    assert row[0] == ["a\x01b", "c,d e", "", "f"]
