@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quarry.functions.rows import row_to_text
 from quarry.functions.text import lenient_int, lenient_whole_number
 from quarry.functions.udfs import flag_rows, register_sql_function
+from quarry.ml.crossfit import cross_fitted
 from quarry.operators.clean import apply_fills, fit_fills
 from quarry.operators.profile import null_counts
 from quarry.operators.relational import count_by, distinct_sorted, pivot_count, top_rows
@@ -330,3 +331,25 @@ def car_csv_types(spark: SparkSession, path: str) -> DataFrame:
     line breaks; each file is therefore read by one task.
     """
     return compare_types(scan_csv_infer(spark, path, escape='"', multiLine=True), CAR_LISTINGS)
+
+
+def car_price_estimates(spark: SparkSession, data_dir: str, placeholder: int = 99_999_999) -> DataFrame:
+    """A fair price for every listing, from age, power, mileage and kind of car.
+
+    The logarithm of the price is estimated, so estimates are above zero. They
+    come from a model of other listings only: a listing's own price has no
+    part in its estimate. Prices of 0 and the placeholder count as missing.
+    """
+    cars = with_parsed_price(_listings(spark, data_dir)).withColumn(
+        "price", F.when(~F.col("price").isin(0, placeholder), F.col("price"))).select(
+        "listing_id", "price", "yearOfRegistration", "powerPS", "kilometer", *CATEGORICAL).distinct()
+    year, power, driven = F.col("yearOfRegistration") - 2000, F.col("powerPS"), F.least(F.col("kilometer"), F.lit(500_000)) / 1000
+    real_year, real_power = year.between(-50, 30), power.between(20, 1000)
+    inputs = cars.select(
+        "listing_id", "price", *CATEGORICAL, F.round(1000 * F.log("price")).cast("long").alias("log_price"),
+        F.when(real_year, year).otherwise(0).alias("year"), F.when(real_year, year * year).otherwise(0).alias("year_squared"),
+        (~real_year).cast("int").alias("odd_year"), F.when(real_power, F.round(100 * F.log(power / 100))).otherwise(0).alias("power"),
+        (~real_power).cast("int").alias("odd_power"), F.floor(driven).alias("driven"), F.floor(driven * driven).alias("driven_squared"))
+    sizes = {"year": 10.0, "year_squared": 100.0, "odd_year": 1.0, "power": 100.0, "odd_power": 1.0, "driven": 100.0, "driven_squared": 1e4}
+    estimate = F.greatest(F.round(F.exp(F.col("fitted") / 1000), 2), F.lit(0.01))
+    return cross_fitted(inputs, "listing_id", "log_price", sizes, CATEGORICAL).select("listing_id", "price", estimate.alias("estimate"))

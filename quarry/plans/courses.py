@@ -175,6 +175,12 @@ def _course_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return _views(spark, data_dir).where(F.col("chapter_id").isNotNull()).join(catalogue, "chapter_id")
 
 
+def _course_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct ``user_id, chapter_id, course_id`` of views; repeated views are gone before the join."""
+    pairs = _views(spark, data_dir).where("user_id IS NOT NULL AND chapter_id IS NOT NULL").select("user_id", "chapter_id").distinct()
+    return pairs.join(_chapters(spark, data_dir).where("course_id IS NOT NULL").select("chapter_id", "course_id"), "chapter_id")
+
+
 def daily_course_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and distinct viewers per course and UTC day."""
     return (_course_views(spark, data_dir)
@@ -318,8 +324,8 @@ def course_also_viewed(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     Each pair of courses of a user is made once and counted in the tasks; the
     written (user, course) table lets adaptive execution split very active users.
     """
-    viewed = _course_views(spark, data_dir).select("user_id", "course_id").distinct()
-    viewed = spark.read.parquet(write_table(viewed.where("user_id IS NOT NULL"), fresh_path(spark, "course_viewers")))
+    viewed = _course_pairs(spark, data_dir).select("user_id", "course_id").distinct()
+    viewed = spark.read.parquet(write_table(viewed, fresh_path(spark, "course_viewers")))
     other = viewed.withColumnRenamed("course_id", "other_course_id")
     pairs = (viewed.join(other, "user_id").where("course_id < other_course_id")
              .groupBy("course_id", "other_course_id").agg(count_rows("shared_viewers")))
@@ -344,15 +350,113 @@ def course_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewers of every course, those who viewed all its chapters, and the mean share of chapters viewed.
 
     Viewers are counted by the number of chapters they saw, so the join with
-    the catalogue sees at most one row per course and chapter.
+    the courses' totals sees at most one row per course and such number.
     """
     totals = (_chapters(spark, data_dir).where(F.col("course_id").isNotNull())
               .groupBy("course_id").agg(count_rows("chapters_total")))
-    seen = (_course_views(spark, data_dir).where("user_id IS NOT NULL").select("course_id", "user_id", "chapter_id").distinct()
-            .groupBy("course_id", "user_id").agg(count_rows("seen"))
+    seen = (_course_pairs(spark, data_dir).groupBy("course_id", "user_id").agg(count_rows("seen"))
             .groupBy("course_id", "seen").agg(count_rows("users")))
     users = F.sum("users")
     return (totals.join(seen, "course_id", "left").groupBy("course_id", "chapters_total").agg(
         F.coalesce(users, F.lit(0)).alias("viewers"),
         F.coalesce(F.sum(F.when(F.col("seen") == F.col("chapters_total"), F.col("users"))), F.lit(0)).alias("finishers"),
         (F.sum(F.col("users") * F.col("seen")) / (users * F.first("chapters_total"))).alias("mean_share")))
+
+
+COURSE_RESUME_SQL = """
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY course_id ORDER BY position, chapter_id) AS place,
+                  count(*) OVER (PARTITION BY course_id) AS size FROM chapters WHERE course_id IS NOT NULL),
+v AS (SELECT user_id, chapter_id, max(viewed_at) AS latest FROM chapter_views GROUP BY ALL),
+s AS (SELECT user_id, course_id, max(latest) AS last_viewed_at, arg_max(place, (latest, place)) AS last_place, count(*) AS seen, any_value(size) AS size
+      FROM v JOIN c USING (chapter_id) GROUP BY ALL HAVING count(*) < any_value(size)),
+n AS (SELECT s.user_id, s.course_id, coalesce(min(c.place) FILTER (WHERE c.place > last_place), min(c.place)) AS next_place
+      FROM s JOIN c USING (course_id) LEFT JOIN v ON v.user_id = s.user_id AND v.chapter_id = c.chapter_id WHERE v.chapter_id IS NULL GROUP BY ALL)
+SELECT s.user_id, s.course_id, last_viewed_at, l.chapter_id AS last_chapter_id, f.chapter_id AS next_chapter_id, s.size - seen AS chapters_left
+FROM s JOIN n USING (user_id, course_id) JOIN c l ON l.course_id = s.course_id AND l.place = last_place
+JOIN c f ON f.course_id = s.course_id AND f.place = next_place
+"""
+
+
+def course_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every learner should go on in each course that they have started but not finished.
+
+    That is the next chapter after the latest one viewed that is still new to
+    them, or else the first new one. A learner's views shrink to one row per
+    chapter, in the tasks, before they meet the catalogue.
+    """
+    courses = (_chapters(spark, data_dir).where("course_id IS NOT NULL").groupBy("course_id")
+               .agg(F.array_sort(F.collect_list(F.struct(*CHAPTER_ORDER)))["chapter_id"].alias("chapters")))
+    places = courses.select("course_id", F.posexplode("chapters").alias("place", "chapter_id"))
+    latest = (_views(spark, data_dir).where("user_id IS NOT NULL AND chapter_id IS NOT NULL")
+              .groupBy("user_id", "chapter_id").agg(F.max("viewed_at").alias("at")))
+    started = latest.join(places, "chapter_id").groupBy("user_id", "course_id").agg(
+        F.max(F.struct("at", "place")).alias("last"), F.collect_list("chapter_id").alias("seen"))
+    left = started.join(courses, "course_id").withColumn("new", F.array_except("chapters", "seen")).where(F.size("new") > 0)
+    later = F.array_intersect(F.slice("chapters", F.col("last.place") + 2, F.size("chapters")), "new")
+    return left.select("user_id", "course_id", F.col("last.at").alias("last_viewed_at"),
+                       F.get("chapters", F.col("last.place")).alias("last_chapter_id"),
+                       F.coalesce(F.get(later, F.lit(0)), F.get("new", F.lit(0))).alias("next_chapter_id"),
+                       F.size("new").cast("long").alias("chapters_left"))
+
+
+VIEWER_RETENTION_SQL = """
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', viewed_at AT TIME ZONE 'UTC') AS DATE) AS week FROM chapter_views),
+c AS (SELECT user_id, week, min(week) OVER (PARTITION BY user_id) AS cohort_week FROM w),
+s AS (SELECT cohort_week, count(DISTINCT user_id) AS cohort_size FROM c GROUP BY 1),
+g AS (SELECT *, unnest(range(0, (SELECT max(week) FROM w) - cohort_week + 1, 7)) // 7 AS weeks_later FROM s)
+SELECT g.cohort_week, CAST(weeks_later AS INTEGER) AS weeks_later, cohort_size, count(user_id) AS active, count(user_id) / cohort_size AS share
+FROM g LEFT JOIN c ON c.cohort_week = g.cohort_week AND c.week = g.cohort_week + CAST(weeks_later * 7 AS INTEGER)
+GROUP BY g.cohort_week, weeks_later, cohort_size
+"""
+
+
+def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the users who began in one week came back in each later week.
+
+    Users are reduced to their active weeks in the tasks, however often they viewed.
+    """
+    day = utc_day("viewed_at")
+    weeks = _views(spark, data_dir).where("user_id IS NOT NULL").select("user_id", F.date_sub(day, F.weekday(day)).alias("week")).distinct()
+    cohorts = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"), F.collect_list("week").alias("weeks"))
+    active = (cohorts.select("cohort_week", F.explode("weeks").alias("week")).groupBy("cohort_week", "week").agg(count_rows("active")))
+    active = spark.read.parquet(write_table(active, fresh_path(spark, "active-weeks")))
+    last = active.agg(F.max("week")).first()[0]
+    every = F.explode(F.sequence(F.col("cohort_week"), F.lit(last).cast("date"), F.expr("INTERVAL 7 DAYS"))).alias("week")
+    grid = active.where("week = cohort_week").select("cohort_week", F.col("active").alias("cohort_size"), every)
+    came = F.coalesce("active", F.lit(0))
+    return grid.join(active, ["cohort_week", "week"], "left").select(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"), "cohort_size",
+        came.alias("active"), (came / F.col("cohort_size")).alias("share"))
+
+
+VIEWING_SESSIONS_SQL = """
+WITH b AS (SELECT *, CASE WHEN viewed_at - lag(viewed_at) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+           FROM chapter_views WINDOW w AS (PARTITION BY user_id ORDER BY viewed_at)),
+s AS (SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY viewed_at RANGE UNBOUNDED PRECEDING) AS session FROM b)
+SELECT user_id, min(viewed_at) AS started_at, max(viewed_at) AS ended_at, count(*) AS views, count(DISTINCT chapter_id) AS chapters
+FROM s GROUP BY user_id, session
+"""
+
+
+def viewing_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Sittings: runs of a user's views with at most ``gap_minutes`` between one and the next.
+
+    Time is cut into slots as long as the gap. Views of one slot are always in
+    one sitting, so they are added up first, in the tasks; only a user's slots
+    are put in order, which keeps even the busiest account small.
+    """
+    gap = gap_minutes * 60_000_000
+    at = F.unix_micros("viewed_at")
+    slots = _views(spark, data_dir).groupBy("user_id", F.floor(at / gap).alias("slot"), "chapter_id").agg(
+        F.min("viewed_at").alias("first"), F.max("viewed_at").alias("last"), count_rows("views"))
+    slots = spark.read.parquet(write_table(slots, fresh_path(spark, "view-slots")))
+    order = Window.partitionBy("user_id").orderBy("slot")
+    begins = F.coalesce(F.unix_micros("first") - F.unix_micros(F.lag("last").over(order)) > gap, F.lit(True))
+    sittings = (slots.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("views").alias("views"))
+                .withColumn("begins", begins)
+                .withColumn("started_at", F.max(F.when(F.col("begins"), F.col("first"))).over(order)))
+    chapters = (slots.where("chapter_id IS NOT NULL").join(sittings.select("user_id", "slot", "started_at"), ["user_id", "slot"])
+                .select("user_id", "started_at", "chapter_id").distinct().groupBy("user_id", "started_at").agg(count_rows("chapters")))
+    whole = sittings.groupBy("user_id", "started_at").agg(F.max("last").alias("ended_at"), F.sum("views").alias("views"))
+    return whole.join(chapters, ["user_id", "started_at"], "left").select(
+        "user_id", "started_at", "ended_at", "views", F.coalesce("chapters", F.lit(0)).alias("chapters"))

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from quarry.ml.models import coefficients
 from quarry.ml.regression import fit_report, tune_linear, weights_report
@@ -92,3 +93,29 @@ def shared_view_query(spark: SparkSession, data_dir: str, view: str = "home_sale
     name = global_view(_homes(spark, data_dir), view)
     other = spark.newSession()
     return other.sql(f"SELECT zipcode, count(*) AS count FROM {name} GROUP BY zipcode")
+
+
+HOME_RESALES_SQL = """
+WITH s AS (SELECT DISTINCT id, CAST(try_strptime(left(date, 8), '%Y%m%d') AS DATE) AS sold_on, price FROM homes
+           WHERE regexp_full_match(left(date, 8), '[0-9]{8}') AND try_strptime(left(date, 8), '%Y%m%d') IS NOT NULL),
+p AS (SELECT *, lag(sold_on) OVER w AS previous_sold_on, lag(price) OVER w AS previous_price
+      FROM s WINDOW w AS (PARTITION BY id ORDER BY sold_on, price))
+SELECT *, CAST(sold_on - previous_sold_on AS INTEGER) AS days,
+       CASE WHEN previous_price <> 0 THEN price / previous_price - 1 END AS change
+FROM p WHERE previous_sold_on IS NOT NULL
+"""
+
+
+def home_resales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every repeated sale of a home beside the sale before it: days between them and change of price.
+
+    Rows that tell of the same sale count once. Sales of one day go by price.
+    """
+    day = F.left("date", F.lit(8))
+    sold_on = F.when(day.rlike(r"^[0-9]{8}\z"), F.try_to_timestamp(day, F.lit("yyyyMMdd"))).cast("date")
+    sales = _homes(spark, data_dir).select("id", sold_on.alias("sold_on"), "price").where("sold_on IS NOT NULL").distinct()
+    order = Window.partitionBy("id").orderBy("sold_on", "price")
+    before = {f"previous_{c}": F.lag(c).over(order) for c in ("sold_on", "price")}
+    return sales.withColumns(before).where("previous_sold_on IS NOT NULL").select(
+        "*", F.datediff("sold_on", "previous_sold_on").alias("days"),
+        (F.try_divide("price", "previous_price") - 1).alias("change"))

@@ -6,10 +6,10 @@ rules say or set aside in a quarantine output, never silently dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import split_tokens, whole_number
+from quarry.functions.text import WHITESPACE, letters_only, split_tokens, whole_number
 from quarry.operators.relational import count_by, value_ranks
 from quarry.operators.text import field_tally, long_tokens, word_count as count_words
 from quarry.session import fresh_path
@@ -312,3 +312,35 @@ def word_file_index(lines: DataFrame) -> DataFrame:
     """``word, path, count``: which words occur in which file, and how often, by the rule of ``word_count``."""
     words = lines.select("path", F.explode(split_tokens(F.col("value"))).alias("word"))
     return words.groupBy("word", "path").agg(F.count(F.lit(1)).alias("count"))
+
+
+FILE_KEYWORDS_SQL = r"""
+WITH w AS (SELECT path, unnest(string_split_regex(lower(regexp_replace(value, '[^A-Za-z \t\n\x0B\f\r]', '', 'g')), '[ \t\n\x0B\f\r]+')) AS word
+           FROM text_lines),
+c AS (SELECT path, word, count(*) AS count FROM w WHERE length(word) > 2 GROUP BY ALL),
+f AS (SELECT word, count(*) AS files FROM c GROUP BY word),
+s AS (SELECT path, word, count, round(count * ln(((SELECT count(DISTINCT path) FROM text_lines) + 1) / (files + 1)), 6) AS score
+      FROM c JOIN f USING (word))
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS INTEGER) AS rank, word, count, score
+FROM s QUALIFY rank <= 10
+"""
+
+
+def file_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each text file apart: frequent in it, and found in few other files.
+
+    Words are runs of letters of more than two characters, in lower case. The
+    counts per file are written once, for the number of files with each word
+    and for the scores.
+    """
+    rows = _lines(spark, data_dir, "text_lines")
+    words = F.split(F.lower(letters_only(F.col("value"))), f"[{WHITESPACE}]+", -1)
+    counts = (rows.select("path", F.explode(words).alias("word")).where(F.length("word") > 2)
+              .groupBy("path", "word").agg(F.count(F.lit(1)).alias("count")))
+    counts = spark.read.parquet(write_table(counts, fresh_path(spark, "file-words")))
+    files = rows.agg(F.count_distinct("path")).first()[0]
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    score = F.round(F.col("count") * F.log((F.lit(files) + 1) / (F.col("files") + 1)), 6)
+    order = Window.partitionBy("path").orderBy(F.desc("score"), "word")
+    return (counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k).select("path", "rank", "word", "count", "score"))

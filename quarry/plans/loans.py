@@ -77,7 +77,7 @@ def loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_columns() -> dict:
-    """The ten 0/1 applicant flags (never null)."""
+    """The eleven 0/1 applicant flags (never null)."""
     c = F.col
 
     def one_unless(col, value):
@@ -572,7 +572,37 @@ def loan_csv_load(spark: SparkSession, path: str) -> DataFrame:
     """Loan applications from CSV files with a header line each, under the declared schema.
 
     An empty field is null and a quoted empty one empty text; quotes inside a
-    field are doubled, and quoted fields may hold commas and line breaks.
+    field are doubled, and quoted fields may hold commas and line breaks. For
+    these, each file is read by one task: give large inputs as many files.
     """
     # A null text that cannot occur keeps quoted empty fields apart from empty ones.
     return scan_csv(spark, path, schema=LOAN_HISTORY, escape='"', multiLine=True, nullValue="\0null\0", emptyValue="")
+
+
+LOAN_REPAYMENT_PLAN_SQL = """
+WITH l AS (SELECT DISTINCT Loan_ID, LoanAmount::DOUBLE AS amount, Loan_Amount_Term AS term FROM loan_history
+           WHERE Loan_Status = 'Y' AND LoanAmount IS NOT NULL AND Loan_Amount_Term >= 1),
+m AS (SELECT *, unnest(range(1, term + 1)) AS month, amount * 0.0075 * pow(1.0075, term) / (pow(1.0075, term) - 1) AS emi FROM l),
+b AS (SELECT *, amount * pow(1.0075, month - 1) - emi * (pow(1.0075, month - 1) - 1) / 0.0075 AS balance FROM m)
+SELECT CAST(month AS INTEGER) AS month, count(*) AS loans, sum(balance) AS balance, sum(emi) AS instalments,
+       sum(balance * 0.0075) AS interest, sum(emi - balance * 0.0075) AS principal
+FROM b GROUP BY month
+"""
+
+
+def loan_repayment_plan(spark: SparkSession, data_dir: str, rate: float = 0.09) -> DataFrame:
+    """Open balance, instalments, interest and principal of all approved loans, month by month.
+
+    All loans start together. Loans of one term pay in step, so amounts are
+    added up per term before the months are laid out.
+    """
+    paying = applications(history(spark, data_dir).where("Loan_Status = 'Y' AND LoanAmount IS NOT NULL AND Loan_Amount_Term >= 1"))
+    terms = paying.groupBy("Loan_Amount_Term").agg(F.count(F.lit(1)).alias("loans"), F.sum("LoanAmount").cast("double").alias("amount"))
+    monthly, term, month = rate / 12, F.col("Loan_Amount_Term"), F.col("month")
+    months = terms.withColumn("month", F.explode(F.sequence(F.lit(1), term)))
+    # What is owed shrinks to the share of the growth that is still to come.
+    grown = lambda count: F.expm1(count * F.log1p(F.lit(monthly)))
+    balance = F.col("amount") * (grown(term) - grown(month - 1)) / grown(term)
+    instalment = F.col("amount") * monthly * (grown(term) + 1) / grown(term)
+    parts = {"balance": balance, "instalments": instalment, "interest": balance * monthly, "principal": instalment - balance * monthly}
+    return months.groupBy("month").agg(F.sum("loans").alias("loans"), *[F.sum(value).alias(name) for name, value in parts.items()])

@@ -62,3 +62,27 @@ def test_screen_takes_any_row_function(spark, sf001):
     rows = cars.listing_screen(spark, sf001, lambda row: [row["brand"]] * (row["listing_id"] % 2)).collect()
     odd = spark.read.parquet(f"{sf001}/car_listings.parquet").where("listing_id % 2 = 1")
     assert sorted((r.listing_id, r.problems[0]) for r in rows) == sorted(map(tuple, odd.select("listing_id", "brand").collect()))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_price_estimates_beat_the_median(spark, request, which):
+    rows = cars.car_price_estimates(spark, request.getfixturevalue(which)).toPandas()
+    assert rows["listing_id"].is_unique and (rows["estimate"] > 0).all()
+    known = rows.dropna(subset=["price"])
+    assert (known["estimate"] - known["price"]).abs().mean() <= 0.6 * (known["price"] - known["price"].median()).abs().mean()
+
+
+def test_a_listings_own_price_has_no_part_in_its_estimate(spark, sf001, tmp_path):
+    """Changed or missing prices, a new order of rows and categories that nobody else has."""
+    listings = spark.read.parquet(f"{sf001}/car_listings.parquet").distinct()
+    estimates = lambda folder: {r.listing_id: r.estimate for r in cars.car_price_estimates(spark, str(folder)).collect()}
+    before = estimates(sf001)
+    some = sorted(before)[:4]
+    for k, price in enumerate(["77777", None, "n/a"]):
+        changed = listings.withColumn("price", F.when(F.col("listing_id") == some[k], F.lit(price)).otherwise(F.col("price")))
+        changed.repartition(k + 2, "price").write.parquet(f"{tmp_path}/{k}/car_listings.parquet")
+        assert estimates(tmp_path / str(k))[some[k]] == before[some[k]]
+    odd = listings.withColumns({"brand": F.lit("unseen"), "yearOfRegistration": F.lit(9999), "price": F.lit(None).cast("string")}).where(
+        F.col("listing_id") == some[3])
+    listings.where(F.col("listing_id") != some[3]).unionByName(odd).repartition(5).write.parquet(f"{tmp_path}/odd/car_listings.parquet")
+    assert estimates(tmp_path / "odd")[some[3]] > 0

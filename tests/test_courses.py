@@ -9,6 +9,9 @@ from quarry.operators.sequences import ordered_fold, running_concat, running_tot
 from tests.sql_compare import assert_matches_sql
 
 SQL_JOBS = [
+    (courses.course_resume, courses.COURSE_RESUME_SQL),
+    (courses.viewer_retention, courses.VIEWER_RETENTION_SQL),
+    (courses.viewing_sessions, courses.VIEWING_SESSIONS_SQL),
     (courses.course_also_viewed, courses.COURSE_ALSO_VIEWED_SQL),
     (courses.course_completion, courses.COURSE_COMPLETION_SQL),
     (courses.course_outline_suffix, courses.COURSE_OUTLINE_SUFFIX_SQL),

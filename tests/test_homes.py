@@ -13,6 +13,12 @@ def test_correlation_matrix_matches_sql(spark, request, which):
     assert_matches_sql(homes.house_correlation_matrix(spark, data_dir), homes.HOUSE_CORRELATION_MATRIX_SQL, data_dir)
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_resales_match_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_matches_sql(homes.home_resales(spark, data_dir), homes.HOME_RESALES_SQL, data_dir)
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_shared_view_matches_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)

@@ -9,6 +9,7 @@ from tests.sql_compare import assert_matches_sql
 SQL_JOBS = [
     (lines.hot_cold_places, lines.HOT_COLD_PLACES_SQL),
     (logs.log_long_tokens, logs.LOG_LONG_TOKENS_SQL),
+    (lines.file_keywords, lines.FILE_KEYWORDS_SQL),
     (lines.word_count, lines.WORD_COUNT_SQL),
     (lines.purchase_tally, lines.PURCHASE_TALLY_SQL),
     (lines.letter_tokens, lines.LETTER_TOKENS_SQL),

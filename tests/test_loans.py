@@ -14,6 +14,7 @@ from quarry.sources.schemas import LOAN_HISTORY
 from tests.sql_compare import assert_matches_sql
 
 SQL_JOBS = [
+    (loans.loan_repayment_plan, loans.LOAN_REPAYMENT_PLAN_SQL),
     (loans.loan_features, loans.LOAN_FEATURES_SQL),
     (loans.loan_flags, loans.LOAN_FLAGS_SQL),
     (loans.loan_upsert, loans.LOAN_UPSERT_SQL),
