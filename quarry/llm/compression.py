@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -22,8 +22,8 @@ from quarry.sources.tables import read_table
 
 # Labelled documents taken per class for fitting, half for the dictionary and half for calibration.
 SAMPLE_DOCS = 3000
-DICTIONARY_BYTES = 250_000
-EXCERPT_CHARS = 200
+DICTIONARY_BYTES = 1_500_000
+EXCERPT_CHARS = 1000
 
 # Texts are compressed in pieces of this size, so that the dictionary counts for all of a long text.
 PIECE_BYTES = 4096
@@ -40,48 +40,44 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Dictionary contents and calibration weights (bias first)."""
+    """Dictionary contents, and the calibration of the size difference: bias, slope and usual size."""
 
     good: bytes
     bad: bytes
-    weights: tuple[float, ...]
+    bias: float = 0.0
+    slope: float = 0.0
+    usual: float = 1.0
 
-    def measures(self, texts: Iterator[pd.Series]) -> Iterator[np.ndarray]:
-        """Per batch, the size difference relative to the larger size, and the log of the compression ratio."""
+    def differences(self, texts: Iterator[pd.Series]) -> Iterator[np.ndarray]:
+        """Per batch, how many bytes more the bad examples leave than the good ones, for each byte of a text."""
         if not self.good or not self.bad:
-            yield from (np.zeros((len(batch), 2)) for batch in texts)
+            yield from (np.zeros(len(batch)) for batch in texts)
             return
         good, bad = _compressor(self.good), _compressor(self.bad)
         for batch in texts:
-            found = np.zeros((len(batch), 2))
+            found = np.zeros(len(batch))
             for row, text in enumerate(batch):
                 data = memoryview((text or "").encode("utf-8", "surrogatepass"))
-                if not data:
-                    continue
                 pieces = [data[at:at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES)]
-                by_good = sum(len(good.compress(piece)) for piece in pieces)
-                by_bad = sum(len(bad.compress(piece)) for piece in pieces)
-                found[row] = ((by_bad - by_good) / max(by_bad, by_good),
-                              math.log(min(by_bad, by_good) / len(data)))
+                more = sum(len(bad.compress(piece)) - len(good.compress(piece)) for piece in pieces)
+                found[row] = more / max(len(data), 1)
             yield found
 
+    def calibrate(self, differences: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-self.bias - self.slope * np.tanh(differences / self.usual)))
+
     def score(self, text: Column) -> Column:
-        """Probability that a text is good; a null text counts as empty and gets the neutral measures."""
+        """Probability that a text is good; a null text counts as empty and has no difference."""
 
         @F.pandas_udf("double")
         def scored(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for found in self.measures(texts):
-                yield pd.Series(1 / (1 + np.exp(-_design(found) @ np.array(self.weights))))
+            for found in self.differences(texts):
+                yield pd.Series(self.calibrate(found))
 
         return scored(text)
 
 
-def _design(measures: np.ndarray) -> np.ndarray:
-    difference, ratio = measures.T
-    return np.column_stack([np.ones(len(measures)), 10 * difference, ratio, 10 * difference * ratio])
-
-
-def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.01) -> np.ndarray:
+def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.0001) -> np.ndarray:
     """Ridge-penalised logistic regression by Newton's method."""
     weights, ridge = np.zeros(x.shape[1]), penalty * len(x) * np.eye(x.shape[1]) / 100
     for _ in range(30):
@@ -113,23 +109,24 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
         (offset + 1).cast("int"), F.lit(EXCERPT_CHARS)).alias("part"), F.xxhash64("id").alias("place")).collect()
     contents = [b"\n".join(row.part.encode("utf-8", "surrogatepass") for row in sorted(excerpts, key=lambda r: r.place)
                            if row.good == value)[:DICTIONARY_BYTES] for value in (0, 1)]
-    model = CompressionClassifier(good=contents[1], bad=contents[0], weights=())
+    model = CompressionClassifier(good=contents[1], bad=contents[0])
 
-    @F.pandas_udf("difference double, ratio double")
-    def measured(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for found in model.measures(texts):
-            yield pd.DataFrame(found, columns=["difference", "ratio"])
+    @F.pandas_udf("double")
+    def difference(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        yield from map(pd.Series, model.differences(texts))
 
-    rows = sample.where(~for_dictionary).select("good", measured("text").alias("m")).select("good", "m.*").collect()
+    rows = sample.where(~for_dictionary).select("good", difference("text").alias("difference")).collect()
     y = np.array([row.good for row in rows], float)
     if not (contents[0] and contents[1] and 0 < y.sum() < len(y)):
         share = (sum(r.good for r in excerpts) + y.sum() + 1) / (len(excerpts) + len(y) + 2)
-        return CompressionClassifier(b"", b"", (math.log(share / (1 - share)), 0.0, 0.0, 0.0))
+        return CompressionClassifier(b"", b"", bias=math.log(share / (1 - share)))
+    found = np.array([row.difference for row in rows])
+    usual = float(found.std()) or 1.0
+    bias, slope = _logistic(np.column_stack([np.ones(len(found)), np.tanh(found / usual)]), y)
     # The sample holds as many texts of either class as it can; weigh the bias back to the shares in the labels.
     totals = {row.good: row["count"] for row in known.groupBy("good").count().collect()}
-    weights = _logistic(_design(np.array([[row.difference, row.ratio] for row in rows])), y)
-    weights[0] += math.log(totals[1] / totals[0]) - math.log(y.sum() / (len(y) - y.sum()))
-    return CompressionClassifier(contents[1], contents[0], tuple(weights))
+    bias += math.log(totals[1] / totals[0]) - math.log(y.sum() / (len(y) - y.sum()))
+    return replace(model, bias=float(bias), slope=float(slope), usual=usual)
 
 
 def held_out(doc_id: Column) -> Column:
