@@ -139,6 +139,14 @@ def spanning_links(size: int, near: Callable[[int, np.ndarray], np.ndarray]) ->
                 left = left[~found]
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` is called so in any case."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_best(docs: DataFrame, group: Callable[[DataFrame, str], DataFrame], order: list[Column]) -> DataFrame:
     """The row of ``docs`` that comes first by ``order`` in each of its groups.
 
@@ -146,8 +154,10 @@ def keep_best(docs: DataFrame, group: Callable[[DataFrame, str], DataFrame], ord
     rows, and returns the ``row`` and ``group`` of each. Rows are told apart by
     this number, so ids may be null or repeated.
     """
-    rows = write_stage(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    ranks = rows.select("_row", F.struct(*order, "_row").alias("rank"))
-    best = group(rows, "_row").join(ranks, F.col("row") == F.col("_row")).groupBy("group").agg(F.min("rank").alias("best"))
-    dropped = write_stage(rows.select("_row").join(best.select("best._row"), "_row", "left_anti"), "dropped")
-    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
+    number = free_name(docs, "_row")
+    rows = write_stage(docs.withColumn(number, F.monotonically_increasing_id()), "rows")
+    ranks = rows.select(F.col(number).alias("row"), F.struct(*order, F.col(number).alias("row")).alias("rank"))
+    best = group(rows, number).join(ranks, "row").groupBy("group").agg(F.min("rank").alias("best"))
+    kept = best.select(F.col("best.row").alias(number))
+    dropped = write_stage(rows.select(number).join(kept, number, "left_anti"), "dropped")
+    return rows.join(dropped, number, "left_anti").select(docs.columns)

@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import slices, write_stage
+from quarry.llm.common import free_name, slices, write_stage
 from quarry.sources.tables import read_table
 
 WINDOW_BYTES = 256  # texts are judged in windows of this size, whose domains may differ
 SMOOTHING = 0.7  # exponent that brings the domains' own shares closer together
-STEPS = 50
+STEPS = 200
 TOLERANCE = 1e-4
 
 _PAIRS = 1 << 16
@@ -114,12 +114,18 @@ def fit_domains(docs: DataFrame, domain: str, text: str = "text") -> DomainClass
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates: a document starts at 1, and every step moves it by its domain shares, not below ``least``."""
+    """Fitted rates: a document starts at 1, and every step moves it by its domain shares, not below ``least``.
+
+    ``gap`` is what the expected tokens still lack or exceed in all domains
+    together, as a share of the target tokens: near 0 when the targets are met,
+    more when no rates can meet them or the steps ran out.
+    """
 
     classifier: DomainClassifier
     steps: tuple[np.ndarray, ...]
     least: float
     targets: np.ndarray
+    gap: float
 
     def rates(self, shares: np.ndarray) -> np.ndarray:
         return _rates(shares, self.steps, self.least)
@@ -171,12 +177,17 @@ def smoothed_targets(totals: np.ndarray) -> np.ndarray:
     return wanted * np.max(totals / np.maximum(wanted, 1e-300), initial=0)
 
 
-def fit_mixture(docs: DataFrame, domain: str, targets=smoothed_targets, least: float = 0.0, text: str = "text") -> Mixture:
+def fit_mixture(docs: DataFrame, domain: str, targets=smoothed_targets, least: float = 0.0, text: str = "text",
+                most_steps: int = STEPS) -> Mixture:
     """Fit rates of at least ``least`` (0 or more) that bring the expected tokens per domain to their targets.
 
     ``targets`` turns the tokens that each domain has (in the order of the
     classifier's domains) into those it should have. Targets out of reach are
-    approached in the least-squares sense. A step needs one pass over a table of
+    approached in the least-squares sense, and the result's ``gap`` tells how
+    near they came. Fitting ends when a step no longer changes the expected
+    tokens, at the latest after ``most_steps``. Null and empty texts have no
+    tokens, the domain shares of the whole corpus and a rate like any other.
+    A step needs one pass over a table of
     domain shares; its direction is scaled by the tokens that domains share, so
     that one step suffices where no rate meets its bound.
     """
@@ -196,28 +207,37 @@ def fit_mixture(docs: DataFrame, domain: str, targets=smoothed_targets, least: f
     wanted = np.asarray(targets(reached), float)
     scale = np.linalg.pinv(common + 1e-9 * max(np.trace(common), 1e-9) * np.eye(count))
     before = np.full(count, np.inf)
-    while len(steps) < STEPS and np.abs(reached - before).max() > TOLERANCE * max(wanted.sum(), 1.0):
+    while len(steps) < most_steps and np.abs(reached - before).max() > TOLERANCE * max(wanted.sum(), 1.0):
         steps.append(scale @ (reached - wanted))
         before, (reached, _) = reached, _expected(members, steps, least, count)
-    return Mixture(classifier, tuple(steps), least, wanted)
+    gap = float(np.abs(reached - wanted).sum() / max(wanted.sum(), 1.0))
+    return Mixture(classifier, tuple(steps), least, wanted, gap)
 
 
-def copies(rate: Column, doc_id: Column) -> Column:
-    """Whole number of copies with the mean ``rate``; the fraction is settled by a hash of the id."""
-    chance = F.pmod(F.xxhash64(doc_id, F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
+def copies(rate: Column) -> Column:
+    """Whole number of copies with the mean ``rate``; the fraction is settled by a hash of the row's place, whatever its id."""
+    chance = F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
     return (F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")).cast("int")
 
 
-def mix_documents(docs: DataFrame, mixture: Mixture, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Rows of ``docs``, each as often as its rate asks for. With ``least`` 1 or more, every row stays."""
-    return docs.withColumn("_copies", copies(mixture.measure(F.col(text))["rate"], F.col(doc_id))).withColumn(
-        "_copies", F.explode(F.expr("IF(_copies > 0, sequence(1, _copies), array())"))).drop("_copies")
+def mix_documents(docs: DataFrame, mixture: Mixture, text: str = "text") -> DataFrame:
+    """Rows of ``docs``, each as often as its rate asks for, with all their columns.
+
+    With ``least`` 1 or more, every row stays, also those with null or empty texts.
+    """
+    number = free_name(docs, "_copies")
+    counted = docs.withColumn(number, copies(mixture.measure(F.col(text))["rate"]))
+    repeated = F.when(F.col(number) > 0, F.array_repeat(F.lit(0), F.col(number))).otherwise(F.array().cast("array<int>"))
+    return counted.withColumn(number, F.explode(repeated)).drop(number)
 
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens, language shares, rate and copies of every document, for smoothed shares of the languages."""
+    """Tokens, language shares, rate and copies of every document, for smoothed shares of the languages.
+
+    Null and empty texts have 0 tokens and the languages' shares in the whole corpus.
+    """
     docs = read_table(spark, data_dir, "documents")
     mixture = fit_mixture(docs, domain="lang", least=1.0)
     measured = docs.select("doc_id", mixture.measure(F.col("text")).alias("m")).select("doc_id", "m.*")
     named = F.map_from_arrays(F.array(*map(F.lit, mixture.classifier.domains)), "shares")
-    return measured.select("doc_id", "tokens", named.alias("shares"), "rate", copies(F.col("rate"), F.col("doc_id")).alias("copies"))
+    return measured.select("doc_id", "tokens", named.alias("shares"), "rate", copies(F.col("rate")).alias("copies"))

@@ -34,3 +34,31 @@ def test_odd_documents(spark, odd_docs):
     assert mixing.mix_documents(none, mixing.fit_mixture(none, "lang")).collect() == []
     unlabelled = documents(spark, [(1, "a b", None)])
     assert mixing.mix_documents(unlabelled, mixing.fit_mixture(unlabelled, "lang", least=1.0)).count() == 1
+
+
+def test_unreachable_targets_leave_a_gap(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
+    assert mixing.fit_mixture(docs, "lang", least=1.0).gap < 1e-3
+    assert mixing.fit_mixture(docs, "lang", lambda have: have / 2, least=1.0).gap > 0.9
+    assert mixing.fit_mixture(docs, "lang", lambda have: have[::-1], least=0.0, most_steps=0).gap > 0.1
+
+
+def test_rates_equal_plain_projected_gradient(spark, data_root):
+    """The same least-squares problem solved with small plain steps over all documents at once."""
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
+    mixture = mixing.fit_mixture(docs, "lang", lambda have: have * np.array([0.5, 1.0, 1.5, 0.8]))
+    rows = docs.select(mixture.measure(F.col("text")).alias("m")).select("m.*").toPandas()
+    members = np.stack(rows.shares) * rows.tokens.to_numpy()[:, None]  # tokens of each document in each domain
+    rates, step = np.ones(len(rows)), 1 / np.linalg.norm(members, 2) ** 2
+    for _ in range(20_000):
+        rates = np.maximum(rates - step * members @ (rates @ members - mixture.targets), 0)
+    assert np.abs(rates @ members - rows.rate.to_numpy() @ members).max() <= 1e-3 * mixture.targets.sum()
+
+
+def test_rows_are_repeated_one_by_one_with_all_columns(spark):
+    """Rows without an id round on their own, and a column with the operator's own name stays."""
+    docs = documents(spark, [(None, "a b c", "en")] * 2000).withColumn("_copies", F.lit("kept"))
+    mixture = mixing.fit_mixture(docs, "lang", lambda have: have * 1.5)
+    mixed = mixing.mix_documents(docs, mixture)
+    assert mixed.columns == docs.columns and {r._copies for r in mixed.select("_copies").distinct().collect()} == {"kept"}
+    assert 2850 < mixed.count() < 3150

@@ -1,12 +1,15 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.conftest import documents
 
 
 def test_stages_pass_on_whole_documents(spark, odd_docs, tmp_path):
     spark.createDataFrame([(4, 1, 0), (5, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
-    for docs in (odd_docs, documents(spark, [])):
+    named = odd_docs.withColumns({"_row": F.lit("a"), "_copies": F.lit("b")})  # names that the stages use themselves
+    for docs in (odd_docs, named, documents(spark, [])):
         for name, stage in corpus_pipeline.STAGES[:-1]:
             kept = stage(spark, docs, str(tmp_path))
             assert kept.columns == docs.columns, name
