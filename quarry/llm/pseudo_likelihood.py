@@ -17,7 +17,6 @@ the codes that are written then.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,27 +42,29 @@ BATCH = 8192
 RATE = 0.1
 SEED = 3
 
-_COUNTED_AT_ONCE = 200_000
+_COUNTED_AT_ONCE = 1_000_000  # distinct words of single slices
 _BLOCK = 4096  # weights sent together
+_SURE = 60  # log-odds beyond this count as this, which keeps their exponentials within single precision
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``word, n`` over all documents, counted in the tasks before they are shuffled."""
 
-    def rows(counts: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
-                                          names=["word", "n"])
+    def merged(parts: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(parts).group_by("word").aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+        parts, size = [], 0
         for batch in slices(batches, "text"):
             words, _ = split_words(batch.column("text"))
             found = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
-            counts.update(dict(zip(words.dictionary.to_pylist(), found.tolist())))
-            if len(counts) > _COUNTED_AT_ONCE:
-                yield rows(counts)
-                counts = Counter()
-        yield rows(counts)
+            parts.append(pa.table({"word": words.dictionary, "n": found}))
+            size += len(found)
+            if size > _COUNTED_AT_ONCE:
+                yield from merged(parts).to_batches()
+                parts, size = [], 0
+        if parts:
+            yield from merged(parts).to_batches()
 
     counted = docs.select(F.col(text).alias("text")).mapInArrow(count, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
@@ -125,25 +126,24 @@ class WindowNetwork:
                 pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays([found, pa.array(uses)], ["word", "uses"]))]
 
     def _forward(self, sequence: np.ndarray, places: np.ndarray):
-        """Hidden layer, and the probabilities of all classes and of all members of the right class."""
+        """Hidden layer, and the relative odds of all classes and of all members of the right class, each with its sum."""
         w, target = self.weights, sequence[places]
         hidden = np.tanh(sum(w["inputs"][k][sequence[places + offset]] for k, offset in enumerate(OFFSETS)))
         scores = hidden @ w["outputs"]
-        classes, members = scores[:, :CLASSES] + w["classes"], scores[:, CLASSES:] + w["members"][target // MEMBERS]
-        for part in (classes, members):
-            part -= part.max(axis=1, keepdims=True)
-            np.exp(part, out=part)
-            part /= (part @ np.ones(part.shape[1], part.dtype))[:, None]
-        return hidden, classes, members
+        odds = []
+        for part in (scores[:, :CLASSES] + w["classes"], scores[:, CLASSES:] + w["members"][target // MEMBERS]):
+            np.exp(np.clip(part, -_SURE, _SURE, out=part), out=part)
+            odds.append((part, part @ np.ones(part.shape[1], part.dtype)))
+        return hidden, *odds
 
     def score(self, sequence: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Log-probability of every word given its neighbours."""
         found = [np.empty(0)]
         for start in range(0, len(places), BATCH):
             at = places[start:start + BATCH]
-            _, classes, members = self._forward(sequence, at)
+            _, (classes, every_class), (members, every_member) = self._forward(sequence, at)
             target, row = sequence[at], np.arange(len(at))
-            chance = classes[row, target // MEMBERS].astype(np.float64) * members[row, target % MEMBERS]
+            chance = classes[row, target // MEMBERS].astype(np.float64) * members[row, target % MEMBERS] / every_class / every_member
             found.append(np.log(np.maximum(chance, 1e-60)))
         return np.concatenate(found)
 
@@ -152,10 +152,10 @@ class WindowNetwork:
         w = self.weights
         for start in range(0, len(places), BATCH):
             at = places[start:start + BATCH]
-            hidden, classes, members = self._forward(sequence, at)
+            hidden, *odds = self._forward(sequence, at)
             target, row = sequence[at], np.arange(len(at))
             kind = target // MEMBERS
-            error = np.concatenate([classes, members], axis=1)
+            error = np.concatenate([part / total[:, None] for part, total in odds], axis=1)
             error[row, kind] -= 1
             error[row, CLASSES + target % MEMBERS] -= 1
             inner = (error @ w["outputs"].T) * (1 - hidden ** 2)
