@@ -2,9 +2,9 @@
 
 The fingerprint of a text is a polynomial in its bytes modulo two primes.
 Fingerprints of neighbouring chunks combine by shifting the left one by the
-length of the right one, so chunks are hashed independently and a text of any
-size needs the memory of one chunk. Texts with equal fingerprints then meet
-in a streaming comparison, chunk by chunk.
+length of the right one, so chunks are hashed independently, with numbers for
+one chunk at a time. Texts with equal fingerprints then meet in a streaming
+comparison, chunk by chunk, next to the first text of their group.
 """
 
 from __future__ import annotations

@@ -216,8 +216,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Returns ``doc_id, fingerprint, component_id`` for every row, repeated rows
     too: 16 hex digits, and the smallest ``doc_id`` reachable over fingerprints
     that differ in at most ``distance`` bits. Null and empty texts have
-    fingerprint 0 and are linked like any other. Rows with a null ``doc_id``
-    join the groups of others but name none of their own.
+    fingerprint 0 and are linked like any other. A row with a null ``doc_id``
+    belongs to the group of other rows with just its fingerprint; without any,
+    it has no group.
     """
     prints = write_stage(fingerprints(docs, doc_id, text, shingle_words), "simhash")
     distinct = write_stage(prints.groupBy("fp").agg(F.min("doc_id").alias("doc")), "simhash-distinct")
