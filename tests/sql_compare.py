@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = [
     "loan_history", "loan_requests", "car_listings", "homes", "chapters", "chapter_views",
-    "log_lines", "text_lines", "purchase_lines", "station_lines", "people_lines",
+    "log_lines", "text_lines", "purchase_lines", "station_lines", "people_lines", "documents",
 ]
 
 
