@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ class CompressionClassifier:
     slope: float = 0.0
     usual: float = 1.0
 
-    def differences(self, texts: Iterator[pd.Series]) -> Iterator[np.ndarray]:
+    def differences(self, texts: Iterator[pa.Array]) -> Iterator[np.ndarray]:
         """Per batch, how many bytes more the bad examples leave than the good ones, for each byte of a text."""
         if not self.good or not self.bad:
             yield from (np.zeros(len(batch)) for batch in texts)
@@ -57,7 +57,7 @@ class CompressionClassifier:
         for batch in texts:
             found = np.zeros(len(batch))
             for row, text in enumerate(batch):
-                data = memoryview((text or "").encode("utf-8", "surrogatepass"))
+                data = memoryview(text.as_buffer() if text.is_valid else b"")
                 pieces = [data[at:at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES)]
                 more = sum(len(bad.compress(piece)) - len(good.compress(piece)) for piece in pieces)
                 found[row] = more / max(len(data), 1)
@@ -69,10 +69,10 @@ class CompressionClassifier:
     def score(self, text: Column) -> Column:
         """Probability that a text is good; a null text counts as empty and has no difference."""
 
-        @F.pandas_udf("double")
-        def scored(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.arrow_udf("double")
+        def scored(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for found in self.differences(texts):
-                yield pd.Series(self.calibrate(found))
+                yield pa.array(self.calibrate(found))
 
         return scored(text)
 
@@ -111,9 +111,9 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
                            if row.good == value)[:DICTIONARY_BYTES] for value in (0, 1)]
     model = CompressionClassifier(good=contents[1], bad=contents[0])
 
-    @F.pandas_udf("double")
-    def difference(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        yield from map(pd.Series, model.differences(texts))
+    @F.arrow_udf("double")
+    def difference(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(pa.array, model.differences(texts))
 
     rows = sample.where(~for_dictionary).select("good", difference("text").alias("difference")).collect()
     y = np.array([row.good for row in rows], float)

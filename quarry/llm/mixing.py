@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,18 +132,21 @@ class Mixture:
     def measure(self, text: Column) -> Column:
         """``tokens, shares, rate`` of a text."""
 
-        @F.pandas_udf("tokens long, shares array<double>, rate double")
-        def measured(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        @F.arrow_udf("tokens long, shares array<double>, rate double")
+        def measured(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in texts:
-                rows = pa.RecordBatch.from_arrays([pa.array(batch, pa.string())], ["text"])
-                found = [(0, np.empty((0, len(self.classifier.domains))))]
-                found += [self.classifier.memberships(part.column("text")) for part in slices([rows], "text")]
-                tokens, shares = np.hstack([t for t, _ in found[1:]] or [[]]), np.vstack([s for _, s in found])
-                yield pd.DataFrame({"tokens": tokens, "shares": list(shares), "rate": self.rates(shares)})
+                found = [(np.empty(0, np.int64), np.empty((0, len(self.classifier.domains))))]
+                found += [self.classifier.memberships(part.column("text")) for part in slices([pa.record_batch([batch], ["text"])], "text")]
+                tokens, shares = map(np.concatenate, zip(*found))
+                yield pa.StructArray.from_arrays([pa.array(tokens), _lists(shares), pa.array(self.rates(shares))], ["tokens", "shares", "rate"])
 
         return measured(text)
 
 
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))
+
+
 def _rates(shares: np.ndarray, steps, least: float) -> np.ndarray:
     rates = np.maximum(np.ones(len(shares)), least)
     for step in steps:
@@ -197,8 +199,7 @@ def fit_mixture(docs: DataFrame, domain: str, targets=smoothed_targets, least: f
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             tokens, shares = classifier.memberships(batch.column("text"))
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(shares) + 1) * count, pa.int32()), pa.array(shares.ravel()))
-            yield pa.RecordBatch.from_arrays([pa.array(tokens), lists], ["tokens", "shares"])
+            yield pa.RecordBatch.from_arrays([pa.array(tokens), _lists(shares)], ["tokens", "shares"])
 
     members = write_stage(docs.select(F.col(text).alias("text")).mapInArrow(
         measure, "tokens long, shares array<double>"), "domain-shares")
