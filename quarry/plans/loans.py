@@ -133,18 +133,20 @@ def loan_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tables written
 
-def loan_upsert(spark: SparkSession, data_dir: str, master: str | None = None) -> DataFrame:
+def loan_upsert(spark: SparkSession, data_dir: str, master: str | None = None, buckets: int = 16) -> DataFrame:
     """Merge new applications into the master table by ``Loan_ID``, the new side winning.
 
     ``master`` names a table of the catalogue; without one, a new table starts
-    from the de-duplicated history. The table lies in hash buckets. A merge
+    from the de-duplicated history. The table lies in hash ``buckets``, of which
+    one should suit a task; a large history needs more of them. A merge
     rewrites the buckets that hold new or changed applications, and readers see
     the old master until all of them are written. Requests that the master
     already holds cause no write.
     """
     master = master or f"loan_master_{uuid.uuid4().hex[:12]}"
     if not spark.catalog.tableExists(master):
-        create_keyed_table(applications(history(spark, data_dir)).select(*COLUMNS), master, ["Loan_ID"], fresh_path(spark, "loan_master"))
+        create_keyed_table(applications(history(spark, data_dir)).select(*COLUMNS), master, ["Loan_ID"],
+                           fresh_path(spark, "loan_master"), buckets)
     merge_into(spark, master, applications(requests(spark, data_dir)))
     return spark.table(master)
 
