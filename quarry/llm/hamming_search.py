Vector search (embedding_neighbours): score the rows found in one matrix product

Symptom: Searching 51,282 embeddings took 1559 CPU seconds per GB of input, 1251 of them in Python tasks.
Evidence: Where neighbours are far apart, a query finds a tenth to a half of all rows. Both vectors of every such pair were copied before they were multiplied, and the best were picked from a table of all rows.
Fix: Compare codes query by query, score all rows found by a batch of queries in one matrix product, and score only the best again one by one, so that results and ties stay exactly the same.
Effect: at 0.6 GB of input CPU 208 -> 184 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 9679 -> 2056 s, shuffle 4.64 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 171 -> 33 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 181 -> 181 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -74,7 +74,7 @@ class MultiIndex:
     """An index of codes for each of their bytes: the rows with each value, as a bitmap."""
 
     def __init__(self, codes: np.ndarray):
-        self.words = codes.view(np.uint64)
+        self.words = codes.view(np.uint64).T.copy()
         rows = np.arange(len(codes))
         same = np.zeros((_BYTES, 256, -(-len(codes) // 64) * 8), np.uint8)
         for k in range(_BYTES):
@@ -97,9 +97,37 @@ class MultiIndex:
         for k in range(min(_BYTES, radius + 1)):
             # If byte k differs in more than (radius - k) // bytes bits for every k, the codes differ in more than radius.
             seen |= self._within_byte(min(8, (radius - k) // _BYTES))[k][codes[:, k]]
-        query, row = np.nonzero(np.unpackbits(seen.view(np.uint8), axis=1, count=len(self.words)).view(bool))
-        apart = sum(np.bitwise_count(code[query] ^ word[row]) for code, word in zip(codes.view(np.uint64).T.copy(), self.words.T.copy()))
-        return query[apart <= radius], row[apart <= radius]
+        found = []
+        for code, hits in zip(codes.view(np.uint64), np.unpackbits(seen.view(np.uint8), axis=1, count=self.words.shape[1]).view(bool)):
+            row = np.flatnonzero(hits)
+            apart = sum(np.bitwise_count(word[row] ^ part) for word, part in zip(self.words, code))
+            found.append(row[apart <= radius])
+        return np.repeat(np.arange(len(codes)), [len(row) for row in found]), np.concatenate(found)
+
+
+def _best_pairs(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, query: np.ndarray, row: np.ndarray,
+                count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The best pairs of each query, with their scores and ranks from 0; a few beyond ``count`` may follow.
+
+    ``query`` and ``row`` hold the pairs to compare, sorted by query. One matrix
+    product scores every row among them for all queries. Its last digits depend
+    on a row's place, so the pairs that may be best are scored again one by one.
+    """
+    met = np.flatnonzero(np.bincount(row, minlength=len(rows)))
+    place = np.zeros(len(rows), int)
+    place[met] = np.arange(len(met))
+    near = rows[met]
+    rough = (queries @ near.T)[query, place[row]]
+    least = np.array([np.partition(part, -count)[-count] if len(part) >= count else -np.inf
+                      for part in np.split(rough, np.searchsorted(query, np.arange(1, len(queries))))])
+    longest = np.linalg.norm(near, axis=1).max(initial=0)
+    rounding = 2 * rows.shape[1] * np.finfo(float).eps * np.linalg.norm(queries, axis=1) * longest
+    best = rough >= (least - rounding)[query]
+    query, row = query[best], row[best]
+    scores = np.einsum("ij,ij->i", queries[query], rows[row])
+    order = np.lexsort((ids[row], -scores, query))
+    query, row, scores = query[order], row[order], scores[order]
+    return query, row, scores, np.arange(len(query)) - np.searchsorted(query, query)
 
 
 def _nearest_in_block(rotations: np.ndarray, count: int) -> Callable[[pa.Table], pa.Table]:
@@ -123,16 +151,12 @@ def _nearest_in_block(rotations: np.ndarray, count: int) -> Callable[[pa.Table],
             while len(left):
                 query, row = index.within(codes[left], radius)
                 other = ids[row] != asking[left[query]]
-                query, row = query[other], row[other]
-                scores = np.einsum("ij,ij->i", queries[left[query]], rows[row])
-                table = np.full((len(left), max(len(ids), count)), -np.inf)
-                table[query, row] = scores
-                worst = np.partition(table, -count, axis=1)[:, -count]  # of those to return; -inf if too few were found
+                query, row, scores, rank = _best_pairs(queries[left], rows, ids, query[other], row[other], count)
+                worst = np.full(len(left), -np.inf)  # of those to return; -inf if too few were found
+                worst[query[rank == count - 1]] = scores[rank == count - 1]
                 needed = np.where(worst > -np.inf, radius_for(worst / (norms[left] * longest)), radius + _BYTES)
                 done = (needed <= radius) | (radius == BITS)
-                best = np.flatnonzero(done[query] & (scores >= worst[query]))
-                best = best[np.lexsort((ids[row[best]], -scores[best], query[best]))]
-                best = best[np.arange(len(best)) - np.searchsorted(query[best], query[best]) < count]
+                best = done[query] & (rank < count)
                 found.append((asking[left[query[best]]], ids[row[best]], scores[best]))
                 left, radius = left[~done], min(BITS, max(needed[~done], default=0))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))

@@ -1,8 +1,10 @@
 """Nearest vectors against comparing every query with every row."""
 
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import hamming_search
@@ -71,3 +73,33 @@ def test_lookup_finds_every_code_within_the_radius():
     for radius in (0, 3, 40, 57, 64, 128):
         query, row = index.within(codes[:40], radius)
         assert set(zip(query.tolist(), row.tolist())) == set(map(tuple, np.argwhere(apart <= radius).tolist()))
+
+
+def test_equal_vectors_in_many_places_tie_exactly(spark):
+    """Copies of a vector get the very same score wherever they stand, so the smaller id comes first."""
+    random = np.random.default_rng(8)
+    vectors = np.float32(random.standard_normal((12, 37)))
+    copies = random.permutation(600)
+    rows = spark.createDataFrame([(int(k), vectors[k % 12].tolist(), 1, "a", "b") for k in copies], SCHEMA)
+    found = hamming_search.nearest_vectors(rows, rows.where("vec_id < 24"), count=20).orderBy("query_id", "rank").collect()
+    for query in range(24):
+        near = [row for row in found if row.query_id == query]
+        assert [row.vec_id for row in near] == [k for k in range(query % 12, 600, 12) if k != query][:20]
+        assert len({row.score for row in near}) == 1
+
+
+def test_far_neighbours_are_not_copied_for_every_pair():
+    """Where a query finds most rows, memory stays near that of the rows, not of all pairs times their length."""
+    random = np.random.default_rng(7)
+    vectors = random.standard_normal((6064, 48))
+    rotations = hamming_search.learn_rotations(np.column_stack([vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.zeros(6064)]))
+    block = pa.table({"vec_id": np.arange(6064), "vector": pa.array(vectors.tolist()), "query": np.arange(6064) >= 6000})
+    search = hamming_search._nearest_in_block(rotations, 20)
+    tracemalloc.start()
+    try:
+        found = search(block)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 64 * 20
+    assert peak < 64 * 6000 * 48 * 8 / 2
